@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tardio.functions.accents import strip_accents
 
 # Separators used when hashing a tuple of values into one identifier: unit separator
 # between fields, record separator standing for NULL.
@@ -44,17 +42,6 @@ def norm_text(x: Column) -> Column:
     return F.lower(trim_space(x))
 
 
-def _strip_accents(text: str) -> str:
-    decomposed = unicodedata.normalize("NFD", text)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-
-
-@F.pandas_udf(T.StringType())
-def strip_accents(s: pd.Series) -> pd.Series:
-    """Canonical decomposition with combining marks dropped (Arrow-batched)."""
-    return s.map(lambda v: None if v is None else _strip_accents(v))
-
-
 def name_key(x: Column) -> Column:
     """Spelling-insensitive key of a display name.
 

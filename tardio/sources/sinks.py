@@ -124,14 +124,18 @@ def replace_table(df: DataFrame, root: str) -> DataFrame:
     return read_replaced_table(spark, root)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _latest_version(spark: SparkSession, root: str) -> int:
-    try:
-        row = spark.read.schema("version bigint").json(f"{root}/commits/*") \
-            .agg(F.max("version")).first()
-    except Exception as exc:  # no commit yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return 0
-        raise
+    if not path_exists(spark, f"{root}/commits"):
+        return 0
+    row = spark.read.schema("version bigint").json(f"{root}/commits/*") \
+        .agg(F.max("version")).first()
     return int(row[0]) if row and row[0] is not None else 0
 
 
