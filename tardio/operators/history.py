@@ -43,16 +43,17 @@ def delivered_messages(messages: DataFrame, receipts: DataFrame) -> DataFrame:
                   "inner").drop("_to")
 
 
-def stamp_history(report_lines: DataFrame) -> DataFrame:
+def stamp_history(report_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """History rows of delivered report lines: 13 report columns plus the audit columns.
 
     ``report_lines`` holds the message columns (``sent_at``, ``mail_to``, ``mail_from``
-    and the four display names) joined with the 13 report columns.
+    and the four display names) joined with the 13 report columns; ``keep`` names extra
+    columns carried after the history columns.
     """
     return report_lines.select(
         *REPORT_FIELDS, "sent_at", F.col("mail_to").alias("email_to"),
         F.col("mail_from").alias("buyer_email"), "buyer_name", "branch_name",
-        "supplier_name", "warehouse_name").select(*HISTORY_COLUMNS)
+        "supplier_name", "warehouse_name", *keep).select(*HISTORY_COLUMNS, *keep)
 
 
 def new_overdue_since_last_send(current_overdue: DataFrame, history: DataFrame) -> DataFrame:

@@ -269,3 +269,23 @@ def buyers_without_account(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers named on overdue lines or the master who cannot send, and why."""
     return A.buyers_without_account(_overdue(spark, folder), scan_supplier_master(spark, folder),
                                     scan_buyer_accounts(spark, folder))
+
+
+INGEST_BACKORDER_LINES_SQL = f"""
+SELECT {_ALL_LINE_COLUMNS} FROM backorder_lines
+WHERE po_number IS NOT NULL AND po_line IS NOT NULL AND supplier_id IS NOT NULL
+  AND branch_id IS NOT NULL AND warehouse_id IS NOT NULL AND extracted_at IS NOT NULL"""
+
+
+def ingest_backorder_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Validate the raw extraction against its declared schema and store it typed.
+
+    Rows with a missing key column or a value that does not fit its type go to the
+    quarantine part of the stored table; the valid rows are returned as read back.
+    """
+    from tardio.sources import sinks
+    from tardio.sources.ingest import ingest_backorder_lines as ingest
+    from tardio.sources.tables import table_path
+    raw = spark.read.parquet(table_path(folder, "backorder_lines"))
+    valid, _ = ingest(raw, root or sinks.workspace(spark, "ingest"))
+    return valid

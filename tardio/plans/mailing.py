@@ -173,6 +173,12 @@ def outbox_to_only(spark: SparkSession, folder: str) -> DataFrame:
         "mail_cc")
 
 
+RENDER_REPORT_HTML_SQL = f"""
+WITH outbox_html AS ({BUILD_OUTBOX_SQL})
+SELECT dispatch_id, supplier_id, branch_id, buyer_id, warehouse_id, branch_name, html_body
+FROM outbox_html"""
+
+
 def render_report_html(spark: SparkSession, folder: str) -> DataFrame:
     """One HTML body per outbox message: letter, branch heading, report table, footer."""
     return outbox(spark, folder).select("dispatch_id", "supplier_id", "branch_id",
