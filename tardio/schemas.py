@@ -4,54 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-LINE_DDL = (
-    "edp string, po_number bigint, po_line bigint, created_date date, item string, "
-    "description string, qty decimal(18,2), qty_received decimal(18,2), "
-    "qty_open decimal(18,2), unit string, cost decimal(18,2), ship_date date, "
-    "days_late bigint, branch_name string, warehouse_name string, buyer_name string, "
-    "supplier_name string, supplier_id bigint, buyer_id bigint, branch_id bigint, "
-    "warehouse_id bigint, order_ref string, extracted_at timestamp_ntz"
-)
-SUPPLIER_MASTER_DDL = (
-    "supplier_id bigint, contact_name string, email1 string, email2 string, "
-    "email3 string, assigned_buyer_id bigint"
-)
-BUYER_ACCOUNTS_DDL = "buyer_id bigint, buyer_email string, credential_ref string"
-MAIL_DOMAINS_DDL = "mail_domain string, accepts_mail boolean"
-SEND_HISTORY_DDL = (
-    "created_date date, po_number bigint, order_ref string, item string, "
-    "description string, edp string, po_line bigint, qty decimal(18,2), "
-    "qty_received decimal(18,2), qty_open decimal(18,2), unit string, ship_date date, "
-    "days_late bigint, sent_at timestamp_ntz, email_to string, buyer_email string, "
-    "buyer_name string, branch_name string, supplier_name string, warehouse_name string"
-)
-DELIVERY_RECEIPTS_DDL = (
-    "receipt_id string, supplier_id bigint, branch_id bigint, buyer_id bigint, "
-    "warehouse_id bigint, mail_to string, mail_from string, sent_at timestamp_ntz, "
-    "logged_at timestamp_ntz, delivered boolean, bounce_reason string"
-)
-
-TABLE_DDL = {
-    "backorder_lines": LINE_DDL,
-    "supplier_master": SUPPLIER_MASTER_DDL,
-    "buyer_accounts": BUYER_ACCOUNTS_DDL,
-    "mail_domains": MAIL_DOMAINS_DDL,
-    "send_history": SEND_HISTORY_DDL,
-    "delivery_receipts": DELIVERY_RECEIPTS_DDL,
+_STRING, _LONG, _DATE, _BOOL = T.StringType(), T.LongType(), T.DateType(), T.BooleanType()
+_AMOUNT = T.DecimalType(18, 2)
+_TS = T.TimestampNTZType()
+
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
+LINE_SCHEMA = _schema(
+    ("edp", _STRING), ("po_number", _LONG), ("po_line", _LONG), ("created_date", _DATE),
+    ("item", _STRING), ("description", _STRING), ("qty", _AMOUNT), ("qty_received", _AMOUNT),
+    ("qty_open", _AMOUNT), ("unit", _STRING), ("cost", _AMOUNT), ("ship_date", _DATE),
+    ("days_late", _LONG), ("branch_name", _STRING), ("warehouse_name", _STRING),
+    ("buyer_name", _STRING), ("supplier_name", _STRING), ("supplier_id", _LONG),
+    ("buyer_id", _LONG), ("branch_id", _LONG), ("warehouse_id", _LONG),
+    ("order_ref", _STRING), ("extracted_at", _TS))
+SUPPLIER_MASTER_SCHEMA = _schema(
+    ("supplier_id", _LONG), ("contact_name", _STRING), ("email1", _STRING),
+    ("email2", _STRING), ("email3", _STRING), ("assigned_buyer_id", _LONG))
+BUYER_ACCOUNTS_SCHEMA = _schema(
+    ("buyer_id", _LONG), ("buyer_email", _STRING), ("credential_ref", _STRING))
+MAIL_DOMAINS_SCHEMA = _schema(("mail_domain", _STRING), ("accepts_mail", _BOOL))
+SEND_HISTORY_SCHEMA = _schema(
+    ("created_date", _DATE), ("po_number", _LONG), ("order_ref", _STRING), ("item", _STRING),
+    ("description", _STRING), ("edp", _STRING), ("po_line", _LONG), ("qty", _AMOUNT),
+    ("qty_received", _AMOUNT), ("qty_open", _AMOUNT), ("unit", _STRING),
+    ("ship_date", _DATE), ("days_late", _LONG), ("sent_at", _TS), ("email_to", _STRING),
+    ("buyer_email", _STRING), ("buyer_name", _STRING), ("branch_name", _STRING),
+    ("supplier_name", _STRING), ("warehouse_name", _STRING))
+DELIVERY_RECEIPTS_SCHEMA = _schema(
+    ("receipt_id", _STRING), ("supplier_id", _LONG), ("branch_id", _LONG),
+    ("buyer_id", _LONG), ("warehouse_id", _LONG), ("mail_to", _STRING),
+    ("mail_from", _STRING), ("sent_at", _TS), ("logged_at", _TS), ("delivered", _BOOL),
+    ("bounce_reason", _STRING))
+
+TABLE_SCHEMAS = {
+    "backorder_lines": LINE_SCHEMA,
+    "supplier_master": SUPPLIER_MASTER_SCHEMA,
+    "buyer_accounts": BUYER_ACCOUNTS_SCHEMA,
+    "mail_domains": MAIL_DOMAINS_SCHEMA,
+    "send_history": SEND_HISTORY_SCHEMA,
+    "delivery_receipts": DELIVERY_RECEIPTS_SCHEMA,
 }
 
-
-def struct_of(ddl: str) -> T.StructType:
-    """Parse a column list such as ``"a bigint, b string"`` into a StructType."""
-    return T._parse_datatype_string(ddl)
-
-
-def names_of(ddl: str) -> list[str]:
-    return [f.name for f in struct_of(ddl).fields]
-
-
-LINE_COLUMNS = names_of(LINE_DDL)
-HISTORY_COLUMNS = names_of(SEND_HISTORY_DDL)
+LINE_COLUMNS = LINE_SCHEMA.fieldNames()
+HISTORY_COLUMNS = SEND_HISTORY_SCHEMA.fieldNames()
 
 # A purchase-order line is identified by its order number and line number.
 LINE_KEY = ["po_number", "po_line"]

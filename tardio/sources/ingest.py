@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tardio.schemas import LINE_DDL, struct_of
+from tardio.schemas import LINE_SCHEMA
 from tardio.sources.sinks import path_exists
 
 # Columns a backorder row cannot do without: the line key, its place and extraction time.
@@ -29,11 +29,10 @@ def _fits(raw: DataFrame, name: str, target: T.DataType) -> F.Column:
     return ok
 
 
-def validate_rows(raw: DataFrame, ddl: str = LINE_DDL,
+def validate_rows(raw: DataFrame, schema: T.StructType = LINE_SCHEMA,
                   required: list[str] = REQUIRED_LINE_COLUMNS) -> DataFrame:
-    """Typed columns of ``ddl`` plus ``reject_reason`` (NULL for a valid row) and
+    """Typed columns of ``schema`` plus ``reject_reason`` (NULL for a valid row) and
     ``raw_row`` (the original values as JSON, kept for rejected rows only)."""
-    schema = struct_of(ddl)
     checks = []
     for f in schema.fields:
         if f.name in required:
@@ -59,7 +58,7 @@ def ingest_backorder_lines(raw: DataFrame, root: str) -> tuple[DataFrame, DataFr
         STATUS, F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantine"))
     checked.write.mode("errorifexists").partitionBy(STATUS).parquet(root)
     spark = raw.sparkSession
-    names = [f.name for f in struct_of(LINE_DDL).fields]
+    names = LINE_SCHEMA.fieldNames()
     valid = _read_part(spark, root, "valid", checked.schema).select(*names)
     quarantine = _read_part(spark, root, "quarantine", checked.schema).select(
         *names, "reject_reason", "raw_row")

@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tardio.schemas import TABLE_DDL, struct_of
+from tardio.schemas import TABLE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Select the declared columns of ``ddl`` from ``df``, cast to their declared types."""
-    schema = struct_of(ddl)
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select the columns of ``schema`` from ``df``, cast to their declared types."""
     present = set(df.columns)
     cols = []
     for f in schema.fields:
@@ -35,7 +35,7 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the known input tables from ``folder`` with its declared schema."""
-    return conform(spark.read.parquet(table_path(folder, name)), TABLE_DDL[name])
+    return conform(spark.read.parquet(table_path(folder, name)), TABLE_SCHEMAS[name])
 
 
 def scan_backorder_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tardio.operators.reports import join_report_lines, report_line_rows
 from tardio.plans.history_reports import RECORD_SEND_HISTORY_SQL
 from tardio.plans.mailing import plan_from_folder
 from tardio.plans.sql_parts import norm_sql
-from tardio.schemas import HISTORY_COLUMNS, SEND_HISTORY_DDL, struct_of
+from tardio.schemas import HISTORY_COLUMNS, SEND_HISTORY_SCHEMA
 from tardio.sources import sinks
 from tardio.sources import state_tables as S
 from tardio.streaming.runner import run_to_completion, stream_table
@@ -150,5 +150,5 @@ def stream_send_history_append(spark: SparkSession, folder: str,
     run_to_completion(stream_table(spark, folder, "delivery_receipts"), f"{work}/checkpoint",
                       append)
     if not sinks.path_exists(spark, sink):
-        return spark.createDataFrame([], struct_of(SEND_HISTORY_DDL))
+        return spark.createDataFrame([], SEND_HISTORY_SCHEMA)
     return spark.read.parquet(sink).select(*HISTORY_COLUMNS)
