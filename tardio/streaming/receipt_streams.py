@@ -119,22 +119,30 @@ def stream_delivery_outcomes_hourly(spark: SparkSession, folder: str,
     return S.read_state_table(spark, root).drop("_epoch")
 
 
+def _written_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """``df`` written at ``path`` on the first run; a restarted run reads it back, so
+    every epoch of one stream sees the same messages."""
+    if sinks.path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    return sinks.write_table(df, path, mode="overwrite")
+
+
 def stream_send_history_append(spark: SparkSession, folder: str,
                                work: str | None = None) -> DataFrame:
     """Append each delivered message's report lines once, as receipts confirm it.
 
     The outbox messages and their report lines are planned once from the batch tables
-    and written out; each micro-batch of receipts finds the messages it delivers,
+    and written next to the checkpoint (a restart reuses them); each micro-batch of receipts finds the messages it delivers,
     drops those already appended by earlier epochs, and writes the lines of the rest
     as its own epoch partition of the history sink (overwritten on replay).
     """
     work = work or sinks.workspace(spark, "stream-history")
     plan = plan_from_folder(spark, folder)
-    messages = sinks.write_table(plan.messages.select(
+    messages = _written_once(spark, plan.messages.select(
         "dispatch_id", *plan.key, "warehouse_id", "buyer_name", "branch_name",
         "supplier_name", "warehouse_name", F.col("email").alias("mail_to"),
         F.col("buyer_email").alias("mail_from")), f"{work}/messages")
-    lines = sinks.write_table(report_line_rows(plan.overdue, plan.key), f"{work}/lines")
+    lines = _written_once(spark, report_line_rows(plan.overdue, plan.key), f"{work}/lines")
     sink = f"{work}/history"
 
     def append(batch: DataFrame, epoch: int) -> None:
