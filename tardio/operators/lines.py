@@ -16,14 +16,23 @@ from tardio.operators.ordering import global_rank
 from tardio.schemas import LINE_COLUMNS, LINE_KEY, LINE_ORDER
 
 
-def is_overdue(qty_open="qty_open", days_late="days_late"):
-    """Open and late: both strictly positive; NULL, zero and negative fail."""
-    return F.coalesce((F.col(qty_open) > 0) & (F.col(days_late) > 0), F.lit(False))
+def overdue_predicate():
+    """Open and late, as a filter: rows where either side is NULL are not kept.
+
+    Written as plain comparisons so Spark can push it into the Parquet scan.
+    """
+    return (F.col("qty_open") > 0) & (F.col("days_late") > 0)
+
+
+def is_overdue():
+    """Open and late as a value that is never NULL (NULL, zero and negative fail),
+    for use where the test is negated."""
+    return F.coalesce(overdue_predicate(), F.lit(False))
 
 
 def filter_overdue(lines: DataFrame) -> DataFrame:
     """Keep lines that are both open and late; repeated rows all stay."""
-    return lines.where(is_overdue())
+    return lines.where(overdue_predicate())
 
 
 def current_lines(lines: DataFrame) -> DataFrame:

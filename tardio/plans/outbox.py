@@ -30,6 +30,7 @@ from tardio.operators.dispatch import (
     with_dispatch_id,
 )
 from tardio.operators.lines import current_overdue_lines, filter_suppliers
+from tardio.operators.ordering import ensure_checkpoint_dir
 from tardio.operators.reports import (
     SUBJECT_PREFIX,
     join_report_lines,
@@ -85,13 +86,18 @@ def plan_mailing(lines: DataFrame, master: DataFrame, buyers: DataFrame,
                  domains: DataFrame, *, contacts: DataFrame | None = None,
                  suppliers: Iterable[int] | None = None, keep_cc: str = "invalid",
                  require_cc: bool = True, per_warehouse: bool = False,
-                 addresses: str = "raw") -> MailingPlan:
+                 addresses: str = "raw", materialize: bool = True) -> MailingPlan:
     """Build every stage of a mailing run over the given input tables.
 
     Options switch off historic defects one by one: ``require_cc=False`` keeps
     messages whose CC is missing, ``keep_cc="valid"`` copies only valid CCs,
     ``per_warehouse=True`` splits reports by warehouse, and ``addresses="clean"``
     sends to the cleaned addresses (which implies ``keep_cc="valid"``).
+
+    The current overdue lines feed three branches (groups, the non-empty check and the
+    report bodies), each needing other columns, so Spark would run the latest-extraction
+    shuffle once per branch. With ``materialize`` (the default) they are computed once
+    and checkpointed to the session's checkpoint folder, and every branch reads that.
     """
     if addresses not in ("raw", "clean"):
         raise ValueError("addresses must be 'raw' or 'clean'")
@@ -100,12 +106,15 @@ def plan_mailing(lines: DataFrame, master: DataFrame, buyers: DataFrame,
     overdue = current_overdue_lines(lines)
     if suppliers is not None:
         overdue = filter_suppliers(overdue, suppliers)
+    if materialize:
+        overdue = materialize_lines(overdue)
     if contacts is None:
         contacts = contactable_suppliers(master)
     dispatch = with_dispatch_id(dispatch_list(overdue, contacts, buyers))
     validated = apply_recipient_policy(dispatch, domains, keep_cc=keep_cc,
                                        require_cc=require_cc)
-    statused = sender_status(validated.dropDuplicates(["dispatch_id"]))
+    # Rows sharing a dispatch_id are identical, so a hash distinct keeps one of each.
+    statused = sender_status(validated.distinct())
     key = report_key(per_warehouse)
     ready = statused.where(F.col("status") == "ready")
     messages = skip_empty_reports(ready, overdue, per_warehouse)
@@ -113,3 +122,9 @@ def plan_mailing(lines: DataFrame, master: DataFrame, buyers: DataFrame,
 
 
 REPORT_FILE_COLUMNS = ["dispatch_id", "file_name", *REPORT_FIELDS]
+
+
+def materialize_lines(lines: DataFrame) -> DataFrame:
+    """Compute ``lines`` once and cut its lineage with a reliable checkpoint."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    return lines.checkpoint(eager=True)
