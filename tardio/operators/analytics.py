@@ -133,3 +133,38 @@ def buyers_without_account(overdue: DataFrame, master: DataFrame,
             .select("buyer_id", problem.alias("problem"),
                     F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"))
             .where(F.col("problem").isNotNull()))
+
+
+def backlog_trend(lines: DataFrame) -> DataFrame:
+    """Overdue lines and open value known at the end of each extraction day.
+
+    A line's latest extraction up to a day is its state that day. Each extraction holds
+    from its day until the day of the line's next extraction, so the trend is a running
+    sum of start (+) and end (-) events per day: one shuffle on the line key to find
+    each next extraction, a partially aggregated sum per day, and a running total over
+    the calendar of extraction days (one row per day, bounded by the date span).
+    """
+    from tardio.operators.lines import is_overdue
+    from tardio.schemas import LINE_KEY
+    value = F.coalesce(open_value(), F.lit(0)).cast("decimal(38,4)")
+    states = lines.select(*LINE_KEY, "extracted_at", is_overdue().alias("_overdue"),
+                          value.alias("_value")).distinct()
+    w = Window.partitionBy(*LINE_KEY).orderBy("extracted_at")
+    spans = (states.withColumn("_next", F.lead("extracted_at").over(w))
+             .select(F.to_date("extracted_at").alias("_from"),
+                     F.to_date("_next").alias("_to"), "_overdue", "_value")
+             .where(F.col("_overdue") & (F.col("_to").isNull() | (F.col("_to") > F.col("_from")))))
+    starts = spans.select(F.col("_from").alias("day"), F.lit(1).alias("_d_lines"),
+                          F.col("_value").alias("_d_value"))
+    ends = spans.where(F.col("_to").isNotNull()).select(
+        F.col("_to").alias("day"), F.lit(-1).alias("_d_lines"), (-F.col("_value")).alias("_d_value"))
+    per_day = starts.unionByName(ends).groupBy("day").agg(
+        F.sum("_d_lines").alias("_d_lines"), F.sum("_d_value").alias("_d_value"))
+    calendar = lines.select(F.to_date("extracted_at").alias("day")).distinct()
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (calendar.join(per_day, "day", "left")
+            .select("day",
+                    F.coalesce(F.sum("_d_lines").over(running), F.lit(0)).cast("bigint")
+                    .alias("overdue_lines"),
+                    F.coalesce(F.sum("_d_value").over(running), F.lit(0))
+                    .cast("decimal(38,4)").alias("open_value")))

@@ -289,3 +289,24 @@ def ingest_backorder_lines(spark: SparkSession, folder: str, root: str | None =
     raw = spark.read.parquet(table_path(folder, "backorder_lines"))
     valid, _ = ingest(raw, root or sinks.workspace(spark, "ingest"))
     return valid
+
+
+BACKLOG_TREND_BY_EXTRACTION_SQL = """
+WITH days AS (SELECT DISTINCT CAST(extracted_at AS DATE) AS day FROM backorder_lines),
+known AS (
+    SELECT d.day, l.*
+    FROM days d JOIN backorder_lines l ON CAST(l.extracted_at AS DATE) <= d.day
+    QUALIFY row_number() OVER (PARTITION BY d.day, l.po_number, l.po_line
+                               ORDER BY l.extracted_at DESC) = 1)
+SELECT d.day,
+       count(k.po_number) FILTER (WHERE k.qty_open > 0 AND k.days_late > 0) AS overdue_lines,
+       CAST(coalesce(sum(coalesce(k.qty_open * k.cost, 0))
+                     FILTER (WHERE k.qty_open > 0 AND k.days_late > 0), 0)
+            AS DECIMAL(38,4)) AS open_value
+FROM days d LEFT JOIN known k ON d.day = k.day
+GROUP BY d.day"""
+
+
+def backlog_trend_by_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Overdue lines and open value known at the end of each extraction day."""
+    return A.backlog_trend(scan_backorder_lines(spark, folder))
