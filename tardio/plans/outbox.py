@@ -30,7 +30,6 @@ from tardio.operators.dispatch import (
     with_dispatch_id,
 )
 from tardio.operators.lines import current_overdue_lines, filter_suppliers
-from tardio.operators.ordering import ensure_checkpoint_dir
 from tardio.operators.reports import (
     SUBJECT_PREFIX,
     join_report_lines,
@@ -39,6 +38,7 @@ from tardio.operators.reports import (
     report_table_html,
 )
 from tardio.schemas import GROUP, OUTBOX_COLUMNS, REPORT_FIELDS
+from tardio.sources.sinks import workspace, write_table
 
 
 @dataclass
@@ -97,7 +97,8 @@ def plan_mailing(lines: DataFrame, master: DataFrame, buyers: DataFrame,
     The current overdue lines feed three branches (groups, the non-empty check and the
     report bodies), each needing other columns, so Spark would run the latest-extraction
     shuffle once per branch. With ``materialize`` (the default) they are computed once
-    and checkpointed to the session's checkpoint folder, and every branch reads that.
+    and written as a Parquet table under the session's checkpoint folder, and every
+    branch reads that table, pruned to its own columns.
     """
     if addresses not in ("raw", "clean"):
         raise ValueError("addresses must be 'raw' or 'clean'")
@@ -125,6 +126,12 @@ REPORT_FILE_COLUMNS = ["dispatch_id", "file_name", *REPORT_FIELDS]
 
 
 def materialize_lines(lines: DataFrame) -> DataFrame:
-    """Compute ``lines`` once and cut its lineage with a reliable checkpoint."""
-    ensure_checkpoint_dir(lines.sparkSession)
-    return lines.checkpoint(eager=True)
+    """Compute ``lines`` once and cut its lineage: write them as a Parquet table in a
+    fresh folder of the session's checkpoint directory (shared storage on a cluster)
+    and read it back.
+
+    Unlike an RDD checkpoint, which stores whole serialized rows, the table is columnar
+    and compressed: each reader scans only its columns and pushes its filters into the
+    scan, and the planner sees the real size of the table when choosing joins.
+    """
+    return write_table(lines, workspace(lines.sparkSession, "current-overdue"))
