@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tardio.functions.emails import clean_email
 from tardio.functions.text import tuple_id
+from tardio.operators.analytics import VALUE_TYPE, open_value
 from tardio.operators.contacts import validate_emails
 from tardio.operators.joins import broadcast_if_small
 from tardio.schemas import DISPATCH_COLUMNS, GROUP, REPORT_KEY, REPORT_KEY_PER_WAREHOUSE
@@ -102,3 +103,58 @@ def skip_empty_reports(dispatch: DataFrame, overdue: DataFrame,
         reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])).distinct()
     cond = [dispatch[k] == present[k] for k in key]
     return dispatch.join(present, cond, "left_semi")
+
+
+# Where a dispatch row stops on its way to the outbox, by stage number: 0 its supplier
+# has no contact row, 1 its To (or required CC) does not parse, 2 its To is not
+# deliverable, 3 its sender has no address or no credential; 4 means it is sent.
+STOP_REASONS = {0: "no_contact", 1: "unparseable_address", 2: "undeliverable_address"}
+SENT_STAGE = 4
+
+
+def dispatch_stages(dispatch: DataFrame, contacts: DataFrame, domains: DataFrame,
+                    require_cc: bool = True) -> DataFrame:
+    """Add ``stage`` (0-4) and ``reason`` to every dispatch row, with the same tests the
+    mailing run applies; at stage 3 the reason is the sender status."""
+    known = broadcast_if_small(contacts.select(F.col("supplier_id").alias("_cid"))
+                               .distinct().withColumn("_contact", F.lit(True)))
+    rows = (dispatch.join(known, dispatch["supplier_id"] == known["_cid"], "left")
+            .withColumns({"clean_email": clean_email(F.col("email")),
+                          "clean_cc": clean_email(F.col("email_cc"))}))
+    rows = sender_status(validate_emails(rows, domains, {"clean_email": "email_valid"}))
+    parsed = F.col("clean_email").isNotNull()
+    if require_cc:
+        parsed = parsed & F.col("clean_cc").isNotNull()
+    stage = (F.when(F.col("_contact").isNull(), F.lit(0)).when(~parsed, F.lit(1))
+             .when(~F.col("email_valid"), F.lit(2)).when(F.col("status") != "ready", F.lit(3))
+             .otherwise(F.lit(SENT_STAGE)))
+    reason = F.when(stage == 3, F.col("status"))
+    for number, text in STOP_REASONS.items():
+        reason = reason.when(stage == number, F.lit(text))
+    return rows.withColumns({"stage": stage, "reason": reason}).drop("_cid", "_contact")
+
+
+def unreported_backlog(overdue: DataFrame, dispatch: DataFrame, contacts: DataFrame,
+                       domains: DataFrame, key: list[str] = REPORT_KEY,
+                       require_cc: bool = True) -> DataFrame:
+    """Overdue lines that no outbox message carries, per report key, with the reason.
+
+    The reason is where the furthest dispatch row of the key stops (``dispatch_stages``);
+    a key with a NULL part is ``missing_key``, as such lines match no message. Lines are
+    totalled per key with map-side partial aggregation, so a hot supplier is reduced
+    before the shuffle; only per-key rows meet the (small) per-key stage table.
+    """
+    totals = overdue.groupBy(*key).agg(
+        F.count("*").alias("lines"),
+        F.sum("qty_open").cast("decimal(38,2)").alias("open_qty"),
+        F.coalesce(F.sum(open_value()), F.lit(0)).cast(VALUE_TYPE).alias("open_value"),
+        F.max("days_late").alias("max_days_late"))
+    furthest = (dispatch_stages(dispatch, contacts, domains, require_cc)
+                .groupBy(*key).agg(F.max(F.struct("stage", "reason")).alias("_best")))
+    missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+    return (totals.join(furthest, key, "left")
+            .where(missing | (F.col("_best.stage") < SENT_STAGE))
+            .select(*key,
+                    F.when(missing, F.lit("missing_key")).otherwise(F.col("_best.reason"))
+                    .alias("reason"),
+                    "lines", "open_qty", "open_value", "max_days_late"))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tardio.functions.text import report_file_name
 from tardio.operators import lines as L
+from tardio.operators.contacts import contactable_suppliers
 from tardio.operators.dispatch import clean_dispatch
 from tardio.operators.dispatch import dispatch_groups as _dispatch_groups
+from tardio.operators.dispatch import unreported_backlog as _unreported_backlog
 from tardio.operators.reports import (
     LETTER_FOOTER,
     LETTER_OPENING,
@@ -30,6 +32,7 @@ from tardio.plans.sql_parts import (
     VALIDATED_CTE,
     file_name_sql,
     mailing_cte,
+    valid_sql,
 )
 from tardio.schemas import DISPATCH_COLUMNS, GROUP, REPORT_COLUMNS, REPORT_FIELDS, REPORT_KEY
 from tardio.sources import sinks
@@ -407,3 +410,57 @@ def mailing_run_summary(spark: SparkSession, folder: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+_KEY_NULL_SQL = "t.supplier_id IS NULL OR t.branch_id IS NULL OR t.buyer_id IS NULL"
+
+UNREPORTED_BACKLOG_SQL = f"""
+WITH {VALIDATED_CTE},
+staged AS (
+    SELECT supplier_id, branch_id, buyer_id,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM contacts c WHERE c.supplier_id = d.supplier_id)
+                THEN 0
+                WHEN clean_email IS NULL OR clean_cc IS NULL THEN 1
+                WHEN NOT {valid_sql('clean_email')} THEN 2
+                WHEN buyer_email IS NULL OR buyer_email = '' THEN 3
+                WHEN credential_ref IS NULL OR credential_ref = '' THEN 3
+                ELSE 4 END AS stage,
+           CASE WHEN buyer_email IS NULL OR buyer_email = '' THEN 'no_sender'
+                ELSE 'no_credential' END AS sender_reason
+    FROM cleaned d
+),
+furthest AS (
+    SELECT supplier_id, branch_id, buyer_id, stage,
+           CASE stage WHEN 0 THEN 'no_contact' WHEN 1 THEN 'unparseable_address'
+                      WHEN 2 THEN 'undeliverable_address' WHEN 3 THEN sender_reason
+           END AS reason
+    FROM staged
+    QUALIFY row_number() OVER (PARTITION BY supplier_id, branch_id, buyer_id
+                               ORDER BY stage DESC, reason DESC) = 1
+),
+totals AS (
+    SELECT supplier_id, branch_id, buyer_id, count(*) AS lines,
+           CAST(sum(qty_open) AS DECIMAL(38,2)) AS open_qty,
+           CAST(coalesce(sum(qty_open * cost), 0) AS DECIMAL(38,4)) AS open_value,
+           max(days_late) AS max_days_late
+    FROM overdue GROUP BY supplier_id, branch_id, buyer_id
+)
+SELECT t.supplier_id, t.branch_id, t.buyer_id,
+       CASE WHEN {_KEY_NULL_SQL} THEN 'missing_key' ELSE f.reason END AS reason,
+       t.lines, t.open_qty, t.open_value, t.max_days_late
+FROM totals t LEFT JOIN furthest f ON t.supplier_id = f.supplier_id
+ AND t.branch_id = f.branch_id AND t.buyer_id = f.buyer_id
+WHERE {_KEY_NULL_SQL} OR f.stage < 4"""
+
+
+def unreported_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Overdue backlog that no outbox message carries, per report, and why it stops.
+
+    A follow-up list for buyers: suppliers without a contact, with addresses that do
+    not parse or cannot receive mail, or sending buyers without an account, together
+    with how many overdue lines and how much open value each gap leaves unreported.
+    """
+    plan = plan_from_folder(spark, folder)
+    contacts = contactable_suppliers(scan_supplier_master(spark, folder))
+    return _unreported_backlog(plan.overdue, plan.dispatch, contacts,
+                               scan_mail_domains(spark, folder), plan.key)

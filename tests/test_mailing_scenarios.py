@@ -167,3 +167,31 @@ def test_history_append_twice_dry_run_and_failed_delivery(spark, scratch):
     assert spark.read.parquet(path).count() == 4
     bounced = delivered_history_rows(plan, receipts_df(spark, [_receipt(False)]))
     assert bounced.count() == 0
+
+
+def test_unreported_backlog_names_where_each_report_stops(spark):
+    from decimal import Decimal
+
+    from tardio.operators.dispatch import unreported_backlog
+
+    lines = [line(1, supplier_id=1), line(2, supplier_id=2),
+             line(3, supplier_id=3), line(3, 2, supplier_id=3),
+             line(4, supplier_id=4), line(5, supplier_id=5, buyer_id=8),
+             line(6, supplier_id=6, buyer_id=9), line(7, supplier_id=None)]
+    master = master_df(spark, [
+        (1, "Contacto", GOOD, GOOD_CC, None, 7),
+        (3, "Contacto", "ana@localhost", GOOD_CC, None, 7),
+        (4, "Contacto", "ana@nomail.example.net", GOOD_CC, None, 7),
+        (5, "Contacto", GOOD, GOOD_CC, None, 7),
+        (6, "Contacto", GOOD, GOOD_CC, None, 7)])
+    buyers = buyers_df(spark, [(7, "compras7@example.com", "ref-7"),
+                               (9, "compras9@example.com", "")])
+    plan = _plan(spark, lines, master, buyers)
+    got = unreported_backlog(plan.overdue, plan.dispatch, contactable_suppliers(master),
+                             domains_df(spark), plan.key).collect()
+    assert {(r.supplier_id, r.reason, r.lines) for r in got} == {
+        (2, "no_contact", 1), (3, "unparseable_address", 2), (4, "undeliverable_address", 1),
+        (5, "no_sender", 1), (6, "no_credential", 1), (None, "missing_key", 1)}
+    assert {r.supplier_id: r.open_value for r in got}[3] == Decimal("20.0000")
+    sent = {r.supplier_id for r in plan.messages.collect()}
+    assert sent == {1}
