@@ -85,10 +85,28 @@ def export_reports(report_lines: DataFrame, path: str) -> None:
      .partitionBy("dispatch_id").csv(path))
 
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Read report files back, ``dispatch_id`` taken from the folder name as text."""
-    return (spark.read.schema(REPORT_FILE_DDL).options(**CSV_READ_OPTIONS)
-            .option("basePath", path).csv(path))
+    """Read report files back, ``dispatch_id`` taken from the folder name as text.
+
+    There is one folder per message, so the file index lists thousands of folders.
+    Spark lists them in a job with one task per folder by default; here the listing
+    job gets a few tasks per core instead, each listing many folders, which removes
+    the per-task overhead. The index is built when the DataFrame is created, so the
+    setting is restored right after.
+    """
+    previous = spark.conf.get(_LISTING_PARALLELISM, None)
+    spark.conf.set(_LISTING_PARALLELISM, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        return (spark.read.schema(REPORT_FILE_DDL).options(**CSV_READ_OPTIONS)
+                .option("basePath", path).csv(path))
+    finally:
+        if previous is None:
+            spark.conf.unset(_LISTING_PARALLELISM)
+        else:
+            spark.conf.set(_LISTING_PARALLELISM, previous)
 
 
 # ---- send history -------------------------------------------------------------------
