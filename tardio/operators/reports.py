@@ -130,6 +130,27 @@ def message_html(branch_name: Column, report_table: Column) -> Column:
 
 # ---- per-message sizes --------------------------------------------------------------
 
+def message_envelopes(messages: DataFrame, addresses: str = "raw") -> DataFrame:
+    """Add ``mail_from``, ``mail_to``, ``mail_cc`` and ``subject`` to dispatch rows.
+
+    The buyer sends; the supplier receives. Cc is the buyer, followed by ``,`` and the
+    supplier's CC when that is non-empty. ``addresses="raw"`` sends to the addresses as
+    typed in the supplier master (the historic behaviour); ``"clean"`` sends to the
+    cleaned ones.
+    """
+    if addresses == "clean":
+        mail_to, cc = F.col("clean_email"), F.col("clean_cc")
+    else:
+        mail_to, cc = F.col("email"), F.nullif(F.col("email_cc"), F.lit(""))
+    return messages.select(
+        "*",
+        F.col("buyer_email").alias("mail_from"),
+        mail_to.alias("mail_to"),
+        F.concat(F.col("buyer_email"), F.coalesce(F.concat(F.lit(","), cc), F.lit("")))
+        .alias("mail_cc"),
+        F.concat(F.lit(SUBJECT_PREFIX), F.col("supplier_name")).alias("subject"))
+
+
 def report_totals(lines: DataFrame, key: list[str]) -> DataFrame:
     """Lines, open quantity and worst lateness per report key (partial aggregation)."""
     return lines.groupBy(*key).agg(

@@ -31,8 +31,8 @@ from tardio.operators.dispatch import (
 )
 from tardio.operators.lines import current_overdue_lines, filter_suppliers
 from tardio.operators.reports import (
-    SUBJECT_PREFIX,
     join_report_lines,
+    message_envelopes,
     message_html,
     report_line_rows,
     report_table_html,
@@ -54,22 +54,9 @@ class MailingPlan:
     def outbox(self) -> DataFrame:
         """One row per message with envelope, file name and HTML body."""
         tables = report_table_html(self.overdue, self.key)
-        m = self.messages
-        if self.addresses == "clean":
-            mail_to = F.col("clean_email")
-            cc = F.col("clean_cc")
-        else:
-            mail_to = F.col("email")
-            cc = F.nullif(F.col("email_cc"), F.lit(""))
-        mail_cc = F.concat(F.col("buyer_email"),
-                           F.coalesce(F.concat(F.lit(","), cc), F.lit("")))
-        return (m.join(tables, self.key, "inner")
-                .select("dispatch_id", *GROUP,
-                        F.col("buyer_email").alias("mail_from"),
-                        mail_to.alias("mail_to"),
-                        mail_cc.alias("mail_cc"),
-                        F.concat(F.lit(SUBJECT_PREFIX), F.col("supplier_name"))
-                        .alias("subject"),
+        return (message_envelopes(self.messages, self.addresses)
+                .join(tables, self.key, "inner")
+                .select("dispatch_id", *GROUP, "mail_from", "mail_to", "mail_cc", "subject",
                         message_html(F.col("branch_name"), F.col("report_table"))
                         .alias("html_body"),
                         report_file_name(F.col("supplier_name"), F.col("branch_name"))

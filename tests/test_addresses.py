@@ -104,3 +104,27 @@ def test_clean_email_is_idempotent(spark, texts):
 def test_non_addresses_clean_to_null(spark, text):
     df = spark.createDataFrame([(text,)], "x string")
     assert df.select(clean_email(F.col("x"))).first()[0] is None
+
+
+def test_message_envelopes_raw_and_clean(spark):
+    from tardio.operators.reports import message_envelopes
+    # Made-up dispatch rows: a CC that is set, empty, NULL, and a To cleaned from text.
+    rows = [
+        ("d1", "Acme", "buyer@example.com", "Ana <ana@example.com>", "ana@example.com",
+         "cc@example.com", "cc@example.com"),
+        ("d2", "Beta", "buyer@example.com", "bo@example.org", "bo@example.org", "", None),
+        ("d3", None, "buyer@example.com", "cy@example.net", "cy@example.net", None, None),
+    ]
+    df = spark.createDataFrame(
+        rows, "dispatch_id string, supplier_name string, buyer_email string, email string, "
+              "clean_email string, email_cc string, clean_cc string")
+    cols = ["dispatch_id", "mail_from", "mail_to", "mail_cc", "subject"]
+    raw = {r[0]: tuple(r) for r in message_envelopes(df).select(*cols).collect()}
+    assert raw["d1"] == ("d1", "buyer@example.com", "Ana <ana@example.com>",
+                         "buyer@example.com,cc@example.com", "Reporte de Backorder - Acme")
+    assert raw["d2"][3] == "buyer@example.com"
+    assert raw["d3"][3] == "buyer@example.com"
+    assert raw["d3"][4] is None
+    clean = {r[0]: tuple(r) for r in message_envelopes(df, "clean").select(*cols).collect()}
+    assert clean["d1"][2:4] == ("ana@example.com", "buyer@example.com,cc@example.com")
+    assert clean["d2"][3] == "buyer@example.com"
