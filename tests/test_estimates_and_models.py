@@ -95,6 +95,26 @@ def test_connected_components_match_union_find(spark):
     assert got == _components_brute_force(nodes, links)
 
 
+def test_connected_components_long_chain_and_random_graphs(spark):
+    import random
+    rng = random.Random(7)
+    # A 64-node chain whose ids are shuffled, so labels must travel far in both directions.
+    ids = list(range(100, 164))
+    rng.shuffle(ids)
+    cases = [(ids, [(ids[i], f"c{i}") for i in range(63)] + [(ids[i + 1], f"c{i}")
+                                                              for i in range(63)])]
+    for _ in range(3):
+        nodes = rng.sample(range(1, 200), 60)
+        links = [(rng.choice(nodes), f"h{rng.randrange(40)}") for _ in range(70)]
+        cases.append((nodes, links))
+    for nodes, links in cases:
+        n_df = spark.createDataFrame([(n,) for n in nodes], "node long")
+        l_df = spark.createDataFrame(links, "node long, hub string")
+        got = {r.node: r.label for r in
+               connected_components(n_df, l_df, max_rounds=12).collect()}
+        assert got == _components_brute_force(nodes, links)
+
+
 def test_identity_clusters_on_the_master(spark):
     folder = os.path.join(data_root(), "sf0.01")
     rows = contact_reports.supplier_identity_clusters(spark, folder).collect()
