@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -102,3 +103,29 @@ def test_receipt_streams_match_their_statements_after_restarts(spark, scratch):
     cols, expected = duckdb_rows(f"{scratch}/sql",
                                  receipt_streams.STREAM_SEND_HISTORY_APPEND_SQL)
     assert history.columns == cols and history.count() == len(expected)
+
+
+def test_outbox_refresh_stream_adds_each_message_once_with_its_first_body(spark, scratch):
+    from tardio.plans.outbox import plan_mailing
+    from tardio.sources.tables import (scan_buyer_accounts, scan_mail_domains,
+                                       scan_supplier_master)
+    src = os.path.join(data_root(), "sf0.001")
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    for name in ("supplier_master", "buyer_accounts", "mail_domains"):
+        shutil.copy(f"{src}/{name}.parquet", f"{inbox}/{name}.parquet")
+    hold = _stage(src, scratch, "backorder_lines", 3, in_order_of=[("extracted_at", "ascending")])
+    work = f"{scratch}/work"
+    master, buyers, domains = (scan_supplier_master(spark, src), scan_buyer_accounts(spark, src),
+                               scan_mail_domains(spark, src))
+    want = {}
+    for i in range(3):
+        _arrive(hold, inbox, "backorder_lines", i)
+        got = line_streams.stream_outbox_refresh(spark, inbox, work)
+        arrived = spark.read.parquet(*[f"{inbox}/backorder_lines-{j:02d}.parquet"
+                                       for j in range(i + 1)])
+        for r in plan_mailing(current_lines(arrived), master, buyers, domains).outbox().collect():
+            want.setdefault(r.dispatch_id, tuple(r))
+        rows = got.collect()
+        assert len(rows) == len({r.dispatch_id for r in rows})
+        assert {r.dispatch_id: tuple(r) for r in rows} == want
