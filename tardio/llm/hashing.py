@@ -18,6 +18,7 @@ _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + 1
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)  # A to Z only
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,8 +64,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word of all texts in a row, and how many stand before each text."""
+def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of all texts in a row, and how many stand before each text.
+
+    With ``lower``, A to Z count as a to z.
+    """
     data, ends = text_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[ends] = True
@@ -86,7 +90,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             if step == 0:
                 size *= 2
                 continue
-        hashes.append(RunHashes(part).of(starts, stops))
+        hashes.append(RunHashes(_LOWER[part] if lower else part).of(starts, stops))
         places.append(starts + low)
         low, size = low + step, CHUNK
     return np.concatenate(hashes), np.searchsorted(np.concatenate(places), ends)
