@@ -182,8 +182,9 @@ def _similar_sets(percent: int):
 
 def _components(edges: DataFrame) -> DataFrame:
     """``node`` and ``label`` of every node that has an edge."""
-    links = stored(edges.select(F.col("u").alias("node"), F.col("v").alias("hub"))
-                   .union(edges.select("v", "v")).distinct())
+    # The hub is the end that has few edges, so no hub gathers a large component.
+    links = stored(edges.select(F.col("u").alias("node"), F.col("u").alias("hub"))
+                   .union(edges.select("v", "u")).distinct())
     return connected_components(links.select("node"), links)
 
 
