@@ -231,7 +231,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT)
                     [found[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)],
                     pa.binary())})
 
-    similar = (texts.join(members, ["doc", "row"]).select("node", "parts", "text")
+    # Without the hint, few members would be broadcast and many would not.
+    similar = (texts.join(members.hint("merge"), ["doc", "row"]).select("node", "parts", "text")
                .mapInArrow(read_sets, "node long, parts array<long>, shingles binary")
                .select("node", "shingles", F.explode("parts").alias("part"))
                .groupBy(F.pmod("part", F.lit(_buckets(shingles / 10))).alias("bucket"))
