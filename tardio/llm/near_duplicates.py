@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardio.llm.hashing import mix, word_hashes
+from tardio.llm.links import components, connect, edge_table
 from tardio.llm.repeats import keyed
 from tardio.llm.storage import corpus_table, stored
-from tardio.operators.clusters import connected_components
 
 SHINGLE_WORDS = 5
 SYMBOLS = 40
@@ -102,31 +102,6 @@ def _parts(key: Column, node: Column, size: Column, most: int) -> Column:
         key, F.least(own, other), F.greatest(own, other)))
 
 
-def _flatten(parent: np.ndarray) -> np.ndarray:
-    while not np.array_equal(up := parent[parent], parent):
-        parent = up
-    return parent
-
-
-def _connect(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``parent`` (flat) after also connecting each a with its b."""
-    def root(i: int) -> int:
-        while parent[i] != i:
-            i = parent[i]
-        return i
-
-    for i, j in zip(a.tolist(), b.tolist(), strict=True):
-        i, j = root(i), root(j)
-        if i != j:
-            parent[max(i, j)] = min(i, j)
-    return _flatten(parent)
-
-
-def _edges(node: np.ndarray, parent: np.ndarray) -> pa.Table:
-    linked = np.flatnonzero(parent != np.arange(len(parent)))
-    return pa.table({"u": node[linked], "v": node[parent[linked]]})
-
-
 def _close_signatures(distance: int):
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
@@ -139,11 +114,11 @@ def _close_signatures(distance: int):
             apart = first[parent[first] != parent[first + step]]
             near = (symbols[apart] != symbols[apart + step]).sum(axis=1) <= distance
             if near.any():
-                parent = _connect(parent, apart[near], apart[near] + step)
+                parent = connect(parent, apart[near], apart[near] + step)
             step += 1
             first = first[first < len(part) - step]
             first = first[part[first] == part[first + step]]
-        return _edges(node, parent)
+        return edge_table(node, parent)
 
     return compare
 
@@ -174,20 +149,12 @@ def _similar_sets(percent: int):
                 linked &= parent[start:stop] != parent[start + i]
                 others = np.flatnonzero(linked) + start
                 if len(others):
-                    parent = _connect(parent, np.full(len(others), start + i), others)
-        return _edges(node, parent)
+                    parent = connect(parent, np.full(len(others), start + i), others)
+        return edge_table(node, parent)
 
     return compare
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``label`` of every node that has an edge."""
-    # The hub is the end that has few edges, so no hub gathers a large component.
-    links = stored(edges.select(F.col("u").alias("node"), F.col("u").alias("hub"))
-                   .union(edges.select("v", "u")).distinct())
-    return connected_components(links.select("node"), links)
-
-
 def _buckets(rows: float) -> int:
     return max(1, math.ceil(rows / BUCKET_ROWS))
 
@@ -215,7 +182,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT)
     close = (meeting.join(nodes.select("node", "signature"), "node")
              .groupBy(F.pmod("part", F.lit(_buckets(meeting.count()))).alias("bucket"))
              .applyInArrow(_close_signatures(distance), "u long, v long"))
-    families = stored(_components(close))
+    families = stored(components(close))
 
     members = families.join(nodes.select("node", "first.*"), "node")
     sizes = members.groupBy("label").agg(F.sum("n").alias("size"))
@@ -237,7 +204,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT)
                .select("node", "shingles", F.explode("parts").alias("part"))
                .groupBy(F.pmod("part", F.lit(_buckets(shingles / 10))).alias("bucket"))
                .applyInArrow(_similar_sets(percent), "u long, v long"))
-    labels = nodes.select("node", "first.doc").join(_components(similar), "node", "left").select(
+    labels = nodes.select("node", "first.doc").join(components(similar), "node", "left").select(
         "node", "doc", F.coalesce("label", "node").alias("label"))
     labels = stored(labels)
     least = labels.groupBy("label").agg(F.min("doc").alias("least"))
