@@ -6,7 +6,8 @@
   its address suffix, and that towards the whole corpus, so a host with few texts says little.
 
 A model of trigrams drawn evenly competes with the languages; a text that it explains best,
-or that has no trigram at all, is in no known language (``und``).
+or that has no trigram at all, is in no known language (``und``). That is rare, so a few
+odd trigrams in a short text are not enough for it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tardio.llm.storage import corpus_table, stored
 BUCKETS = 1 << 14
 UNKNOWN = "und"
 TRAINING_ROWS = 20_000
+UNKNOWN_SHARE = 0.001  # of texts, expected before looking at them
 HOST_WEIGHT = 20.0  # texts that the level above counts for
 TRIGRAM_WEIGHT = 1 / 3  # each letter lies in three trigrams
 _BLOCK = 1 << 20
@@ -146,7 +148,9 @@ def identify_languages(texts: DataFrame, model: TrigramModel) -> DataFrame:
         F.when(F.array_contains(known, code), code).otherwise("").alias("declared"),
         likelihoods(F.coalesce("text", F.lit(""))).alias("logs")))
     # A text counts for the priors if a language explains it better than chance does.
-    told = F.get("logs", F.lit(n)) < F.array_max(F.slice("logs", 1, n))
+    by_chance = F.get("logs", F.lit(n))
+    told = (by_chance != 0) & (by_chance + float(np.log(UNKNOWN_SHARE))
+                               < F.array_max(F.slice("logs", 1, n)))
     evidence = (scored.where(told)
                 .withColumn("posterior", _softmax(F.slice("logs", 1, n))))
     # At most one row per known language and one for all else, so small at any scale.

@@ -160,13 +160,14 @@ def _buckets(rows: float) -> int:
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``row`` and ``first``.
 
     Documents are linked if ``100 * common >= percent * all`` of their shingles; a component
     is named by its smallest id, and only that document is ``kept``. A document without
-    words (null, empty or white space) is linked with nothing. Rows with one id share its
-    fate if their texts are similar; a null id counts as the smallest. Other columns are
-    ignored.
+    words (null, empty or white space) is linked with nothing. A null id counts as the
+    smallest. Where several similar rows have the smallest id, all are ``kept``; just one of
+    them, told from the others by ``row``, a checksum of its text, is the ``first``. Other
+    columns are ignored.
     """
     distance = allowed_distance(percent)
     texts = keyed(documents)
@@ -204,17 +205,18 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT)
                .select("node", "shingles", F.explode("parts").alias("part"))
                .groupBy(F.pmod("part", F.lit(_buckets(shingles / 10))).alias("bucket"))
                .applyInArrow(_similar_sets(percent), "u long, v long"))
-    labels = nodes.select("node", "first.doc").join(components(similar), "node", "left").select(
-        "node", "doc", F.coalesce("label", "node").alias("label"))
-    labels = stored(labels)
-    least = labels.groupBy("label").agg(F.min("doc").alias("least"))
-    component = labels.join(least, "label").select("node", "least")
-    named = signed.join(component, "node", "left")
-    doc_id = F.when(F.col("doc") != _NO_ID, F.col("doc"))
-    least = F.when(F.col("n") == 0, F.col("doc")).otherwise(F.col("least"))
-    return named.select(doc_id.alias("doc_id"), F.col("n").alias("n_shingles"),
-                        F.when(least != _NO_ID, least).alias("component_id"),
-                        (least == F.col("doc")).alias("kept"))
+    labels = stored(nodes.select("node", F.struct("first.doc", "first.row").alias("first"))
+                    .join(components(similar), "node", "left")
+                    .withColumn("label", F.coalesce("label", "node")))
+    least = labels.groupBy("label").agg(F.min("first").alias("least"))
+    named = signed.join(labels.join(least, "label").select("node", "least"), "node", "left")
+    least = F.when(F.col("n") > 0, F.col("least")).otherwise(F.struct("doc", "row"))
+    named = named.withColumn("least", least)
+    return named.select(F.when(F.col("doc") != _NO_ID, F.col("doc")).alias("doc_id"),
+                        F.col("n").alias("n_shingles"),
+                        F.when(F.col("least.doc") != _NO_ID, F.col("least.doc")).alias("component_id"),
+                        (F.col("least.doc") == F.col("doc")).alias("kept"), "row",
+                        (F.struct("doc", "row") == F.col("least")).alias("first"))
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:

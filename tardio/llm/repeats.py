@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardio.llm.hashing import CHUNK, RunHashes, sliding_minimum, text_bytes, word_hashes
@@ -139,12 +139,20 @@ def _ranges(runs: Runs, anchor: np.ndarray) -> dict[str, np.ndarray]:
             "anchor": anchor.astype(np.int64)}
 
 
+def document_key() -> Column:
+    """``doc_id``, or the smallest number for a null id."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63))
+
+
+def text_checksum() -> Column:
+    """Tells texts of one id apart."""
+    return (F.crc32(F.coalesce("text", F.lit(""))) - (1 << 31)).cast("int")
+
+
 def keyed(documents: DataFrame) -> DataFrame:
-    """``doc``, ``row`` and ``text``; a null id counts as the smallest, a null text as empty."""
-    text = F.coalesce("text", F.lit(""))
-    return documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63))
-                            .alias("doc"), (F.crc32(text) - (1 << 31)).cast("int").alias("row"),
-                            text.alias("text"))
+    """``doc_id``, its key ``doc``, ``row`` (the checksum) and ``text`` (empty for null)."""
+    return documents.select("doc_id", document_key().alias("doc"), text_checksum().alias("row"),
+                            F.coalesce("text", F.lit("")).alias("text"))
 
 
 def _crowded_anchors(texts: DataFrame, kind: Windows, documents: int) -> np.ndarray:
