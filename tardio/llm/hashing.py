@@ -7,6 +7,7 @@ control characters 9 to 13.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -64,15 +65,22 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word of all texts in a row, and how many stand before each text.
+@dataclass(frozen=True)
+class Words:
+    """All words of some texts in a row."""
+    data: np.ndarray  # bytes of the texts
+    starts: np.ndarray  # of the words in them
+    stops: np.ndarray
+    hashes: np.ndarray
+    before: np.ndarray  # how many words stand before each text, and in all
+
 
-    With ``lower``, A to Z count as a to z.
-    """
+def split_words(texts: pa.Array, lower: bool = False) -> Words:
+    """Find and hash the words of ``texts``. With ``lower``, A to Z count as a to z."""
     data, ends = text_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[ends] = True
-    hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
     low, size = 0, CHUNK
     while low < len(data):
         part = data[low:low + size]
@@ -90,10 +98,17 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
             if step == 0:
                 size *= 2
                 continue
-        hashes.append(RunHashes(_LOWER[part] if lower else part).of(starts, stops))
-        places.append(starts + low)
+        hashes = RunHashes(_LOWER[part] if lower else part).of(starts, stops)
+        found.append((starts + low, stops + low, hashes))
         low, size = low + step, CHUNK
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), ends)
+    starts, stops, hashes = map(np.concatenate, zip(*found, strict=True))
+    return Words(data, starts, stops, hashes, np.searchsorted(starts, ends))
+
+
+def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of all texts in a row, and how many stand before each text."""
+    words = split_words(texts, lower)
+    return words.hashes, words.before
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

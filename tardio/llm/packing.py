@@ -11,15 +11,16 @@ short.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardio.llm.hashing import split_words
 from tardio.llm.storage import corpus_table, stored
 
 WINDOW = 4096
@@ -27,56 +28,58 @@ END_ID = 2
 SHARD_TOKENS = 4_000_000
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
-_CACHED_WORDS = 300_000
-#: White space to Python but not to the tokenizer; texts with it are not split into words.
-_UNSURE_SPACE = re.compile("[\x1c-\x1f]")
+_CACHED_WORDS = 2_000_000  # about 25 bytes each
 
 
 class WordEncoder:
     """Token ids of texts as packed integers, remembering the words already encoded.
 
     The tokenizer treats white space only as a word boundary, so the ids of a text are those
-    of its words in turn.
+    of its words in turn. Words are looked up by their hash.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.special = {a.content: i for i, a in
-                        self.tokenizer.get_added_tokens_decoder().items() if a.special}
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > _CACHED_WORDS:
-            self.known.clear()
-            return
-        odd = {w for w in words if not self.special or any(s in w for s in self.special)}
-        for w in odd:
-            self.known[w] = self._ids(w).tobytes()
-        plain = list(words - odd)
-        if plain:  # one call for all, with a special token before each word
-            mark, mark_id = next(iter(self.special.items()))
-            ids = self._ids("".join(f"{mark} {w} " for w in plain))
-            parts = np.split(ids, np.flatnonzero(ids == mark_id))[1:]
-            self.known.update(zip(plain, (p[1:].tobytes() for p in parts), strict=True))
-
-    def encode(self, text: str) -> bytes:
-        if _UNSURE_SPACE.search(text):
-            return self._ids(text).tobytes()
-        words = text.split()
-        fresh = set(words).difference(self.known)
-        if fresh:
-            self._learn(fresh)
-            if not fresh <= self.known.keys():  # the memory was full and is now empty
-                fresh = set(words)
-                if len(fresh) > _CACHED_WORDS:
-                    return self._ids(text).tobytes()
-                self._learn(fresh)
-        return b"".join(map(self.known.__getitem__, words))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words: sorted hashes, and where each word's ids stand in ``ids``."""
+        self.hashes = np.empty(0, np.uint64)
+        self.starts = self.sizes = np.empty(0, np.int64)
+        self.ids = np.empty(0, self.dtype)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        begins = np.append(0, np.cumsum([len(w) + 1 for w in words]))
+        tokens_at = np.array([start for start, _ in encoded.offsets], np.int64)
+        before = np.searchsorted(tokens_at, begins)
+        known = np.concatenate([self.hashes, hashes])
+        order = np.argsort(known, kind="stable")
+        self.hashes = known[order]
+        self.starts = np.concatenate([self.starts, len(self.ids) + before[:-1]])[order]
+        self.sizes = np.concatenate([self.sizes, np.diff(before)])[order]
+        self.ids = np.concatenate([self.ids, np.array(encoded.ids, self.dtype)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many stand before each text."""
+        words = split_words(texts)
+        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > _CACHED_WORDS:
+            self._forget()
+        near = np.searchsorted(self.hashes, distinct)
+        fresh = np.flatnonzero(np.append(self.hashes, np.uint64(0))[near] != distinct)
+        if len(fresh):
+            data = words.data.tobytes()
+            at = first[fresh]
+            self._learn(distinct[fresh], [data[a:b].decode() for a, b in zip(
+                words.starts[at].tolist(), words.stops[at].tolist(), strict=True)])
+        known = np.searchsorted(self.hashes, distinct)[which]
+        size = self.sizes[known]
+        ends = np.append(0, np.cumsum(size))
+        place = np.repeat(self.starts[known] - ends[:-1], size)
+        return self.ids[place + np.arange(ends[-1])], ends[words.before]
 
 
 @lru_cache(maxsize=2)
@@ -89,17 +92,18 @@ def tokenize(documents: DataFrame, tokenizer_json: str, end_id: int = END_ID) ->
     """``doc_id``, ``n_tokens`` and ``ids`` (packed little-endian), ``end_id`` included."""
     model = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(model.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            ids = [encoder.encode(t or "") + end for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids,
-                                "n_tokens": [len(i) // len(end) for i in ids]})
+            ids, ends = encoder.encode(batch["text"])
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "n_tokens": np.diff(ends) + 1,
+                "ids": [ids[a:b].tobytes() + end for a, b in zip(ends[:-1], ends[1:], strict=True)]})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(
-        encode, f"doc_id {kind}, ids binary, n_tokens long")
+    return documents.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, n_tokens long, ids binary")
 
 
 def document_frequencies(tokens: DataFrame, dtype: np.dtype, vocabulary: int) -> np.ndarray:

@@ -6,6 +6,7 @@ import random
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tardio.llm.packing import WordEncoder, pack_documents, read_tokenizer
@@ -42,9 +43,10 @@ def plain_ids(tokenizer, t):
 def test_words_encode_like_texts(tokenizer, monkeypatch):
     monkeypatch.setattr("tardio.llm.packing._CACHED_WORDS", 50)
     encoder = WordEncoder(tokenizer)
-    for t in TEXTS[:40]:
-        assert np.frombuffer(encoder.encode(t or ""), encoder.dtype).tolist() == plain_ids(
-            tokenizer, t)
+    for texts in (TEXTS[:20], TEXTS[:5], TEXTS[20:], []):
+        ids, ends = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)] == [
+            plain_ids(tokenizer, t) for t in texts]
 
 
 @pytest.mark.parametrize("shard_tokens", [3000, 10**9])
