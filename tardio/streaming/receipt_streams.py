@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tardio.functions.text import norm_text
 from tardio.operators.history import delivered_messages, stamp_history
@@ -11,7 +12,7 @@ from tardio.operators.reports import join_report_lines, report_line_rows
 from tardio.plans.history_reports import RECORD_SEND_HISTORY_SQL
 from tardio.plans.mailing import plan_from_folder
 from tardio.plans.sql_parts import norm_sql
-from tardio.schemas import HISTORY_COLUMNS, SEND_HISTORY_SCHEMA
+from tardio.schemas import HISTORY_COLUMNS, REPORT_KEY, SEND_HISTORY_SCHEMA, TABLE_SCHEMAS
 from tardio.sources import sinks
 from tardio.sources import state_tables as S
 from tardio.streaming.runner import run_to_completion, stream_table
@@ -22,6 +23,9 @@ STATUS_KEY = ["supplier_id", "branch_id", "buyer_id", "warehouse_id", "mail_to"]
 # plus a margin, so late receipts still count in their send hour.
 RECEIPT_DELAY = "3 days 6 hours"
 
+HOURLY_SCHEMA = ("hour_start timestamp_ntz, attempts long, delivered long, bounced long, "
+                 "deferred long")
+
 
 STREAM_DELIVERY_STATUS_SQL = f"""
 SELECT supplier_id, branch_id, buyer_id, warehouse_id, {norm_sql('mail_to')} AS mail_to,
@@ -43,25 +47,23 @@ STREAM_SEND_HISTORY_APPEND_SQL = RECORD_SEND_HISTORY_SQL
 
 
 def _status_summary(receipts: DataFrame) -> DataFrame:
-    """Mergeable per-key summary of receipts (see ``merge_status``)."""
+    """One row per key and send time, so no key's state grows into one large value."""
     d = F.col("delivered")
     return (receipts.withColumn("mail_to", norm_text(F.col("mail_to")))
-            .groupBy(*STATUS_KEY)
+            .groupBy(*STATUS_KEY, "sent_at")
             .agg(F.coalesce(F.max(d == F.lit(True)), F.lit(False)).alias("any_delivered"),
                  F.max(F.struct(F.col("logged_at"),
                                 F.when(d == F.lit(False), 1).otherwise(0).alias("bounce_first"),
                                 d.alias("delivered"))).alias("latest"),
-                 F.array_sort(F.collect_set("sent_at")).alias("sent_times"),
                  F.max("logged_at").alias("last_logged_at")))
 
 
 def merge_status(df: DataFrame) -> DataFrame:
-    """Combine summaries of one key: or, latest, set union and maximum."""
-    return (df.groupBy(*STATUS_KEY, S.BUCKET)
+    """Combine the summaries of each key: or, latest, number of send times and maximum."""
+    return (df.groupBy(*STATUS_KEY)
             .agg(F.max("any_delivered").alias("any_delivered"),
                  F.max("latest").alias("latest"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("sent_times"))))
-                 .alias("sent_times"),
+                 F.count_distinct("sent_at").alias("attempts"),
                  F.max("last_logged_at").alias("last_logged_at")))
 
 
@@ -71,14 +73,13 @@ def stream_delivery_status(spark: SparkSession, folder: str, work: str | None =
     root = f"{work}/table"
     run_to_completion(
         stream_table(spark, folder, "delivery_receipts"), f"{work}/checkpoint",
-        lambda df, epoch: S.merge_into_table(_status_summary(df), root, STATUS_KEY,
-                                             merge_status))
+        lambda df, epoch: S.append_part(_status_summary(df), root, epoch))
+    schema = _status_summary(spark.createDataFrame([], TABLE_SCHEMAS["delivery_receipts"])).schema
     status = (F.when(F.col("any_delivered"), F.lit("delivered"))
               .when(F.col("latest.delivered") == F.lit(False), F.lit("bounced"))
               .otherwise(F.lit("deferred")))
-    return S.read_state_table(spark, root).select(
-        *STATUS_KEY, status.alias("status"), F.size("sent_times").cast("bigint").alias("attempts"),
-        "last_logged_at")
+    return merge_status(S.read_parts(spark, root, schema)).select(
+        *STATUS_KEY, status.alias("status"), "attempts", "last_logged_at")
 
 
 def hourly_outcomes(receipts: DataFrame, delay: str = RECEIPT_DELAY) -> DataFrame:
@@ -110,21 +111,26 @@ def stream_delivery_outcomes_hourly(spark: SparkSession, folder: str,
     root = f"{work}/table"
 
     def replace(df: DataFrame, epoch: int) -> None:
-        rows = df.withColumn("_epoch", F.lit(int(epoch)).cast("bigint"))
-        S.merge_into_table(rows, root, ["hour_start"],
-                           S.keep_extreme(["hour_start"], "_epoch", latest=True))
+        S.append_part(df.withColumn("_epoch", F.lit(int(epoch)).cast("bigint")), root, epoch)
 
     run_to_completion(hourly_outcomes(stream_table(spark, folder, "delivery_receipts")),
                       f"{work}/checkpoint", replace, output_mode="update")
-    return S.read_state_table(spark, root).drop("_epoch")
+    versions = S.read_parts(spark, root, HOURLY_SCHEMA + ", _epoch long")
+    return S.keep_extreme(["hour_start"], "_epoch")(versions).drop("_epoch")
 
 
-def _written_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """``df`` written at ``path`` on the first run; a restarted run reads it back, so
-    every epoch of one stream sees the same messages."""
-    if sinks.path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return sinks.write_table(df, path, mode="overwrite")
+def _planned_once(spark: SparkSession, folder: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Messages and report lines as planned on the first run. A restarted run reads them
+    back, so every epoch of one stream sees the same messages."""
+    paths = f"{work}/messages", f"{work}/lines"
+    if not all(sinks.path_exists(spark, f"{p}/_SUCCESS") for p in paths):
+        plan = plan_from_folder(spark, folder)
+        sinks.write_table(plan.messages.select(
+            "dispatch_id", *plan.key, "warehouse_id", "buyer_name", "branch_name",
+            "supplier_name", "warehouse_name", F.col("email").alias("mail_to"),
+            F.col("buyer_email").alias("mail_from")), paths[0], mode="overwrite")
+        sinks.write_table(report_line_rows(plan.overdue, plan.key), paths[1], mode="overwrite")
+    return spark.read.parquet(paths[0]), spark.read.parquet(paths[1])
 
 
 def stream_send_history_append(spark: SparkSession, folder: str,
@@ -133,30 +139,22 @@ def stream_send_history_append(spark: SparkSession, folder: str,
 
     The outbox messages and their report lines are planned once from the batch tables
     and written next to the checkpoint (a restart reuses them); each micro-batch of receipts finds the messages it delivers,
-    drops those already appended by earlier epochs, and writes the lines of the rest
-    as its own epoch partition of the history sink (overwritten on replay).
+    drops those already appended by earlier epochs, and appends the lines of the rest as
+    its own part of the history, which a replay does not repeat.
     """
     work = work or sinks.workspace(spark, "stream-history")
-    plan = plan_from_folder(spark, folder)
-    messages = _written_once(spark, plan.messages.select(
-        "dispatch_id", *plan.key, "warehouse_id", "buyer_name", "branch_name",
-        "supplier_name", "warehouse_name", F.col("email").alias("mail_to"),
-        F.col("buyer_email").alias("mail_from")), f"{work}/messages")
-    lines = _written_once(spark, report_line_rows(plan.overdue, plan.key), f"{work}/lines")
+    messages, lines = _planned_once(spark, folder, work)
     sink = f"{work}/history"
+    schema = T.StructType([*SEND_HISTORY_SCHEMA.fields, T.StructField("dispatch_id", T.StringType())])
 
     def append(batch: DataFrame, epoch: int) -> None:
         delivered = delivered_messages(messages, batch)
-        earlier = S.rows_before_epoch(spark, sink, epoch)
-        if earlier is not None:
-            delivered = delivered.join(earlier.select("dispatch_id").distinct(), "dispatch_id",
-                                       "left_anti")
-        rows = stamp_history(join_report_lines(delivered, lines, plan.key),
-                             keep=("dispatch_id",))
-        S.write_epoch(rows, sink, epoch)
+        earlier = S.read_parts(spark, sink, schema, before_epoch=epoch)
+        delivered = delivered.join(earlier.select("dispatch_id").distinct(), "dispatch_id",
+                                   "left_anti")
+        S.append_part(stamp_history(join_report_lines(delivered, lines, REPORT_KEY),
+                                    keep=("dispatch_id",)), sink, epoch)
 
     run_to_completion(stream_table(spark, folder, "delivery_receipts"), f"{work}/checkpoint",
                       append)
-    if not sinks.path_exists(spark, sink):
-        return spark.createDataFrame([], SEND_HISTORY_SCHEMA)
-    return spark.read.parquet(sink).select(*HISTORY_COLUMNS)
+    return S.read_parts(spark, sink, schema).select(*HISTORY_COLUMNS)

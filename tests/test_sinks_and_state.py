@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from builders import T0, line, lines_df
 from tardio.operators.lines import current_lines
-from tardio.schemas import LINE_COLUMNS, REPORT_FIELDS
+from tardio.schemas import LINE_SCHEMA, REPORT_FIELDS
 from tardio.sources import sinks
 from tardio.sources import state_tables as S
 from tardio.sources.ingest import ingest_backorder_lines
-from tardio.streaming.line_streams import upsert_current_lines
+from tardio.streaming.line_streams import LATEST_LINE, read_current_lines, upsert_current_lines
 
 from conftest import as_multiset
 
@@ -62,7 +63,7 @@ def test_replace_table_publishes_new_versions(spark, scratch):
 def _split_merge(spark, root, parts):
     for p in parts:
         upsert_current_lines(p, root)
-    return as_multiset(S.read_state_table(spark, root).select(*LINE_COLUMNS).collect())
+    return as_multiset(read_current_lines(spark, root).collect())
 
 
 def test_current_state_merge_laws(spark, scratch):
@@ -80,6 +81,28 @@ def test_current_state_merge_laws(spark, scratch):
     assert _split_merge(spark, f"{scratch}/t1", [older]) == expected
 
 
+def test_state_survives_stops_and_compaction(spark, scratch):
+    root = f"{scratch}/lines"
+    assert read_current_lines(spark, root).count() == 0
+    upsert_current_lines(lines_df(spark, [line(1), line(2)]), root, 0)
+    files = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/**", recursive=True) if os.path.isfile(p)}
+    batch = lines_df(spark, [line(2, extracted_at=T0 + dt.timedelta(days=1)), line(3)])
+    upsert_current_lines(batch, root, 1)
+    stopped = glob.glob(f"{root}/epoch-*1/*/_SUCCESS")  # as if it had stopped before the end
+    os.rename(stopped[0], f"{scratch}/moved")
+    assert read_current_lines(spark, root).count() == 2
+    upsert_current_lines(batch, root, 1)
+    upsert_current_lines(batch, root, 1)
+    upsert_current_lines(lines_df(spark, []), root, 2)
+    want = as_multiset(read_current_lines(spark, root).collect())
+    assert sum(want.values()) == 3
+    assert all(os.path.getmtime(p) == t for p, t in files.items())
+    assert S.read_parts(spark, root, LINE_SCHEMA).count() == 4
+    S.compact(spark, root, LINE_SCHEMA, LATEST_LINE)
+    assert S.read_parts(spark, root, LINE_SCHEMA).count() == 3
+    assert as_multiset(read_current_lines(spark, root).collect()) == want
+
+
 def test_ingest_quarantines_rows_that_break_the_schema(spark, scratch):
     raw = spark.createDataFrame(
         [("1", "1", "2025-01-01", "1.50", "2026-01-05 06:00:00"),

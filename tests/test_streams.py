@@ -105,7 +105,7 @@ def test_receipt_streams_match_their_statements_after_restarts(spark, scratch):
     assert history.columns == cols and history.count() == len(expected)
 
 
-def test_outbox_refresh_stream_adds_each_message_once_with_its_first_body(spark, scratch):
+def test_outbox_refresh_stream_keeps_the_latest_version_of_each_message(spark, scratch):
     from tardio.plans.outbox import plan_mailing
     from tardio.sources.tables import (scan_buyer_accounts, scan_mail_domains,
                                        scan_supplier_master)
@@ -125,7 +125,7 @@ def test_outbox_refresh_stream_adds_each_message_once_with_its_first_body(spark,
         arrived = spark.read.parquet(*[f"{inbox}/backorder_lines-{j:02d}.parquet"
                                        for j in range(i + 1)])
         for r in plan_mailing(current_lines(arrived), master, buyers, domains).outbox().collect():
-            want.setdefault(r.dispatch_id, tuple(r))
+            want[r.dispatch_id] = tuple(r)
         rows = got.collect()
         assert len(rows) == len({r.dispatch_id for r in rows})
         assert {r.dispatch_id: tuple(r) for r in rows} == want
