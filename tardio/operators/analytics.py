@@ -110,9 +110,13 @@ def heavy_suppliers(overdue: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def suppliers_without_master(overdue: DataFrame, master: DataFrame) -> DataFrame:
-    known = master.select("supplier_id").distinct()
-    return (overdue.join(known, "supplier_id", "left_anti").groupBy("supplier_id")
-            .agg(F.min("supplier_name").alias("supplier_name"), F.count("*").alias("lines")))
+    """Suppliers of overdue lines that the master lacks.
+
+    Lines are totalled first, so a supplier with very many of them is one row in the join.
+    """
+    per_supplier = overdue.groupBy("supplier_id").agg(
+        F.min("supplier_name").alias("supplier_name"), F.count("*").alias("lines"))
+    return per_supplier.join(master.select("supplier_id").distinct(), "supplier_id", "left_anti")
 
 
 def buyers_without_account(overdue: DataFrame, master: DataFrame,

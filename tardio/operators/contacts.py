@@ -13,7 +13,6 @@ from tardio.functions.emails import (
     email_syntax_ok,
     first_non_empty,
 )
-from tardio.operators.joins import broadcast_if_small
 
 CONTACT_COLUMNS = ["supplier_id", "contact_name", "email", "email_cc", "assigned_buyer_id"]
 
@@ -76,10 +75,9 @@ def clean_master_emails(master: DataFrame) -> DataFrame:
 
 
 def accepting_domains(domains: DataFrame) -> DataFrame:
-    """Lower-cased mail domains that accept mail, ready for a broadcast lookup."""
-    return broadcast_if_small(
-        domains.where(F.col("accepts_mail"))
-        .select(F.lower("mail_domain").alias("_domain")).distinct())
+    """Lower-cased mail domains that accept mail."""
+    return (domains.where(F.col("accepts_mail"))
+            .select(F.lower("mail_domain").alias("_domain")).distinct())
 
 
 def validate_emails(df: DataFrame, domains: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -134,8 +132,7 @@ def unknown_mail_domains(master: DataFrame, domains: DataFrame) -> DataFrame:
     """Domains of cleaned supplier addresses that are unlisted or refuse mail."""
     used = _cleaned_addresses(master).select("supplier_id",
                                              email_domain(F.col("address")).alias("domain"))
-    listed = broadcast_if_small(domains.select(F.col("mail_domain").alias("domain"),
-                                               "accepts_mail"))
+    listed = domains.select(F.col("mail_domain").alias("domain"), "accepts_mail")
     return (used.join(listed, "domain", "left")
             .where(~F.coalesce(F.col("accepts_mail"), F.lit(False)))
             .groupBy("domain")

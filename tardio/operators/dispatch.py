@@ -15,7 +15,6 @@ from tardio.functions.emails import clean_email
 from tardio.functions.text import tuple_id
 from tardio.operators.analytics import VALUE_TYPE, open_value
 from tardio.operators.contacts import validate_emails
-from tardio.operators.joins import broadcast_if_small
 from tardio.schemas import DISPATCH_COLUMNS, GROUP, REPORT_KEY, REPORT_KEY_PER_WAREHOUSE
 
 
@@ -35,8 +34,7 @@ def attach_buyers(dispatch: DataFrame, buyers: DataFrame) -> DataFrame:
 
     The account list is a per-company lookup, broadcast after a size check.
     """
-    b = broadcast_if_small(buyers.select(F.col("buyer_id").alias("_bid"), "buyer_email",
-                                         "credential_ref"))
+    b = buyers.select(F.col("buyer_id").alias("_bid"), "buyer_email", "credential_ref")
     return (dispatch.join(b, dispatch["buyer_id"] == b["_bid"], "left")
             .select(*DISPATCH_COLUMNS))
 
@@ -95,14 +93,13 @@ def report_key(per_warehouse: bool = False) -> list[str]:
     return REPORT_KEY_PER_WAREHOUSE if per_warehouse else REPORT_KEY
 
 
-def skip_empty_reports(dispatch: DataFrame, overdue: DataFrame,
-                       per_warehouse: bool = False) -> DataFrame:
-    """Drop dispatch rows with no overdue line of their report key (NULL keys match none)."""
-    key = report_key(per_warehouse)
-    present = overdue.select(*key).where(
-        reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])).distinct()
-    cond = [dispatch[k] == present[k] for k in key]
-    return dispatch.join(present, cond, "left_semi")
+def skip_empty_reports(dispatch: DataFrame, per_warehouse: bool = False) -> DataFrame:
+    """Drop dispatch rows whose report has no line.
+
+    Dispatch groups come from the overdue lines themselves, so every report has one unless a
+    part of its key is NULL, which matches no line.
+    """
+    return dispatch.dropna(subset=report_key(per_warehouse))
 
 
 # Where a dispatch row stops on its way to the outbox, by stage number: 0 its supplier
@@ -116,8 +113,8 @@ def dispatch_stages(dispatch: DataFrame, contacts: DataFrame, domains: DataFrame
                     require_cc: bool = True) -> DataFrame:
     """Add ``stage`` (0-4) and ``reason`` to every dispatch row, with the same tests the
     mailing run applies; at stage 3 the reason is the sender status."""
-    known = broadcast_if_small(contacts.select(F.col("supplier_id").alias("_cid"))
-                               .distinct().withColumn("_contact", F.lit(True)))
+    known = (contacts.select(F.col("supplier_id").alias("_cid")).distinct()
+             .withColumn("_contact", F.lit(True)))
     rows = (dispatch.join(known, dispatch["supplier_id"] == known["_cid"], "left")
             .withColumns({"clean_email": clean_email(F.col("email")),
                           "clean_cc": clean_email(F.col("email_cc"))}))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tardio.functions.text import name_key, norm_text
-from tardio.operators.joins import broadcast_if_small
 from tardio.operators.lines import is_overdue
 from tardio.schemas import HISTORY_COLUMNS, LINE_KEY, REPORT_FIELDS
 
@@ -140,7 +139,7 @@ def supplier_send_activity(history: DataFrame) -> DataFrame:
     """
     names = history.select("supplier_name").distinct().where(
         F.col("supplier_name").isNotNull())
-    keys = broadcast_if_small(names.withColumn("name_key", name_key(F.col("supplier_name"))))
+    keys = names.withColumn("name_key", name_key(F.col("supplier_name")))
     return (history.join(keys, "supplier_name", "left")
             .groupBy("name_key").agg(
                 F.count_distinct("sent_at").alias("sends"),

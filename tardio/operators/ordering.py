@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +43,8 @@ def ensure_checkpoint_dir(spark) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is. A
     local session without the setting (tests, a laptop) gets a fresh folder under the
-    system temporary directory.
+    system temporary directory; on a cluster the executors could not share that, so the
+    setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,7 +52,8 @@ def ensure_checkpoint_dir(spark) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        import tempfile
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

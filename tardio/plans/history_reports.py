@@ -52,16 +52,17 @@ def record_send_history(spark: SparkSession, folder: str, history_path: str | No
     """Append the lines of delivered messages to a send history and return them.
 
     Appends to ``history_path`` (a fresh folder of the checkpoint directory when not
-    given) and returns the appended rows read back; a dry run appends nothing and
-    returns the rows that would have been appended.
+    given) and returns just the rows that this run appended, so their count is the number
+    appended; a dry run appends nothing and returns the rows it would have appended.
     """
     rows = delivered_history_rows(plan_from_folder(spark, folder),
                                   scan_delivery_receipts(spark, folder))
     if dry_run:
         return rows
-    path = history_path or sinks.workspace(spark, "send-history")
-    sinks.append_send_history(rows, path, dry_run=False)
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    own = sinks.write_table(rows, f"{sinks.workspace(spark, 'send-history')}/appended")
+    if history_path:
+        sinks.append_send_history(own, history_path, dry_run=False)
+    return own.select(*HISTORY_COLUMNS)
 
 
 SEND_HISTORY_DEDUP_SQL = f"SELECT DISTINCT {_HISTORY_SQL} FROM send_history"

@@ -105,7 +105,7 @@ def plan_mailing(lines: DataFrame, master: DataFrame, buyers: DataFrame,
     statused = sender_status(validated.distinct())
     key = report_key(per_warehouse)
     ready = statused.where(F.col("status") == "ready")
-    messages = skip_empty_reports(ready, overdue, per_warehouse)
+    messages = skip_empty_reports(ready, per_warehouse)
     return MailingPlan(overdue, dispatch, validated, statused, messages, key, addresses)
 
 

@@ -26,6 +26,8 @@ def _fits(raw: DataFrame, name: str, target: T.DataType) -> F.Column:
     ok = src.isNull() | converted.isNotNull()
     if isinstance(target, T.DecimalType):
         ok = ok & (src.isNull() | (src.try_cast(T.DecimalType(38, 10)) == converted))
+    elif not isinstance(raw.schema[name].dataType, T.StringType):  # 7.5 must not become 7
+        ok = ok & (src.isNull() | (converted.try_cast(raw.schema[name].dataType) == src))
     return ok
 
 

@@ -129,16 +129,17 @@ def append_send_history(rows: DataFrame, path: str, dry_run: bool = True) -> int
 def replace_table(df: DataFrame, root: str) -> DataFrame:
     """Publish ``df`` as the new content of the table at ``root``, atomically.
 
-    Each version is written to its own folder ``root/data/v=<n>``; only after that
-    write has committed is a commit record for ``n`` written under ``root/commits``.
-    Readers (``read_replaced_table``) take the highest committed version, so they see
-    either the old or the new content, never a partial one. Older versions are kept.
+    Each attempt writes to a folder of its own under ``root/data``; only after that write
+    has committed is a record naming the folder written under ``root/commits``. Readers
+    (``read_replaced_table``) take the highest committed version, so they see either the
+    old or the new content, never a partial one, and an attempt that was stopped is no
+    obstacle to the next. Older versions are kept.
     """
     spark = df.sparkSession
-    version = _latest_version(spark, root) + 1
-    df.write.mode("errorifexists").parquet(f"{root}/data/v={version}")
-    spark.createDataFrame([(version,)], "version bigint").write.mode("errorifexists") \
-        .json(f"{root}/commits/{version}")
+    version, attempt = _latest_version(spark, root)[0] + 1, uuid.uuid4().hex
+    df.write.parquet(f"{root}/data/{attempt}")
+    spark.createDataFrame([(version, attempt)], "version bigint, folder string").write.json(
+        f"{root}/commits/{attempt}")
     return read_replaced_table(spark, root)
 
 
@@ -149,16 +150,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _latest_version(spark: SparkSession, root: str) -> int:
+def _latest_version(spark: SparkSession, root: str) -> tuple[int, str]:
+    """Number and folder of the version in force; number 0 if there is none."""
     if not path_exists(spark, f"{root}/commits"):
-        return 0
-    row = spark.read.schema("version bigint").json(f"{root}/commits/*") \
-        .agg(F.max("version")).first()
-    return int(row[0]) if row and row[0] is not None else 0
+        return 0, ""
+    latest = spark.read.schema("version bigint, folder string").json(f"{root}/commits/*") \
+        .agg(F.max(F.struct("version", "folder"))).first()[0]
+    return (latest.version, latest.folder) if latest else (0, "")
 
 
 def read_replaced_table(spark: SparkSession, root: str) -> DataFrame:
-    version = _latest_version(spark, root)
+    version, attempt = _latest_version(spark, root)
     if version == 0:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root}/data/v={version}")
+    return spark.read.parquet(f"{root}/data/{attempt}")

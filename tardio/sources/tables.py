@@ -9,7 +9,6 @@ pushdown and column pruning intact at the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tardio.schemas import TABLE_SCHEMAS
@@ -20,17 +19,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the columns of ``schema`` from ``df``, cast to their declared types."""
-    present = set(df.columns)
-    cols = []
-    for f in schema.fields:
-        if f.name in present:
-            src = df[f.name]
-            cols.append(src if df.schema[f.name].dataType == f.dataType
-                        else src.cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    """Select the columns of ``schema`` from ``df``, cast to their declared types.
+
+    A missing column is an error: taken as NULL, it would silently empty later results.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    return df.select(*[df[f.name] if df.schema[f.name].dataType == f.dataType
+                       else df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

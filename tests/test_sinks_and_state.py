@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import T0, line, lines_df
@@ -14,6 +15,7 @@ from tardio.schemas import LINE_SCHEMA, REPORT_FIELDS
 from tardio.sources import sinks
 from tardio.sources import state_tables as S
 from tardio.sources.ingest import ingest_backorder_lines
+from tardio.sources.tables import conform
 from tardio.streaming.line_streams import LATEST_LINE, read_current_lines, upsert_current_lines
 
 from conftest import as_multiset
@@ -60,6 +62,25 @@ def test_replace_table_publishes_new_versions(spark, scratch):
     assert sinks.read_replaced_table(spark, root).count() == 5
 
 
+def test_replaced_table_survives_a_stopped_attempt(spark, scratch):
+    root = f"{scratch}/table"
+    sinks.replace_table(spark.range(3), root)
+    spark.range(9).write.parquet(f"{root}/data/stopped")  # written, but never committed
+    assert sinks.read_replaced_table(spark, root).count() == 3
+    assert sinks.replace_table(spark.range(5), root).count() == 5
+
+
+def test_lossy_values_and_missing_columns_are_noticed(spark, scratch):
+    raw = lines_df(spark, [line(1), line(2)]).withColumn(
+        "buyer_id", F.when(F.col("po_number") == 1, 7.0).otherwise(7.5)).withColumn(
+        "created_date", F.col("created_date").cast("timestamp"))
+    valid, quarantine = ingest_backorder_lines(raw, f"{scratch}/ingest")
+    assert [r.buyer_id for r in valid.collect()] == [7]
+    assert [r.reject_reason for r in quarantine.collect()] == ["bad buyer_id"]
+    with pytest.raises(ValueError, match="qty_open"):
+        conform(raw.drop("qty_open"), LINE_SCHEMA)
+
+
 def _split_merge(spark, root, parts):
     for p in parts:
         upsert_current_lines(p, root)
