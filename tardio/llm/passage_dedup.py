@@ -22,6 +22,8 @@ from tardio.llm.storage import corpus_table
 
 REPEAT_WORDS = 13
 SEED_WORDS = 3
+#: Places kept for one window. All hold the window itself; more only lengthen factors.
+REFERENCES = 4
 
 
 def _factor(units: list[int], at: int, stop: int, places: list[tuple[int, int]]) -> int:
@@ -71,10 +73,6 @@ def match_by_factors(kind: Windows, runs: Runs, units: np.ndarray) -> np.ndarray
     return result
 
 
-#: Places kept for one window. All hold the window itself; more only lengthen factors.
-REFERENCES = 4
-
-
 def remove_repeated_passages(documents: DataFrame, width: int = REPEAT_WORDS) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept`` (words and spaces).
 
