@@ -1,21 +1,19 @@
 """Link vectors of one label that point in nearly the same direction.
 
-A flat graph leads from any vector to its surroundings. Vectors are dealt to cluster shards
-that overlap: each goes to its ``OVERLAP`` nearest pivots. Every shard builds a graph in
-which a vector keeps the neighbours that no closer neighbour leads to (robust pruning), and
-the lists that a vector gets in its shards are united. A search walks greedily from the
-shard's medoid, and from the place of the query itself, to the nearest vectors, then expands
-everything in range until nothing new is found. Each search task audits itself against a
-full comparison for some queries and compares all of them if too much was missed. Links are
-verified in double precision.
+Every vector is compared with every other of its label, so no link is missed however the
+vectors lie. Distinct vectors are sent to all tasks in rounds of bounded size; each task
+compares its own vectors with those of the round, block by block in double precision, and
+joins what it links at once, so pairs are counted but never listed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +21,9 @@ from tardio.llm.links import components, connect, edge_table
 from tardio.llm.storage import corpus_table, stored
 
 LEAST_COSINE = 0.93
-SHARD_VECTORS = 1000  # vectors per pivot
-MOST_PIVOTS = 20_000
-PART_VECTORS = 2048  # larger shards are built and searched in parts
-OVERLAP = 4
-CANDIDATES, NEIGHBOURS = 32, 12
-PRUNING = 1.2
-BEAM = 8
-AUDITED, LEAST_RECALL = 40, 0.98
+ROUND_BYTES = 64 << 20  # of vectors that all tasks hold at a time
+FILE_VECTORS = 4096  # vectors that are read by one task at least
+BLOCK = 2048  # vectors on each side of one comparison
 _NO_ID = -1 << 63
 
 
@@ -58,155 +51,67 @@ def unit_vectors(rows: DataFrame) -> DataFrame:
                            scale, "vec long, label string, unit binary")
 
 
-def _deal(nodes: DataFrame, count: int) -> DataFrame:
-    """Each node once per shard it belongs to; ``home`` marks the nearest one."""
-    share = max(SHARD_VECTORS, count // MOST_PIVOTS)
-    sample = nodes.where(F.pmod("node", F.lit(share)) == 0).select("label", "node", "unit").toArrow()
-    pivots: dict[tuple[str, int], tuple[list[int], list[bytes]]] = {}
-    for row in sample.to_pylist():
-        ids, units = pivots.setdefault((row["label"], len(row["unit"])), ([], []))
-        ids.append(row["node"])
-        units.append(row["unit"])
-    shared = nodes.sparkSession.sparkContext.broadcast(
-        {k: (np.array(i), np.array([np.frombuffer(u) for u in x])) for k, (i, x) in pivots.items()})
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kinds: dict[tuple[str, int], list[int]] = {}
-            for i, (label, unit) in enumerate(zip(batch["label"].to_pylist(), batch["unit"],
-                                                  strict=True)):
-                kinds.setdefault((label, len(unit.as_buffer())), []).append(i)
-            rows, shards, home = [], [], []
-            for kind, own in kinds.items():
-                ids, units = shared.value.get(kind, (np.zeros(1, np.int64), None))
-                order = np.zeros((len(own), 1), np.int64)
-                if units is not None:
-                    near = -_matrix(batch["unit"].take(pa.array(own))) @ units.T
-                    order = np.argsort(near, axis=1, kind="stable")[:, :OVERLAP]
-                rows.append(np.repeat(own, order.shape[1]))
-                shards.append(ids[order].ravel())
-                home.append(np.tile(np.arange(order.shape[1]) == 0, len(own)))
-            taken = batch.take(pa.array(np.concatenate(rows)))
-            yield pa.RecordBatch.from_pydict({
-                "node": taken["node"], "label": taken["label"], "unit": taken["unit"],
-                "copies": taken["copies"], "pivot": np.concatenate(shards),
-                "home": np.concatenate(home)})
-
-    dealt = nodes.select("node", "label", "unit", "copies").mapInArrow(
-        assign, "node long, label string, unit binary, copies long, pivot long, home boolean")
-    return dealt.select("node", "unit", "copies", "home", F.xxhash64(
-        "label", F.length("unit"), "pivot").alias("shard"))
-
-
-def pruned_graph(units: np.ndarray) -> np.ndarray:
-    """Up to ``NEIGHBOURS`` neighbours of each vector; -1 where there are fewer."""
-    n = len(units)
-    near = units @ units.T
-    np.fill_diagonal(near, -2)
-    k = min(CANDIDATES, n - 1)
-    chosen = np.full((n, NEIGHBOURS), -1)
-    if k < 1:
-        return chosen
-    some = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    some = np.take_along_axis(some, np.argsort(-np.take_along_axis(near, some, 1), axis=1), 1)
-    away = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, some, 1), 0))
-    free = np.ones((n, k), bool)
-    rows = np.arange(n)
-    for r in range(NEIGHBOURS):
-        best = free.argmax(axis=1)
-        left = free[rows, best]
-        pick = some[rows, best]
-        chosen[left, r] = pick[left]
-        between = np.sqrt(np.maximum(2 - 2 * near[pick[:, None], some], 0))
-        free &= PRUNING * between > away
-        free[rows, best] = False
-    return chosen
-
-
-def _gather(found: np.ndarray, graph: np.ndarray, query: np.ndarray, node: np.ndarray) -> tuple:
-    """The (query, node) pairs one step further that were not found before."""
-    query = np.repeat(query, graph.shape[1])
-    node = graph[node].ravel()
-    new = node >= 0
-    query, node = query[new], node[new]
-    new = ~found[query, node]
-    flat = np.unique(query[new] * found.shape[1] + node[new])
-    return flat // found.shape[1], flat % found.shape[1]
-
-
-def range_search(units: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.ndarray,
-                 least: float) -> np.ndarray:
-    """Which vectors (columns) lie in range of each query (rows), as far as the graph leads.
-
-    ``own`` is the place of a query among the vectors, or -1.
-    """
-    rows = np.arange(len(queries))
-    medoid = int((units @ units.sum(axis=0)).argmax())
-    near = np.full((len(queries), len(units)), -2.0, np.float32)
-    near[:, medoid] = queries @ units[medoid]
-    near[rows[own >= 0], own[own >= 0]] = 1
-    expanded = np.zeros(near.shape, bool)
-    active, best_kept = rows, np.full(len(queries), -2.0)
-    while len(active):  # walk on while the best place not yet expanded is among the beam
-        waiting = np.where(expanded[active], -2, near[active])
-        step = waiting.argmax(axis=1)
-        on = waiting[np.arange(len(active)), step] > best_kept[active]
-        active, step = active[on], step[on]
-        expanded[active, step] = True
-        query, node = _gather(near > -2, graph, active, step)
-        near[query, node] = np.einsum("ij,ij->i", queries[query], units[node])
-        if len(active) and len(units) > BEAM:
-            best_kept[active] = np.where(expanded[active].sum(axis=1) >= BEAM, np.partition(
-                near[active], -BEAM, axis=1)[:, -BEAM], -2)
-    query, node = np.nonzero((near >= least) & ~expanded)
-    while len(query):
-        expanded[query, node] = True
-        query, node = _gather(near > -2, graph, query, node)
-        near[query, node] = np.einsum("ij,ij->i", queries[query], units[node])
-        inside = near[query, node] >= least
-        query, node = query[inside], node[inside]
-    return near >= least
-
-
-def _search(least: float):
-    def search(table: pa.Table) -> pa.Table:
-        """Links of every query in each part of a shard; the parts' vectors are indexed."""
-        node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
-        units, asked = _matrix(table["unit"]), np.flatnonzero(table["asks"].to_numpy())
-        indexed = np.flatnonzero(table["indexed"].to_numpy())
-        if not len(indexed) or not len(asked):
-            return pa.table({"u": node[:0], "v": node[:0], "links": node[:0]})
-        order = indexed[np.argsort(node[indexed])]
-        lists = table["neighbours"].take(pa.array(order)).to_pylist()
-        graph = np.full((len(order), max(1, *map(len, lists))), -1)
-        for i, ids in enumerate(lists):  # only neighbours in this part can be followed
-            at = np.minimum(np.searchsorted(node[order], ids), len(order) - 1)
-            graph[i, :len(ids)] = np.where(node[order][at] == ids, at, -1)
-        place = np.full(len(node), -1)
-        place[order] = np.arange(len(order))
-        base = units[order]
-        found = range_search(base, graph, units[asked], place[asked], least - 1e-6)
-        audited = np.linspace(0, len(asked) - 1, min(AUDITED, len(asked))).astype(int)
-        truth = units[asked[audited]] @ base.T >= least
-        if (found[audited] & truth).sum() < LEAST_RECALL * truth.sum():
-            found = units[asked] @ base.T >= least - 1e-6
-        query, to = np.nonzero(found)
-        right = np.einsum("ij,ij->i", units[asked[query]], base[to]) >= least
-        query, to = asked[query[right]], order[to[right]]
-        other = query != to
-        query, to = query[other], to[other]
-        parent = np.arange(len(node))
-        while len(query) and len(apart := np.flatnonzero(parent[query] != parent[to])):
-            first = apart[np.unique(parent[query[apart]], return_index=True)[1]]
-            parent = connect(parent, query[first], to[first])
-        links = np.bincount(query, copies[to], len(node)).astype(np.int64)[asked]
-        edges = edge_table(node, parent)
-        return pa.table({
-            "u": np.concatenate([edges["u"].to_numpy(), node[asked]]),
-            "v": np.concatenate([edges["v"].to_numpy(), node[asked]]),
-            "links": np.concatenate([np.zeros(len(edges), np.int64), links])})
-
-    return search
+def _by_kind(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[tuple[str, int], np.ndarray]]:
+    """The places of the rows of each label and vector length."""
+    kinds: dict[tuple[str, int], list[int]] = {}
+    sizes = pc.binary_length(rows["unit"]).to_pylist()
+    for i, kind in enumerate(zip(rows["label"].to_pylist(), sizes, strict=True)):
+        kinds.setdefault(kind, []).append(i)
+    for kind, places in kinds.items():
+        yield kind, np.array(places)
+
+
+def linked(node: np.ndarray, units: np.ndarray, others: np.ndarray, copies: np.ndarray,
+           other_units: np.ndarray, least: float) -> pa.Table:
+    """Links of each ``node`` with ``others`` (in rows where u = v), and edges that join them."""
+    names, place = np.unique(np.concatenate([node, others]), return_inverse=True)
+    own, far = place[:len(node)], place[len(node):]
+    parent, links = np.arange(len(names)), np.zeros(len(node), np.int64)
+    for i in range(0, len(node), BLOCK):
+        for j in range(0, len(others), BLOCK):
+            a, b = np.nonzero(units[i:i + BLOCK] @ other_units[j:j + BLOCK].T >= least)
+            a, b = a + i, b + j
+            apart = own[a] != far[b]
+            a, b = a[apart], b[apart]
+            if not len(a):
+                continue
+            links += np.bincount(a, copies[b], len(node)).astype(np.int64)
+            u, v = own[a], far[b]
+            while (apart := parent[u] != parent[v]).any():
+                u, v = u[apart], v[apart]
+                first = np.union1d(np.unique(parent[u], return_index=True)[1],
+                                   np.unique(parent[v], return_index=True)[1])
+                parent = connect(parent, u[first], v[first])
+    edges = edge_table(names, parent)
+    return pa.table({"u": np.concatenate([edges["u"].to_numpy(), node]),
+                     "v": np.concatenate([edges["v"].to_numpy(), node]),
+                     "links": np.concatenate([np.zeros(len(edges), np.int64), links])})
+
+
+def _all_links(nodes: DataFrame, least: float) -> DataFrame:
+    """``u``, ``v`` and ``links``: the results of ``linked`` for all nodes, round by round."""
+    size = nodes.agg(F.sum(F.length("unit"))).first()[0] or 0
+    rounds = size // ROUND_BYTES + 1
+    found = []
+    for number in range(rounds):
+        sent = nodes.where(F.pmod("node", F.lit(rounds)) == number).select(
+            "label", "node", "unit", "copies").toArrow()
+        shared = nodes.sparkSession.sparkContext.broadcast({
+            kind: (sent["node"].to_numpy()[at], sent["copies"].to_numpy()[at],
+                   _matrix(sent["unit"].take(pa.array(at)))) for kind, at in _by_kind(sent)})
+
+        def compare(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for kind, at in _by_kind(batch):
+                    if kind in shared.value:
+                        others, copies, units = shared.value[kind]
+                        yield from linked(batch["node"].to_numpy()[at], _matrix(batch["unit"].take(
+                            pa.array(at))), others, copies, units, least).to_batches()
+
+        found.append(stored(nodes.select("label", "node", "unit").mapInArrow(
+            compare, "u long, v long, links long")))
+        shared.unpersist()
+    return reduce(DataFrame.union, found)
 
 
 def vector_groups(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
@@ -220,29 +125,11 @@ def vector_groups(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """
     scaled = stored(unit_vectors(rows).withColumn("node", F.when(
         F.col("unit").isNotNull() & F.col("label").isNotNull(), F.xxhash64("label", "unit"))))
+    files = scaled.count() // FILE_VECTORS + 1
     nodes = stored(scaled.where("node IS NOT NULL").groupBy("node").agg(
         F.first("label").alias("label"), F.first("unit").alias("unit"),
-        F.count("*").alias("copies"), F.min("vec").alias("least")))
-    dealt = stored(_deal(nodes, nodes.count()))
-    sizes = dealt.groupBy("shard").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts"))
-    placed = dealt.join(sizes, "shard").withColumn("part", F.pmod("node", "parts"))
-
-    def build(table: pa.Table) -> pa.Table:
-        node = table["node"].to_numpy()
-        graph = pruned_graph(_matrix(table["unit"]).astype(np.float32))
-        return pa.table({"node": node, "neighbours": [node[g[g >= 0]] for g in graph]})
-
-    lists = (placed.groupBy("shard", "part").applyInArrow(build, "node long, neighbours array<long>")
-             .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours")))
-                                  .alias("neighbours")))
-    # A vector is indexed in its own part of each shard, and asks every part of its home.
-    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    asked = (placed.join(lists, "node")
-             .withColumn("at", F.explode(F.when(F.col("home"), every).otherwise(F.array("part"))))
-             .withColumn("indexed", F.col("at") == F.col("part")).withColumnRenamed("home", "asks"))
-    found = stored(asked.select("shard", "at", "node", "unit", "copies", "neighbours", "asks",
-                                "indexed").groupBy("shard", "at").applyInArrow(
-                                    _search(least), "u long, v long, links long"))
+        F.count("*").alias("copies"), F.min("vec").alias("least")).repartition(files, "node"))
+    found = _all_links(nodes, least)
     links = found.where("u = v").groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
     labels = components(found.where("u != v").select("u", "v"))
     grouped = stored(nodes.select("node", "copies", "least").join(links, "node", "left")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tardio.llm import vector_links
-from tardio.llm.vector_links import pruned_graph, range_search, vector_groups
+from tardio.llm.vector_links import linked, vector_groups
 
 RNG = np.random.default_rng(5)
 
@@ -52,30 +52,33 @@ def expected(rows, least):
 @pytest.mark.parametrize("parts", [False, True])
 def test_same_links_as_all_pairs(spark, monkeypatch, parts):
     if parts:
-        monkeypatch.setattr(vector_links, "SHARD_VECTORS", 40)
-        monkeypatch.setattr(vector_links, "PART_VECTORS", 30)
+        monkeypatch.setattr(vector_links, "ROUND_BYTES", 10_000)
+        monkeypatch.setattr(vector_links, "FILE_VECTORS", 40)
+        monkeypatch.setattr(vector_links, "BLOCK", 30)
     rows = corpus()
     df = spark.createDataFrame([(*r, 1) for r in rows],
                                "vec_id long, embedding array<double>, label int, node int")
     got = sorted((-1 if r.vec_id is None else r.vec_id, r.n_links,
                   -1 if r.component_id is None else r.component_id, r.kept)
                  for r in vector_groups(df, 0.93).collect())
-    want = expected(rows, 0.93)
-    if parts:  # shards overlap, but a pair may still be in none together
-        assert sum(r[1] for r in got) >= 0.9 * sum(r[1] for r in want)
-        assert all(g[1] <= w[1] for g, w in zip(got, want, strict=True))
-    else:
-        assert got == want
+    assert got == expected(rows, 0.93)
 
 
 def test_search_finds_what_is_in_range():
     centres = RNG.normal(size=(60, 24))
     units = np.concatenate([centres + RNG.normal(size=(60, 24)) * s for s in (0, .1, .15, .2, .25)])
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    truth = units @ units.T >= 0.93
-    found = range_search(units, pruned_graph(units), units, np.full(len(units), -1), 0.93)
-    assert not (found & ~truth).any()
-    assert (found & truth).sum() >= 0.9 * truth.sum()
+    node = np.arange(len(units))
+    found = linked(node, units, node, np.ones(len(units), int), units, 0.93).to_pandas()
+    assert (found[found.u == found.v].links == (units @ units.T >= 0.93).sum(axis=1) - 1).all()
+
+
+def test_large_groups_keep_all_links(spark):
+    centre = RNG.normal(size=16)
+    rows = [(i, (centre + RNG.normal(size=16) * 0.02).tolist(), 1) for i in range(9000)]
+    got = vector_groups(spark.createDataFrame(
+        rows, "vec_id long, embedding array<double>, label int"))
+    assert got.groupBy("n_links", "component_id").count().collect() == [(8999, 0, 9000)]
 
 
 def test_no_vectors(spark):
