@@ -1,11 +1,11 @@
 """Packing documents into fixed-length training sequences of lexically related texts.
 
-Documents are tokenized and dealt evenly over shards of bounded size. Each shard builds a
-BM25 inverted index of its documents, with document frequencies counted over the whole
-corpus. A window starts with a seed document; the index returns its nearest unused
-neighbours, which fill the window greedily. The neighbour that does not fit is cut, and its
-rest is the seed of the next window, so nothing is lost and only a shard's last window is
-short.
+Documents are tokenized and dealt over shards of bounded size by their leading terms, so
+that related ones meet however large the corpus is. Each shard builds a BM25 inverted index
+of its documents, with document frequencies counted over the whole corpus. A window starts
+with a seed document; the index returns its nearest unused neighbours, which fill the window
+greedily. The neighbour that does not fit is cut, and its rest is the seed of the next
+window, so nothing is lost and only a shard's last window is short.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ WINDOW = 4096
 END_ID = 2
 SHARD_TOKENS = 4_000_000
 QUERY_TERMS = 12
+LEADING_TERMS = 4
+SAMPLED = 200  # documents per shard, to find bounds between shards of even size
 K1, B = 1.2, 0.75
 _CACHED_WORDS = 2_000_000  # about 25 bytes each
 
@@ -123,6 +125,58 @@ def document_frequencies(tokens: DataFrame, dtype: np.dtype, vocabulary: int) ->
     return frequencies
 
 
+def subject_key(ids: np.ndarray, idf: np.ndarray, frequencies: np.ndarray) -> int:
+    """A number (40 bits) that is near for documents with the same leading terms.
+
+    These are the terms with most weight, repeated use counted in full, that other documents
+    have too; terms far below the heaviest say little about the subject. The most common of them comes first, since related documents agree on it even
+    if they stress their terms differently; the next one divides large subjects.
+    """
+    term, tf = np.unique(ids, return_counts=True)
+    weight = np.where(frequencies[term] > 1, idf[term] * tf, 0)
+    best = np.argsort(-weight, kind="stable")[:LEADING_TERMS]
+    best = term[best[weight[best] >= weight.max() / 3]].astype(np.int64)
+    first, second = best[np.lexsort((best, -frequencies[best]))][[0, min(1, len(best) - 1)]]
+    return int(first % (1 << 20) << 20 | second % (1 << 20))
+
+
+def deal_by_subject(tokens: DataFrame, dtype: np.dtype, idf: np.ndarray, frequencies: np.ndarray,
+                    shards: int, documents: int) -> DataFrame:
+    """``doc_id``, ``ids`` and ``shard``; shards are stretches of documents in order of subject.
+
+    Documents of one subject that fill more than a shard are divided by a hash. A sample
+    decides only where the bounds lie.
+    """
+    spark = tokens.sparkSession
+    model = spark.sparkContext.broadcast((idf, frequencies))
+
+    def keyed(bounds: np.ndarray | None):
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                subject = np.array([subject_key(np.frombuffer(i.as_buffer(), dtype), *model.value)
+                                    for i in batch["ids"]], np.int64)
+                key = subject << 23 | batch["mixed"].to_numpy() >> 41 & (1 << 23) - 1
+                if bounds is None:
+                    yield pa.RecordBatch.from_pydict({"key": key, "n": batch["n_tokens"]})
+                else:
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": batch["doc_id"], "ids": batch["ids"],
+                        "shard": np.searchsorted(bounds, key, "right")})
+        return deal
+
+    mixed = tokens.withColumn("mixed", F.xxhash64("doc_id", "ids"))
+    share = max(1, documents // (shards * SAMPLED))
+    bounds = np.empty(0, np.int64)
+    if shards > 1:
+        sample = (mixed.where(F.pmod("mixed", F.lit(share)) == 0)
+                  .mapInArrow(keyed(None), "key long, n long").toPandas().sort_values("key"))
+        filled = sample["n"].cumsum().to_numpy()
+        cuts = np.searchsorted(filled, filled[-1:] * np.arange(1, shards) / shards)
+        bounds = sample["key"].to_numpy()[cuts]
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    return mixed.mapInArrow(keyed(bounds), f"doc_id {kind}, ids binary, shard long")
+
+
 class ShardIndex:
     """BM25 inverted index over the documents of one shard."""
 
@@ -230,7 +284,7 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, window: int = WIND
 
     shards = max(1, round((n_tokens or 0) / shard_tokens))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(shards)))
+    return (deal_by_subject(tokens, dtype, idf, frequencies, shards, n_docs)
             .groupBy("shard").applyInPandas(
                 pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, "
                       "sequence_id long, offset long"))

@@ -84,6 +84,23 @@ def test_windows_hold_related_documents(spark, tokenizer):
     assert changes < len(rows) / 5
 
 
+def test_related_documents_meet_in_one_shard(spark, tokenizer):
+    model = plain_tokenizer(tokenizer)
+    words = sorted({w for w in (model.decode([i]).strip() for i in range(5000, 15000))
+                    if w.isalpha() and len(plain_ids(tokenizer, w)) == 1})
+    RNG.shuffle(words)
+    common, families = words[:100], [words[i:i + 3] for i in range(100, 700, 3)]
+    texts = [" ".join(RNG.choices(common, k=40) + [
+        w for w in own for _ in range(RNG.randrange(3, 9))]) for own in families for _ in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pack_documents(docs, tokenizer, window=256, shard_tokens=3000).collect()
+    shards = [set() for _ in families]
+    for r in rows:
+        shards[r.doc_id // 5].add(r.sequence_id >> 32)
+    assert len(set.union(*shards)) > 10
+    assert sum(len(s) == 1 for s in shards) > 0.8 * len(families)
+
+
 def test_no_documents(spark, tokenizer):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(none, tokenizer).count() == 0
