@@ -24,7 +24,7 @@ from tardio.llm.storage import corpus_table, stored
 
 BUCKETS = 1 << 14
 UNKNOWN = "und"
-TRAINING_ROWS = 20_000
+LANGUAGE_ROWS = 10_000  # texts that a language is learned from; all if it has fewer
 UNKNOWN_SHARE = 0.001  # of texts, expected before looking at them
 HOST_WEIGHT = 20.0  # texts that the level above counts for
 TRIGRAM_WEIGHT = 1 / 3  # each letter lies in three trigrams
@@ -53,15 +53,18 @@ class TrigramModel:
         return list(total * TRIGRAM_WEIGHT)
 
 
-def train_trigrams(labelled: DataFrame, rows: int = TRAINING_ROWS) -> TrigramModel:
-    """Fit trigram frequencies on about ``rows`` of the labelled texts (``text``, ``lang``).
+def train_trigrams(labelled: DataFrame, rows: int = LANGUAGE_ROWS) -> TrigramModel:
+    """Fit trigram frequencies on about ``rows`` of the labelled texts (``text``, ``lang``) of
+    each language, or on all if it has no more.
 
     The bound keeps the fit cheap on any corpus; rows are chosen by a hash of their text.
-    Rows without text or label are ignored. Languages are the labels in the sample.
+    Rows without text or label are ignored. Languages are all labels that remain.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    share = min(1.0, rows / max(usable.count(), 1))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1e6) + 1)
+    shares = usable.groupBy("lang").agg((F.lit(float(rows)) / F.count("*")).alias("share"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
+    sample = (usable.join(F.broadcast(shares), "lang").where(drawn < F.col("share"))
+              .select("text", "lang"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}

@@ -48,6 +48,16 @@ def test_host_decides_where_the_text_cannot(spark):
     assert (named[900], named[901]) == ("es", "de")
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    rare = [(sentence("de", 30), "de") for _ in range(5)]
+    labelled = [(sentence(x, 30), x) for x in ("en", "es") for _ in range(3000)] + rare
+    labelled = spark.createDataFrame(labelled, "text string, lang string")
+    model = train_trigrams(labelled, rows=20)
+    assert model.languages == ["de", "en", "es"]
+    alone = train_trigrams(labelled.where("lang = 'de'"))
+    assert (model.log_probability[0] == alone.log_probability[0]).all()
+
+
 def test_no_texts(spark):
     model = train_trigrams(spark.createDataFrame([("the", "en")], "text string, lang string"))
     none = spark.createDataFrame([], "id long, text string, declared string, host string")
