@@ -79,7 +79,7 @@ def sign(texts: DataFrame) -> DataFrame:
                 "node": node.astype(np.int64), "signature": [s.tobytes() for s in symbols]})
 
     return texts.select("doc", "row", "text").mapInArrow(
-        signed, "doc long, row int, n long, node long, signature binary")
+        signed, "doc long, row long, n long, node long, signature binary")
 
 
 def chunk_keys(distance: int) -> Column:

@@ -34,9 +34,9 @@ CROWDED = 20  # surroundings of an anchor in the sample from which its windows a
 _PLACE = np.uint64((1 << CHUNK.bit_length() + 1) - 1)
 #: doc and row (a hash that tells texts of one id apart) name a text; `at` is the first
 #: window, `windows` their number and `lead` the distance from there to the anchor.
-FIELDS = {"anchor": "u8", "whole": "u8", "doc": "i8", "row": "i4", "at": "u4", "windows": "u2",
+FIELDS = {"anchor": "u8", "whole": "u8", "doc": "i8", "row": "i8", "at": "u4", "windows": "u2",
           "lead": "u2"}
-_RANGES = "doc long, row int, at long, windows int, lead int, anchor long"
+_RANGES = "doc long, row long, at long, windows int, lead int, anchor long"
 Runs = dict[str, np.ndarray]
 
 
@@ -145,8 +145,11 @@ def document_key() -> Column:
 
 
 def text_checksum() -> Column:
-    """Tells texts of one id apart."""
-    return (F.crc32(F.coalesce("text", F.lit(""))) - (1 << 31)).cast("int")
+    """Tells texts of one id apart, also where very many rows have no id: 64 bits, of which a
+    CRC fills the upper half and another hash the lower."""
+    text = F.coalesce("text", F.lit(""))
+    return F.shiftleft(F.crc32(text) - (1 << 31), 32).bitwiseOR(
+        F.xxhash64(text).bitwiseAND(F.lit((1 << 32) - 1)))
 
 
 def keyed(documents: DataFrame) -> DataFrame:

@@ -41,3 +41,10 @@ def test_each_stage_takes_effect(spark, scratch, data_dir):
     assert texts[4].startswith(clean[2]) and "hunter2" not in texts[4]
     assert texts[1] == clean[0]
     assert docs.agg(F.sum("length")).first()[0] > 1000
+
+
+def test_rows_without_id_are_told_apart(spark):
+    texts = ["plumless", "buckeroo"]  # their CRC-32 is the same
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
