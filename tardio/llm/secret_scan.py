@@ -4,10 +4,12 @@ Everything runs as Spark expressions. Three fixed shapes are always reported. An
 long unbroken string is a candidate: its encoding (hex, base 32 or base 64) is inferred from
 its characters, and a test battery asks whether it looks random in that alphabet: a
 chi-squared test of uniform symbols, a runs test about the alphabet's middle, and the
-serial correlation of neighbouring symbols. Natural strings are far from uniform, the more
-clearly the longer they are, so the chance that a natural string of this length looks so
-uniform is a p-value that takes length into account. Over all candidates of the corpus a
-Benjamini-Hochberg threshold keeps the expected share of false findings below a limit.
+serial correlation of neighbouring symbols. A string that passes all three is weighed
+against a model of names, paths and numbers, in which letters are as frequent as in running
+text and seldom change with digits or between cases. The ratio of the two likelihoods bounds
+the chance that a natural string looks so random, so it is a p-value for any encoding and
+length. Over all candidates of the corpus a Benjamini-Hochberg threshold keeps the expected
+share of false findings below a limit.
 """
 
 from __future__ import annotations
@@ -28,7 +30,14 @@ KINDS = ["assign", "access", "hex", "random"]  # order of spans with the same st
 HEX_SYMBOLS = "0123456789abcdef"
 BASE32_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-NATURAL_COINCIDENCE = 0.065  # chance that two letters of running text are equal
+LETTERS = [8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1,
+           6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1]  # percent of running text, A to Z
+#: How natural strings go on after an upper-case letter, a lower-case one, a digit, a mark, and
+#: at the start: the chance of each of the four kinds.
+GOES_ON = [[0.45, 0.45, 0.04, 0.06], [0.04, 0.90, 0.02, 0.04], [0.06, 0.06, 0.75, 0.13],
+           [0.20, 0.55, 0.20, 0.05], [0.25, 0.50, 0.20, 0.05]]
+UNLIKELY = 3.3  # standard deviations from a random string, for runs and serial correlation
+UNEVEN = 5.0  # for the chi-squared test, whose tail is longer
 _SPANS = "array<struct<start:bigint,end:bigint,found:string>>"
 
 
@@ -52,28 +61,35 @@ def _spans(text: Column, pattern: str) -> Column:
                   ).otherwise(F.array().cast(_SPANS))
 
 
-def _normal_tail(z: Column) -> Column:
-    """P(Z <= z) of a standard normal variable, to about 1e-4."""
-    return 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))
+def _natural_chances() -> Column:
+    """Logarithms of the chance of each base-64 symbol after each kind, kind by kind."""
+    # A tenth is spread evenly, for languages and abbreviations with other letters.
+    letters = [0.9 * x / sum(LETTERS) + 0.1 / 26 for x in LETTERS]
+    within = [letters, letters, [0.1] * 10, [0.5] * 2]
+    return F.array(*[F.lit(math.log(chance * x)) for kinds in GOES_ON
+                     for chance, symbols in zip(kinds, within, strict=True) for x in symbols])
 
 
-def natural_p_value(token: Column) -> Column:
-    """Chance that natural text as long as ``token`` looks as uniform; 1 if a test fails.
+def _kind(code: Column) -> Column:
+    return (F.when(code < 26, 0).when(code < 52, 1).when(code < 62, 2).otherwise(3))
 
-    Runs and serial correlation must stay within 3.3 standard deviations of a random
-    string, else the string has a structure and the result is 1.
-    """
+
+def natural_p_value(token: Column) -> Column:
+    """Bound on the chance that a natural string looks as random as ``token``; 1 if a test fails."""
     bare = F.translate(token, "-_", "+/")
     symbols = (F.when(token.rlike("^[0-9a-fA-F]+$"), HEX_SYMBOLS)
                .when(token.rlike("^[A-Z2-7]+$"), BASE32_SYMBOLS).otherwise(BASE64_SYMBOLS))
     plain = F.when(symbols == HEX_SYMBOLS, F.lower(bare)).otherwise(bare)
-    parts = F.struct(plain.alias("t"), symbols.alias("symbols"))
+    parts = F.struct(plain.alias("t"), symbols.alias("symbols"), bare.alias("bare"))
+
+    def coded(text: Column, symbols: Column) -> Column:
+        return F.transform(F.filter(F.split(text, ""), lambda c: c != ""),
+                           lambda c: F.instr(symbols, c) - 1)
 
     def battery(p: Column) -> Column:
         k, n = F.length(p["symbols"]).cast("double"), F.length(p["t"]).cast("double")
-        codes = F.transform(F.filter(F.split(p["t"], ""), lambda c: c != ""),
-                            lambda c: F.instr(p["symbols"], c) - 1)
-        return F.struct(k.alias("k"), n.alias("n"), codes.alias("codes"))
+        return F.struct(k.alias("k"), n.alias("n"), coded(p["t"], p["symbols"]).alias("codes"),
+                        coded(p["bare"], F.lit(BASE64_SYMBOLS)).alias("read"))
 
     def chances(b: Column) -> Column:
         k, n, codes = b["k"], b["n"], b["codes"]
@@ -81,15 +97,19 @@ def natural_p_value(token: Column) -> Column:
         counts = F.transform(F.array_distinct(codes), lambda c: F.size(
             F.filter(codes, lambda d: d == c)).cast("double"))
         chi = k / n * F.aggregate(counts, F.lit(0.0), lambda a, c: a + c * c) - n
-        naturally = (k - 1) + (n - 1) * F.greatest(k * NATURAL_COINCIDENCE - 1, F.lit(1.0))
-        z = (chi - naturally) / F.sqrt(2 * (2 * naturally - (k - 1)))
+        uneven = (chi - (k - 1)) / F.sqrt(2 * (k - 1))
         pairs = F.arrays_zip(F.slice(codes, F.lit(1), F.size(codes) - 1).alias("a"),
                              F.slice(codes, F.lit(2), F.size(codes) - 1).alias("b"))
         changes = F.size(F.filter(pairs, lambda p: (p["a"] > middle) != (p["b"] > middle)))
         runs = (changes - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
         serial = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["a"] - middle)
                              * (p["b"] - middle)) / (F.sqrt(n - 1) * (k * k - 1) / 12)
-        return F.when((F.abs(runs) > 3.3) | (F.abs(serial) > 3.3), 1.0).otherwise(_normal_tail(z))
+        natural = F.aggregate(
+            b["read"], F.struct(F.lit(4).alias("kind"), F.lit(0.0).alias("log")),
+            lambda a, c: F.struct(_kind(c).alias("kind"), (a["log"] + F.get(
+                _natural_chances(), a["kind"] * 64 + c)).alias("log")), lambda a: a["log"])
+        failed = (F.abs(runs) > UNLIKELY) | (F.abs(serial) > UNLIKELY) | (uneven > UNEVEN)
+        return F.when(failed, 1.0).otherwise(F.exp(F.least(natural + n * F.log(k), F.lit(0.0))))
 
     return F.get(F.transform(F.transform(F.array(parts), battery), chances), 0)
 
