@@ -26,7 +26,6 @@ from tardio.llm.storage import corpus_table, stored
 WINDOW = 4096
 END_ID = 2
 SHARD_TOKENS = 4_000_000
-QUERY_TERMS = 12
 LEADING_TERMS = 4
 SAMPLED = 200  # documents per shard, to find bounds between shards of even size
 K1, B = 1.2, 0.75
@@ -182,15 +181,14 @@ class ShardIndex:
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
         self.used = np.zeros(len(docs), bool)
-        terms, weights, self.queries = [], [], []
+        terms, weights = [], []
         for ids in docs:
             term, tf = np.unique(ids, return_counts=True)
             norm = K1 * (1 - B + B * len(ids) / mean_length)
             weight = (idf[term] * tf * (K1 + 1) / (tf + norm)).astype(np.float32)
             terms.append(term)
             weights.append(weight)
-            best = np.argsort(-weight, kind="stable")[:QUERY_TERMS]
-            self.queries.append(term[best])
+        self.terms = terms
         owner = np.repeat(np.arange(len(docs)), [len(t) for t in terms])
         term = np.concatenate(terms)
         order = np.argsort(term, kind="stable")
@@ -198,13 +196,12 @@ class ShardIndex:
         self.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents that share a leading term with ``seed``, best first."""
-        spans = [slice(self.first[t], self.first[t + 1]) for t in self.queries[seed]]
-        owners = np.concatenate([self.owner[s] for s in spans])
-        found, at = np.unique(owners, return_inverse=True)
-        scores = np.bincount(at, np.concatenate([self.weight[s] for s in spans]))
-        free = ~self.used[found]
-        return found[free][np.argsort(-scores[free], kind="stable")]
+        """Unused documents that share a term with ``seed``, best first."""
+        spans = [slice(self.first[t], self.first[t + 1]) for t in self.terms[seed]]
+        scores = np.bincount(np.concatenate([self.owner[s] for s in spans]),
+                             np.concatenate([self.weight[s] for s in spans]), len(self.used))
+        found = np.flatnonzero((scores > 0) & ~self.used)
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 def reading_order(index: ShardIndex, lengths: np.ndarray, window: int) -> Iterator[int]:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tardio.llm.packing import WordEncoder, pack_documents, read_tokenizer
+from tardio.llm.packing import ShardIndex, WordEncoder, pack_documents, read_tokenizer
 
 RNG = random.Random(1)
 VOCABULARY = {t: [f"{t}{''.join(RNG.choice('aeiourst') for _ in range(5))}" for _ in range(60)]
@@ -101,6 +101,13 @@ def test_related_documents_meet_in_one_shard(spark, tokenizer):
     assert sum(len(s) == 1 for s in shards) > 0.8 * len(families)
 
 
+def test_any_shared_term_makes_a_neighbour():
+    docs = [np.arange(30), np.array([29, 40]), np.array([41])]
+    index = ShardIndex(docs, np.linspace(3, 1, 50).astype(np.float32), 11)
+    index.used[0] = True
+    assert index.neighbours(0).tolist() == [1]
+
+
 def test_no_documents(spark, tokenizer):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(none, tokenizer).count() == 0
