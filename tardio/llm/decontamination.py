@@ -15,6 +15,9 @@ from tardio.llm.storage import corpus_table
 
 #: Each picks six words ("1") of a window; replaced words elsewhere in it do no harm.
 MASKS = ["111111", "1101100101", "110010100101"]
+#: For items of up to ``OVERLAP_WORDS``: as many replaced words as are allowed leave three in a row.
+SHORT_MASK = "111"
+WHOLE_WORDS = 5  # items of up to so many words must occur unchanged
 OVERLAP_WORDS = 12  # aligned words to compare; a shorter item is compared whole
 AGREEING_SHARE = 0.8
 BROADCAST_SEEDS = 1_000_000  # at 24 bytes each
@@ -26,18 +29,26 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(rows: DataFrame, keep: list[str], at: str) -> DataFrame:
+def masks_for(size: int) -> list[str]:
+    """The masks that find an item of ``size`` words."""
+    if size <= WHOLE_WORDS:
+        return ["1" * size]
+    return [SHORT_MASK] if size <= OVERLAP_WORDS else MASKS
+
+
+def _seeds(rows: DataFrame, keep: list[str], at: str, masks: dict[str, Column]) -> DataFrame:
     """One row per mask and position: ``keep``, the position ``at`` and the hash ``seed``.
 
+    ``masks`` says for each mask which rows it is for.
     Words are picked by index from one array while its positions are generated, all within
     one pass of compiled code; no window is copied.
     """
     placed = rows.select("*", F.posexplode("words").alias(at, "_word"))
     seeds = []
-    for m, mask in enumerate(MASKS):
+    for mask, wanted in masks.items():
         picked = [F.get("words", F.col(at) + i) for i, c in enumerate(mask) if c == "1"]
-        seeds.append(F.when(F.col(at) + len(mask) <= F.size("words"),
-                            F.xxhash64(F.lit(m), *picked)))
+        seeds.append(F.when(wanted & (F.col(at) + len(mask) <= F.size("words")),
+                            F.xxhash64(F.lit(int(mask, 2)), *picked)))
     return placed.select(*keep, at, F.explode(F.array(*seeds)).alias("seed")).where(
         "seed IS NOT NULL")
 
@@ -54,13 +65,17 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``agreeing_words`` for each document and item that overlap.
 
     An overlap has ``AGREEING_SHARE`` of ``OVERLAP_WORDS`` aligned words equal (of all words
-    of an item with fewer). Items shorter than the shortest mask cannot be found. Null and
-    empty texts overlap with nothing; repeated rows change nothing; other columns are
+    of an item with fewer). Items of up to ``WHOLE_WORDS`` words overlap only as a whole. Null
+    and empty texts overlap with nothing; repeated rows change nothing; other columns are
     ignored. The benchmark's hashes are broadcast only if counted as few.
     """
     items = (benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
-             .where(F.size("words") >= min(map(len, MASKS))))
-    seeds = _seeds(items, ["item_id"], "item_at").distinct()
+             .where(F.size("words") > 0))
+    size = F.least(F.size("words"), F.lit(OVERLAP_WORDS + 1))
+    sizes = [r[0] for r in items.select(size).distinct().collect()] or [OVERLAP_WORDS + 1]
+    masks = {m: size.isin([n for n in sizes if m in masks_for(n)])
+             for m in sorted({m for n in sizes for m in masks_for(n)})}
+    seeds = _seeds(items, ["item_id"], "item_at", masks).distinct()
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     docs = documents.select("doc_id", word_hashes(F.col("text")).alias("words"))
@@ -69,10 +84,11 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     # The document's words in line with the item's; null where the document begins later.
     lead = F.array_repeat(F.lit(None).cast("long"), F.greatest(-start, F.lit(0)))
     aligned = F.concat(lead, F.slice("words", F.greatest(start, F.lit(0)) + 1, F.lit(longest)))
-    hits = (_seeds(docs, ["doc_id", "words"], "doc_at").join(seeds, "seed")
+    hits = (_seeds(docs, ["doc_id", "words"], "doc_at", dict.fromkeys(masks, F.lit(True))).join(seeds, "seed")
             .select("doc_id", "item_id", start.alias("start"), aligned.alias("aligned"))
             .groupBy("doc_id", "item_id", "start").agg(F.first("aligned").alias("aligned")))
-    need = F.ceil(F.least(F.size("words"), F.lit(OVERLAP_WORDS)) * AGREEING_SHARE)
+    need = F.when(F.size("words") <= WHOLE_WORDS, F.size("words")).otherwise(
+        F.ceil(F.least(F.size("words"), F.lit(OVERLAP_WORDS)) * AGREEING_SHARE))
     return (hits.join(items, "item_id")
             .withColumn("agreeing_words", _agreement(F.col("words"), F.col("aligned")))
             .where(F.col("agreeing_words") >= need)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from itertools import combinations
 
 from tardio.llm.decontamination import benchmark_overlaps
 
@@ -35,3 +37,22 @@ def test_overlaps(spark):
     assert got == [(1, 1), (2, 1), (3, 1), (5, 2), (6, 3), (9, 1)]
     assert benchmark_overlaps(docs, bench.limit(0)).count() == 0
     assert benchmark_overlaps(docs.limit(0), bench).count() == 0
+
+
+def test_short_items_with_any_allowed_replacement(spark):
+    items = {n: words(n) for n in range(1, 14)}
+    docs, want = [], set()
+    for n, item in items.items():
+        allowed = 0 if n < 6 else min(n, 12) - math.ceil(min(n, 12) * 0.8)
+        for k in (allowed, allowed + 1):
+            for places in combinations(range(min(n, 12)), k):
+                changed = ["changed" if i in places else w for i, w in enumerate(item)]
+                if k == allowed:
+                    want.add((len(docs), n))
+                elif n == 13:
+                    continue  # the window from its second word on may still agree
+                docs.append((len(docs), " ".join(words(3) + changed + words(2))))
+    found = benchmark_overlaps(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+            [(n, " ".join(t)) for n, t in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
