@@ -29,6 +29,7 @@ SHARD_TOKENS = 4_000_000
 LEADING_TERMS = 4
 SAMPLED = 200  # documents per shard, to find bounds between shards of even size
 K1, B = 1.2, 0.75
+_ENCODED_WORDS = 20_000  # at once, since the tokenizer's own results take much memory
 _CACHED_WORDS = 2_000_000  # about 25 bytes each
 
 
@@ -52,16 +53,21 @@ class WordEncoder:
         self.ids = np.empty(0, self.dtype)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        begins = np.append(0, np.cumsum([len(w) + 1 for w in words]))
-        tokens_at = np.array([start for start, _ in encoded.offsets], np.int64)
-        before = np.searchsorted(tokens_at, begins)
+        sizes, ids = [], []
+        for i in range(0, len(words), _ENCODED_WORDS):
+            some = words[i:i + _ENCODED_WORDS]
+            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            begins = np.append(0, np.cumsum([len(w) + 1 for w in some]))
+            tokens_at = np.array([start for start, _ in encoded.offsets], np.int64)
+            sizes.append(np.diff(np.searchsorted(tokens_at, begins)))
+            ids.append(np.array(encoded.ids, self.dtype))
+        size = np.concatenate(sizes)
         known = np.concatenate([self.hashes, hashes])
         order = np.argsort(known, kind="stable")
         self.hashes = known[order]
-        self.starts = np.concatenate([self.starts, len(self.ids) + before[:-1]])[order]
-        self.sizes = np.concatenate([self.sizes, np.diff(before)])[order]
-        self.ids = np.concatenate([self.ids, np.array(encoded.ids, self.dtype)])
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(size) - size])[order]
+        self.sizes = np.concatenate([self.sizes, size])[order]
+        self.ids = np.concatenate([self.ids, *ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many stand before each text."""

@@ -42,6 +42,7 @@ def plain_ids(tokenizer, t):
 
 def test_words_encode_like_texts(tokenizer, monkeypatch):
     monkeypatch.setattr("tardio.llm.packing._CACHED_WORDS", 50)
+    monkeypatch.setattr("tardio.llm.packing._ENCODED_WORDS", 7)
     encoder = WordEncoder(tokenizer)
     for texts in (TEXTS[:20], TEXTS[:5], TEXTS[20:], []):
         ids, ends = encoder.encode(pa.array(texts, pa.string()))
