@@ -1,0 +1,18 @@
+"""Compare a corpus query with the SQL that states its result."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+
+@pytest.fixture()
+def assert_same_corpus_rows():
+    def check(df, folder: str, sql: str) -> None:
+        con = duckdb.connect()
+        for table in ("documents", "embeddings"):
+            con.execute(f"CREATE VIEW {table} AS FROM read_parquet('{folder}/{table}.parquet')")
+        result = con.execute(sql)
+        assert df.columns == [d[0] for d in result.description]
+        assert sorted(map(tuple, df.collect()), key=str) == sorted(result.fetchall(), key=str)
+    return check
