@@ -31,6 +31,7 @@ LONGEST_WORD = 12
 SAMPLED_ROWS = 10_000  # of each label, to learn from
 LEXICON_SIZE = 20_000
 EVIDENCE = 16.0  # likelihood-ratio statistic of an entry; chance reaches it once in 16,000
+LEAST_WEIGHT = 1.5  # toxic documents use an entry at least 4.5 times as often
 ONE_WORD = 0.9  # share of a stem's documents that one longer entry has: the stem adds nothing
 SEEN_HARMLESS = 3  # documents that make a phrase an exception
 
@@ -105,7 +106,7 @@ def learn_lexicon(sample: DataFrame, totals: dict[int, int]) -> dict[str, float]
     evidence = 2 * sum(F.when(n > 0, n * F.log(n / (seen * p))).otherwise(0.0)
                        for n, p in ((F.col("a"), base), (F.col("b"), 1 - base)))
     rows = (_counted(terms).select("term", "a", odds.alias("weight"), evidence.alias("evidence"))
-            .where((F.col("weight") > 0) & (F.col("evidence") >= EVIDENCE))
+            .where((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= EVIDENCE))
             .orderBy(F.desc("evidence"), "term").limit(LEXICON_SIZE).collect())
     seen_toxic = {r.term: r.a for r in rows}
     one_word = {r.term[:size + 1] for r in rows for size in STEM_SIZES if size + 1 < len(r.term)
