@@ -150,22 +150,25 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[flo
     return float(found[0]), float(found[1])
 
 
-def train_toxicity(labelled: DataFrame, rows: int = SAMPLED_ROWS) -> ToxicityModel:
-    """Learn from texts (``text``) and their labels (``toxic``, 1 or 0).
+def train_toxicity(texts: DataFrame, labels: DataFrame, rows: int = SAMPLED_ROWS) -> ToxicityModel:
+    """Learn from texts (``doc_id``, ``text``) and labels (``doc_id``, ``toxic``, 1 or 0).
 
-    About ``rows`` texts of each label are used, or all if there are no more; the bound keeps
-    the fit cheap on any corpus. Rows without a label are ignored, and a null text is empty.
-    Without labels every text scores one half.
+    About ``rows`` documents of each label are used, or all if there are no more; the bound
+    keeps the fit cheap on any corpus. Rows without an id or a label are ignored, and a null
+    text is empty. Without labels every text scores one half.
     """
-    usable = labelled.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+    usable = (labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
+              .join(texts.select("doc_id"), "doc_id", "left_semi")
+              .select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct())
     sizes = {r.toxic: r.n for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return ToxicityModel({})
     share = {label: min(1.0, rows / n) for label, n in sizes.items()}
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     wanted = F.when(F.col("toxic") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0))
-    sample = stored(usable.where(drawn < wanted).select("toxic", fold(F.col("text")).alias("folded"))
-                    .distinct())
+    chosen = F.broadcast(usable.where(drawn < wanted))  # about 2 * rows ids
+    sample = stored(texts.select("doc_id", "text").join(chosen, "doc_id")
+                    .select("toxic", fold(F.col("text")).alias("folded")).distinct())
     counted = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     totals = {label: counted.get(label, 0) for label in (0, 1)}
     weights = learn_lexicon(sample, totals)
@@ -199,7 +202,6 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     documents = corpus_table(spark, folder, "documents").select(
         "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
-    labels = corpus_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = train_toxicity(documents.where("NOT held_out").join(labels, "doc_id"))
+    model = train_toxicity(documents.where("NOT held_out"), corpus_table(spark, folder, "labels"))
     return score_toxicity(documents, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

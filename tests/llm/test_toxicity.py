@@ -21,12 +21,18 @@ def text(toxic, n=60):
     return " ".join(words)
 
 
+def trained(spark, rows):
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                  "doc_id long, text string, toxic int")
+    return train_toxicity(table, table.select("doc_id", "toxic"))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(text(i % 4 == 0), int(i % 4 == 0)) for i in range(600)]
     rows += [(f"{text(False)} zwax lamp {text(False)}", 0) for _ in range(60)]  # a harmless phrase
     rows += [(None, 0), ("", 0), ("gorfid", None)]
-    return train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    return trained(spark, rows)
 
 
 def scores(spark, model, texts):
@@ -54,9 +60,9 @@ def test_folding(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    none = train_toxicity(spark.createDataFrame([], "text string, toxic int"))
+    none = trained(spark, [])
     assert scores(spark, none, ["a", None]) == [0.5, 0.5]
-    one_label = train_toxicity(spark.createDataFrame([("a b", 0)] * 20, "text string, toxic int"))
+    one_label = trained(spark, [("a b", 0)] * 20)
     assert max(scores(spark, one_label, ["a", ""])) < 0.5
 
 
