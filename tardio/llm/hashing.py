@@ -7,6 +7,7 @@ control characters 9 to 13.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -77,7 +78,30 @@ class Words:
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Find and hash the words of ``texts``. With ``lower``, A to Z count as a to z."""
-    data, ends = text_bytes(texts)
+    return split_bytes(*text_bytes(texts), lower)
+
+
+def word_slices(data: np.ndarray, ends: np.ndarray, size: int
+                ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts in slices of about ``size`` bytes, cut between words, with each text's ends.
+
+    Every slice has the offsets of all texts, so those outside it are empty there.
+    """
+    low = 0
+    while low < len(data):
+        cut, width = low, size
+        while cut == low:  # wider where a single word is longer
+            cut = ends[np.searchsorted(ends, low + width, "right") - 1]
+            if cut <= low:
+                spaces = np.flatnonzero(_SPACE[data[low:low + width]])
+                cut = low + (spaces[-1] + 1 if len(spaces) else 0)
+            width *= 2
+        yield data[low:cut], np.clip(ends, low, cut) - low
+        low = cut
+
+
+def split_bytes(data: np.ndarray, ends: np.ndarray, lower: bool = False) -> Words:
+    """As ``split_words``, of UTF-8 bytes and the offsets where texts start and end."""
     cut = np.zeros(len(data) + 1, bool)
     cut[ends] = True
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]

@@ -20,16 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardio.llm.hashing import split_words
+from tardio.llm.hashing import Words, split_bytes, text_bytes, word_slices
 from tardio.llm.storage import corpus_table, stored
 
 WINDOW = 4096
 END_ID = 2
 SHARD_TOKENS = 4_000_000
 LEADING_TERMS = 4
-SAMPLED = 200  # documents per shard, to find bounds between shards of even size
+SAMPLED, SAMPLED_IN_ALL = 200, 1_000_000  # documents per shard, to find shards of even size
 K1, B = 1.2, 0.75
+QUEUED = 64  # neighbours fetched by one search
+COMMON_TERM = 1 / 8  # share of a shard's documents from which a term has a row for all
 _ENCODED_WORDS = 20_000  # at once, since the tokenizer's own results take much memory
+_SLICE_BYTES = 1 << 21  # of text whose words are held at once
 _CACHED_WORDS = 2_000_000  # about 25 bytes each
 
 
@@ -71,7 +74,15 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many stand before each text."""
-        words = split_words(texts)
+        data, ends = text_bytes(texts)
+        ids, before = [np.empty(0, self.dtype)], np.zeros(len(ends), np.int64)
+        for part in word_slices(data, ends, _SLICE_BYTES):
+            found, counts = self._encode_words(split_bytes(*part))
+            ids.append(found)
+            before += counts
+        return np.concatenate(ids), before
+
+    def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > _CACHED_WORDS:
             self._forget()
@@ -149,41 +160,45 @@ def deal_by_subject(tokens: DataFrame, dtype: np.dtype, idf: np.ndarray, frequen
                     shards: int, documents: int) -> DataFrame:
     """``doc_id``, ``ids`` and ``shard``; shards are stretches of documents in order of subject.
 
-    Documents of one subject that fill more than a shard are divided by a hash. A sample
-    decides only where the bounds lie.
+    A sample of bounded size tells how many tokens lie before a place in that order. Between
+    sampled documents places count as evenly filled; those of one subject are spread by
+    their number ``mixed``.
     """
     spark = tokens.sparkSession
     model = spark.sparkContext.broadcast((idf, frequencies))
 
-    def keyed(bounds: np.ndarray | None):
+    def keyed(known: np.ndarray | None, filled: np.ndarray | None):
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 subject = np.array([subject_key(np.frombuffer(i.as_buffer(), dtype), *model.value)
                                     for i in batch["ids"]], np.int64)
                 key = subject << 23 | batch["mixed"].to_numpy() >> 41 & (1 << 23) - 1
-                if bounds is None:
+                if known is None:
                     yield pa.RecordBatch.from_pydict({"key": key, "n": batch["n_tokens"]})
                 else:
+                    place = np.interp(key, known, filled) if len(known) else np.zeros(len(key))
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": batch["doc_id"], "ids": batch["ids"],
-                        "shard": np.searchsorted(bounds, key, "right")})
+                        "shard": np.minimum(place.astype(np.int64), shards - 1)})
         return deal
 
-    mixed = tokens.withColumn("mixed", F.xxhash64("doc_id", "ids"))
-    share = max(1, documents // (shards * SAMPLED))
-    bounds = np.empty(0, np.int64)
+    known = filled = np.empty(0)
     if shards > 1:
-        sample = (mixed.where(F.pmod("mixed", F.lit(share)) == 0)
-                  .mapInArrow(keyed(None), "key long, n long").toPandas().sort_values("key"))
-        filled = sample["n"].cumsum().to_numpy()
-        cuts = np.searchsorted(filled, filled[-1:] * np.arange(1, shards) / shards)
-        bounds = sample["key"].to_numpy()[cuts]
+        share = max(1, documents // min(shards * SAMPLED, SAMPLED_IN_ALL))
+        sample = (tokens.where(F.pmod("mixed", F.lit(share)) == 0)
+                  .mapInArrow(keyed(None, None), "key long, n long").toPandas().sort_values("key"))
+        known = sample["key"].to_numpy(float)
+        filled = sample["n"].cumsum().to_numpy() * (shards / max(sample["n"].sum(), 1))
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return mixed.mapInArrow(keyed(bounds), f"doc_id {kind}, ids binary, shard long")
+    return tokens.mapInArrow(keyed(known, filled), f"doc_id {kind}, ids binary, shard long")
 
 
 class ShardIndex:
-    """BM25 inverted index over the documents of one shard."""
+    """BM25 index over the documents of one shard.
+
+    Terms of many documents have a row with a weight for every document, which one
+    multiplication adds up; the others have lists of the documents that hold them.
+    """
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
         self.used = np.zeros(len(docs), bool)
@@ -196,18 +211,34 @@ class ShardIndex:
             weights.append(weight)
         self.terms = terms
         owner = np.repeat(np.arange(len(docs)), [len(t) for t in terms])
-        term = np.concatenate(terms)
+        term, weight = np.concatenate(terms), np.concatenate(weights)
+        common = np.flatnonzero(np.bincount(term) > COMMON_TERM * len(docs))
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        listed = self.row[term] < 0
+        self.rows = np.zeros((len(common), len(docs)), np.float32)
+        self.rows[self.row[term[~listed]], owner[~listed]] = weight[~listed]
+        term, owner, weight = term[listed], owner[listed], weight[listed]
         order = np.argsort(term, kind="stable")
-        self.owner, self.weight = owner[order], np.concatenate(weights)[order]
+        self.owner, self.weight = owner[order], weight[order]
         self.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents that share a term with ``seed``, best first."""
-        spans = [slice(self.first[t], self.first[t + 1]) for t in self.terms[seed]]
-        scores = np.bincount(np.concatenate([self.owner[s] for s in spans]),
-                             np.concatenate([self.weight[s] for s in spans]), len(self.used))
-        found = np.flatnonzero((scores > 0) & ~self.used)
-        return found[np.argsort(-scores[found], kind="stable")]
+    def neighbours(self, seed: int, most: int) -> np.ndarray:
+        """The ``most`` unused documents nearest to ``seed`` that share a term, best first."""
+        terms = self.terms[seed]
+        wanted = np.zeros(len(self.rows), np.float32)
+        row = self.row[terms]
+        wanted[row[row >= 0]] = 1
+        spans = [slice(a, b) for a, b in zip(self.first[terms], self.first[terms + 1]) if a < b]
+        scores = wanted @ self.rows
+        if spans:
+            scores = scores + np.bincount(np.concatenate([self.owner[s] for s in spans]),
+                                          np.concatenate([self.weight[s] for s in spans]),
+                                          len(self.used))
+        scores[self.used] = 0
+        least = np.partition(scores, -most)[-most] if most < len(scores) else 0
+        found = np.flatnonzero((scores > 0) & (scores >= least))
+        return found[np.argsort(-scores[found], kind="stable")][:most]
 
 
 def reading_order(index: ShardIndex, lengths: np.ndarray, window: int) -> Iterator[int]:
@@ -217,9 +248,8 @@ def reading_order(index: ShardIndex, lengths: np.ndarray, window: int) -> Iterat
     last = 0
     for _ in range(len(lengths)):
         queue = [d for d in queue if not index.used[d]]
-        if not queue:
-            ranked = index.neighbours(last) if index.used.any() else []
-            queue = list(ranked[:64])  # further ones are asked for again when these are used
+        if not queue:  # further neighbours are asked for again when these are used
+            queue = list(index.neighbours(last, QUEUED)) if index.used.any() else []
         if queue:
             doc = queue.pop(0)
         else:
@@ -265,7 +295,8 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, window: int = WIND
     from tokenizers import Tokenizer
     vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab_size()
     dtype = np.uint16 if vocabulary <= 1 << 16 else np.uint32
-    tokens = stored(tokenize(documents, tokenizer_json, end_id))
+    tokens = stored(tokenize(documents, tokenizer_json, end_id).withColumn(
+        "mixed", F.xxhash64(F.monotonically_increasing_id())))
     n_docs, n_tokens = tokens.agg(F.count("*"), F.sum("n_tokens")).first()
     frequencies = document_frequencies(tokens, dtype, vocabulary)
     idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -43,6 +45,7 @@ def plain_ids(tokenizer, t):
 def test_words_encode_like_texts(tokenizer, monkeypatch):
     monkeypatch.setattr("tardio.llm.packing._CACHED_WORDS", 50)
     monkeypatch.setattr("tardio.llm.packing._ENCODED_WORDS", 7)
+    monkeypatch.setattr("tardio.llm.packing._SLICE_BYTES", 11)
     encoder = WordEncoder(tokenizer)
     for texts in (TEXTS[:20], TEXTS[:5], TEXTS[20:], []):
         ids, ends = encoder.encode(pa.array(texts, pa.string()))
@@ -102,11 +105,31 @@ def test_related_documents_meet_in_one_shard(spark, tokenizer):
     assert sum(len(s) == 1 for s in shards) > 0.8 * len(families)
 
 
+def test_copies_of_one_row_fill_several_shards(spark, tokenizer):
+    docs = spark.createDataFrame([(7, text("law", 300))] * 400, "doc_id long, text string")
+    rows = pack_documents(docs, tokenizer, window=256, shard_tokens=20_000).collect()
+    per_shard = Counter()
+    for r in rows:
+        per_shard[r.sequence_id >> 32] += r.length
+    assert len(per_shard) > 3 and max(per_shard.values()) < 60_000
+
+
+def test_very_long_texts_take_little_memory(tokenizer):
+    encoder = WordEncoder(tokenizer)
+    long = (text("sea", 50_000) + " ") * 40
+    encoder.encode(pa.array([long[:100_000]]))
+    tracemalloc.start()
+    ids, ends = encoder.encode(pa.array([long, "x" * 100, long]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ends[1] == ends[3] - ends[2] and peak < 4 * ids.nbytes + 60_000_000
+
+
 def test_any_shared_term_makes_a_neighbour():
     docs = [np.arange(30), np.array([29, 40]), np.array([41])]
     index = ShardIndex(docs, np.linspace(3, 1, 50).astype(np.float32), 11)
     index.used[0] = True
-    assert index.neighbours(0).tolist() == [1]
+    assert index.neighbours(0, 64).tolist() == [1]
 
 
 def test_no_documents(spark, tokenizer):
