@@ -9,11 +9,15 @@ aggregated.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardio.functions.text import html_escape
-from tardio.schemas import REPLY_COLUMN, REPORT_COLUMNS, REPORT_FIELDS
+from tardio.operators.ordering import global_rank
+from tardio.schemas import LINE_ORDER, REPLY_COLUMN, REPORT_COLUMNS, REPORT_FIELDS
 
 NUMERIC_REPORT_FIELDS = {"po_number", "po_line", "qty", "qty_received", "qty_open",
                          "days_late"}
@@ -98,6 +102,12 @@ def _header_html() -> str:
     return "<tr>" + "".join(f"<th>{esc(label)}</th>" for _, label in REPORT_COLUMNS) + "</tr>"
 
 
+TABLE_OPENING = f'<table border="1"><thead>{_header_html()}</thead><tbody>'
+TABLE_CLOSING = "</tbody></table>"
+BODY_CLOSING = LETTER_FOOTER + "</body></html>"
+PART_LINES = 1000
+
+
 def report_table_html(lines: DataFrame, key: list[str]) -> DataFrame:
     """One escaped HTML table per report key, rows in report line order.
 
@@ -115,17 +125,45 @@ def report_table_html(lines: DataFrame, key: list[str]) -> DataFrame:
     body = F.expr("listagg(_chunk, '') WITHIN GROUP (ORDER BY supplier_name NULLS FIRST, "
                   "created_date NULLS FIRST)")
     return chunks.groupBy(*key).agg(
-        F.concat(F.lit('<table border="1"><thead>' + _header_html() + "</thead><tbody>"),
-                 body, F.lit("</tbody></table>")).alias("report_table"))
+        F.concat(F.lit(TABLE_OPENING), body, F.lit(TABLE_CLOSING)).alias("report_table"))
+
+
+def report_html_parts(lines: DataFrame, key: list[str], part_lines: int = PART_LINES) -> DataFrame:
+    """The table rows of every report in parts of at most ``part_lines`` lines.
+
+    Columns: the key, ``part`` (from 1), ``last`` and ``rows_html``. All lines are ranked once
+    by report and line order, and every run of ``part_lines`` ranks that lies in one report is
+    a part. So a report of any size is written by many tasks, each holding one part at a time.
+    """
+    order = [*key, *[c for c in LINE_ORDER if c not in key]]
+    ranked = global_rank(lines.select(*order, _row_html().alias("_tr")),
+                         [F.col(c).asc_nulls_first() for c in order], "_rank")
+    run = F.floor((F.col("_rank") - 1) / part_lines).cast("bigint")
+    parts = ranked.groupBy(*key, run.alias("_run")).agg(
+        F.expr("listagg(_tr, '') WITHIN GROUP (ORDER BY _rank)").alias("rows_html"))
+    ends = (parts.groupBy(*[F.col(c).alias(f"_k_{c}") for c in key])
+            .agg(F.min("_run").alias("_first"), F.max("_run").alias("_last")))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in key])
+    return parts.join(ends, same).select(
+        *key, (F.col("_run") - F.col("_first") + 1).alias("part"),
+        (F.col("_run") == F.col("_last")).alias("last"), "rows_html")
+
+
+def message_html_part(branch_name: Column) -> Column:
+    """A part of a message body; all parts of a message in order are its ``message_html``."""
+    opening = F.concat(_opening_html(branch_name), F.lit(TABLE_OPENING))
+    return F.concat(F.when(F.col("part") == 1, opening).otherwise(""), F.col("rows_html"),
+                    F.when(F.col("last"), F.lit(TABLE_CLOSING + BODY_CLOSING)).otherwise(""))
+
+
+def _opening_html(branch_name: Column) -> Column:
+    return F.concat(F.lit("<html><body>" + LETTER_OPENING + "<h2>" + SUBJECT_PREFIX),
+                    html_escape(branch_name), F.lit("</h2>"))
 
 
 def message_html(branch_name: Column, report_table: Column) -> Column:
     """Full message body: letter, branch heading, report table, footer."""
-    return F.concat(
-        F.lit("<html><body>"), F.lit(LETTER_OPENING),
-        F.lit("<h2>" + SUBJECT_PREFIX), html_escape(branch_name), F.lit("</h2>"),
-        report_table, F.lit(LETTER_FOOTER), F.lit("</body></html>"),
-    )
+    return F.concat(_opening_html(branch_name), report_table, F.lit(BODY_CLOSING))
 
 
 # ---- per-message sizes --------------------------------------------------------------

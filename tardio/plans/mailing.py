@@ -17,10 +17,14 @@ from tardio.operators.dispatch import clean_dispatch
 from tardio.operators.dispatch import dispatch_groups as _dispatch_groups
 from tardio.operators.dispatch import unreported_backlog as _unreported_backlog
 from tardio.operators.reports import (
-    LETTER_FOOTER,
+    BODY_CLOSING,
     LETTER_OPENING,
+    PART_LINES,
     SUBJECT_PREFIX,
-    _header_html,
+    TABLE_CLOSING,
+    TABLE_OPENING,
+    message_html_part,
+    report_html_parts,
     report_totals,
 )
 from tardio.operators.reports import report_column_widths as _report_column_widths
@@ -98,6 +102,10 @@ def sender_status(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- outbox -------------------------------------------------------------------------
 
+def _q(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
 def _esc_sql(x: str) -> str:
     return f"replace(replace(replace({x}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
 
@@ -111,22 +119,18 @@ def _html_cte(key_sql: str) -> str:
     return f"""
 report_tables AS (
     SELECT {key_sql},
-           '<table border="1"><thead>{_header_html()}</thead><tbody>'
+           {_q(TABLE_OPENING)}
            || string_agg({_ROW_HTML_SQL}, '' ORDER BY supplier_name NULLS FIRST,
                          created_date NULLS FIRST, po_number NULLS FIRST,
                          po_line NULLS FIRST, item NULLS FIRST)
-           || '</tbody></table>' AS report_table
+           || {_q(TABLE_CLOSING)} AS report_table
     FROM overdue GROUP BY {key_sql}
 )"""
 
 
-def _q(s: str) -> str:
-    return "'" + s.replace("'", "''") + "'"
-
-
 _HTML_BODY_SQL = (f"'<html><body>' || {_q(LETTER_OPENING)} || {_q('<h2>' + SUBJECT_PREFIX)}"
                   f" || {_esc_sql('coalesce(o.branch_name, ' + chr(39) * 2 + ')')} || '</h2>'"
-                  f" || t.report_table || {_q(LETTER_FOOTER)} || '</body></html>'")
+                  f" || t.report_table || {_q(BODY_CLOSING)}")
 
 BUILD_OUTBOX_SQL = f"""
 WITH {OUTBOX_CTE}, {_html_cte('supplier_id, branch_id, buyer_id')}
@@ -177,16 +181,44 @@ def outbox_to_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RENDER_REPORT_HTML_SQL = f"""
-WITH outbox_html AS ({BUILD_OUTBOX_SQL})
-SELECT dispatch_id, supplier_id, branch_id, buyer_id, warehouse_id, branch_name, html_body
-FROM outbox_html"""
+WITH {OUTBOX_CTE},
+runs AS (
+    SELECT *, (row_number() OVER (ORDER BY supplier_id NULLS FIRST, branch_id NULLS FIRST,
+                   buyer_id NULLS FIRST, supplier_name NULLS FIRST, created_date NULLS FIRST,
+                   po_number NULLS FIRST, po_line NULLS FIRST, item NULLS FIRST) - 1)
+              // {PART_LINES} AS run
+    FROM overdue
+),
+parts AS (
+    SELECT supplier_id, branch_id, buyer_id, run,
+           string_agg({_ROW_HTML_SQL}, '' ORDER BY supplier_name NULLS FIRST,
+                      created_date NULLS FIRST, po_number NULLS FIRST, po_line NULLS FIRST,
+                      item NULLS FIRST) AS rows_html,
+           min(run) OVER report AS first_run, max(run) OVER report AS last_run
+    FROM runs GROUP BY supplier_id, branch_id, buyer_id, run
+    WINDOW report AS (PARTITION BY supplier_id, branch_id, buyer_id)
+)
+SELECT o.dispatch_id, run - first_run + 1 AS part, run = last_run AS last,
+       CASE WHEN run = first_run THEN '<html><body>' || {_q(LETTER_OPENING)}
+                 || {_q('<h2>' + SUBJECT_PREFIX)} || {_esc_sql('coalesce(o.branch_name, ' + chr(39) * 2 + ')')}
+                 || '</h2>' || {_q(TABLE_OPENING)} ELSE '' END
+       || rows_html
+       || CASE WHEN run = last_run THEN {_q(TABLE_CLOSING + BODY_CLOSING)} ELSE '' END AS html
+FROM outbox o JOIN parts p ON o.supplier_id = p.supplier_id AND o.branch_id = p.branch_id
+ AND o.buyer_id = p.buyer_id"""
 
 
 def render_report_html(spark: SparkSession, folder: str) -> DataFrame:
-    """One HTML body per outbox message: letter, branch heading, report table, footer."""
-    return outbox(spark, folder).select("dispatch_id", "supplier_id", "branch_id",
-                                        "buyer_id", "warehouse_id", "branch_name",
-                                        "html_body")
+    """The HTML body of every outbox message in ordered parts of bounded size.
+
+    The parts of a message, joined by ``part``, are its letter, branch heading, report table
+    and footer. A sender streams them, so a report of any length can be mailed.
+    """
+    plan = plan_from_folder(spark, folder)
+    parts = report_html_parts(plan.overdue, plan.key)
+    return (plan.messages.select("dispatch_id", "branch_name", *plan.key).join(parts, plan.key)
+            .select("dispatch_id", "part", "last",
+                    message_html_part(F.col("branch_name")).alias("html")))
 
 
 REPORT_FILE_NAMES_SQL = f"""
@@ -335,9 +367,10 @@ FROM outbox m JOIN overdue o ON m.supplier_id = o.supplier_id
 def export_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write one CSV report per message and return the rows the files read back."""
     plan = plan_from_folder(spark, folder)
-    named = plan.messages.select(
+    named = sinks.write_table(plan.messages.select(
         "dispatch_id", *plan.key,
-        report_file_name(F.col("supplier_name"), F.col("branch_name")).alias("file_name"))
+        report_file_name(F.col("supplier_name"), F.col("branch_name")).alias("file_name")),
+        sinks.workspace(spark, "messages"))
     path = sinks.workspace(spark, "reports")
     sinks.export_reports(plan.report_lines(named.drop("file_name")), path)
     back = sinks.read_reports(spark, path)

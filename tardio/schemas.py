@@ -39,6 +39,11 @@ DELIVERY_RECEIPTS_SCHEMA = _schema(
     ("buyer_id", _LONG), ("warehouse_id", _LONG), ("mail_to", _STRING),
     ("mail_from", _STRING), ("sent_at", _TS), ("logged_at", _TS), ("delivered", _BOOL),
     ("bounce_reason", _STRING))
+LINE_CLOSINGS_SCHEMA = _schema(
+    ("po_number", _LONG), ("po_line", _LONG), ("qty_received", _AMOUNT), ("extracted_at", _TS))
+SUPPLIER_REPLIES_SCHEMA = _schema(
+    ("reply_id", _LONG), ("received_at", _TS), ("receipt_id", _STRING), ("po_number", _LONG),
+    ("po_line", _LONG), ("new_commit_date", _STRING))
 
 TABLE_SCHEMAS = {
     "backorder_lines": LINE_SCHEMA,
@@ -47,6 +52,8 @@ TABLE_SCHEMAS = {
     "mail_domains": MAIL_DOMAINS_SCHEMA,
     "send_history": SEND_HISTORY_SCHEMA,
     "delivery_receipts": DELIVERY_RECEIPTS_SCHEMA,
+    "line_closings": LINE_CLOSINGS_SCHEMA,
+    "supplier_replies": SUPPLIER_REPLIES_SCHEMA,
 }
 
 LINE_COLUMNS = LINE_SCHEMA.fieldNames()

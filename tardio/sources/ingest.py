@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tardio.operators.replies import STATUS, read_replies
 from tardio.schemas import LINE_SCHEMA
 from tardio.sources.sinks import path_exists
 
 # Columns a backorder row cannot do without: the line key, its place and extraction time.
 REQUIRED_LINE_COLUMNS = ["po_number", "po_line", "supplier_id", "branch_id", "warehouse_id",
                          "extracted_at"]
-STATUS = "ingest_status"
 
 
 def _fits(raw: DataFrame, name: str, target: T.DataType) -> F.Column:
@@ -67,6 +67,19 @@ def ingest_backorder_lines(raw: DataFrame, root: str) -> tuple[DataFrame, DataFr
     return valid, quarantine
 
 
+def ingest_supplier_replies(replies: DataFrame, lines: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Read the dates that suppliers typed and store every distinct row by its outcome.
+
+    Returns the tables as read back: ``accepted`` promises, ``blank`` rows (no answer for
+    that line) and the ``quarantine`` with its ``reject_reason``. Their counts add up to the
+    distinct rows of ``replies``.
+    """
+    read = read_replies(replies, lines)
+    read.write.mode("errorifexists").partitionBy(STATUS).parquet(root)
+    return {status: _read_part(replies.sparkSession, root, status, read.schema)
+            for status in ("accepted", "blank", "quarantine")}
+
+
 def _read_part(spark: SparkSession, root: str, status: str, schema: T.StructType) -> DataFrame:
     path = f"{root}/{STATUS}={status}"
     if path_exists(spark, path):

@@ -57,3 +57,11 @@ def scan_send_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_delivery_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "delivery_receipts")
+
+
+def scan_line_closings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "line_closings")
+
+
+def scan_supplier_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "supplier_replies")

@@ -17,7 +17,7 @@ if REPO not in sys.path:
 os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
 
 TABLES = ["backorder_lines", "supplier_master", "buyer_accounts", "mail_domains",
-          "send_history", "delivery_receipts"]
+          "send_history", "delivery_receipts", "line_closings", "supplier_replies"]
 
 
 def data_root() -> str:
@@ -75,7 +75,7 @@ def as_multiset(rows) -> collections.Counter:
 def duckdb_rows(folder: str, sql: str):
     import duckdb
     con = duckdb.connect()
-    for t in TABLES:
+    for t in filter(lambda t: os.path.exists(f"{folder}/{t}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     res = con.execute(sql)
     return [d[0] for d in res.description], res.fetchall()
