@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tardio.functions.emails import (
@@ -13,6 +13,7 @@ from tardio.functions.emails import (
     email_syntax_ok,
     first_non_empty,
 )
+from tardio.functions.text import norm_text
 
 CONTACT_COLUMNS = ["supplier_id", "contact_name", "email", "email_cc", "assigned_buyer_id"]
 
@@ -145,3 +146,38 @@ def mailbox_links(master: DataFrame) -> DataFrame:
     return (_cleaned_addresses(master)
             .select("supplier_id", F.lower("address").alias("mailbox")).distinct())
 
+
+def delivered_addresses(receipts: DataFrame) -> DataFrame:
+    """The address of each supplier's last delivered mail (ties: the first in order)."""
+    sent = (receipts.where("delivered")
+            .groupBy("supplier_id", norm_text(F.col("mail_to")).alias("delivered_to"))
+            .agg(F.max("sent_at").alias("last_delivered_at")))
+    best = Window.partitionBy("supplier_id").orderBy(F.desc("last_delivered_at"), "delivered_to")
+    return sent.withColumn("_n", F.row_number().over(best)).where("_n = 1").drop("_n")
+
+
+def listed_addresses(master: DataFrame, domains: DataFrame) -> DataFrame:
+    """Each supplier's first valid address: any email1 before any email2, then email3."""
+    stacked = master.select("supplier_id", F.posexplode(F.array(
+        *[clean_email(F.col(c)) for c in ("email1", "email2", "email3")])).alias("place", "address"))
+    valid = validate_emails(stacked.where("address IS NOT NULL").distinct(), domains,
+                            {"address": "valid"}).where("valid")
+    first = F.min(F.struct("place", norm_text(F.col("address")).alias("address")))
+    return valid.groupBy("supplier_id").agg(first.alias("f")).select(
+        "supplier_id", F.col("f.address").alias("listed"))
+
+
+def repair_supplier_contacts(lines: DataFrame, master: DataFrame, domains: DataFrame,
+                             receipts: DataFrame) -> DataFrame:
+    """The one address to write to for every supplier, by order of evidence.
+
+    An address that mail was delivered to comes first, then a valid one of the master;
+    ``source`` is ``none`` for suppliers that staff must ask for an address.
+    """
+    known = lines.select("supplier_id").union(master.select("supplier_id")).distinct()
+    source = (F.when(F.col("delivered_to").isNotNull(), "delivered")
+              .when(F.col("listed").isNotNull(), "master").otherwise("none"))
+    return (known.join(delivered_addresses(receipts), "supplier_id", "left")
+            .join(listed_addresses(master, domains), "supplier_id", "left")
+            .select("supplier_id", F.coalesce("delivered_to", "listed").alias("email"),
+                    source.alias("source"), "last_delivered_at"))

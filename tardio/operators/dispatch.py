@@ -32,7 +32,7 @@ def attach_contacts(groups: DataFrame, contacts: DataFrame) -> DataFrame:
 def attach_buyers(dispatch: DataFrame, buyers: DataFrame) -> DataFrame:
     """Sender account of the line's buyer (not the supplier's assigned buyer).
 
-    The account list is a per-company lookup, broadcast after a size check.
+    Which side is broadcast is left to Spark, which knows the sizes at run time.
     """
     b = buyers.select(F.col("buyer_id").alias("_bid"), "buyer_email", "credential_ref")
     return (dispatch.join(b, dispatch["buyer_id"] == b["_bid"], "left")

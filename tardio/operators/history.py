@@ -134,8 +134,7 @@ def weekly_send_summary(history: DataFrame) -> DataFrame:
 def supplier_send_activity(history: DataFrame) -> DataFrame:
     """Sends, lines and last send per supplier name, spelling variants merged.
 
-    The name key is computed once per distinct spelling (a small table, broadcast
-    after a size check) rather than once per history row.
+    The name key is computed once per distinct spelling rather than once per history row.
     """
     names = history.select("supplier_name").distinct().where(
         F.col("supplier_name").isNotNull())

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tardio.functions.text import norm_text
 from tardio.operators.lines import current_lines, current_overdue_lines
 from tardio.schemas import HISTORY_COLUMNS, LINE_KEY
 
@@ -157,11 +156,3 @@ def backfill_history_ids(history: DataFrame, lines: DataFrame) -> DataFrame:
             & (F.col("_from").isNull() | (F.col("sent_at") >= F.col("_from")))
             & (F.col("_to").isNull() | (F.col("sent_at") < F.col("_to"))))
     return history.join(held, same, "left").select(*HISTORY_COLUMNS, *LINE_IDS)
-
-
-def delivered_addresses(receipts: DataFrame) -> DataFrame:
-    """The address of each supplier's last delivered mail (ties: the first in order)."""
-    sent = (receipts.where("delivered").groupBy("supplier_id", norm_text(F.col("mail_to")).alias("email"))
-            .agg(F.max("sent_at").alias("last_delivered_at")))
-    first = Window.partitionBy("supplier_id").orderBy(F.desc("last_delivered_at"), "email")
-    return sent.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")

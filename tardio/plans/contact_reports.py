@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from tardio.operators import contacts as C
 from tardio.operators.clusters import connected_components, with_component_size
-from tardio.plans.sql_parts import CONTACTS_CTE, clean_sql, valid_sql
-from tardio.sources.tables import scan_mail_domains, scan_supplier_master
+from tardio.plans.sql_parts import CONTACTS_CTE, clean_sql, norm_sql, valid_sql
+from tardio.sources import sinks
+from tardio.sources.tables import (
+    scan_backorder_lines,
+    scan_delivery_receipts,
+    scan_mail_domains,
+    scan_supplier_master,
+)
 
 # Trial-run contacts: the two historic trial suppliers, the one of them that gets
 # address A as To, two placeholder addresses and the fixed buyer.
@@ -159,3 +165,37 @@ def supplier_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     labels = with_component_size(connected_components(nodes, links))
     return labels.select(F.col("node").alias("supplier_id"),
                          F.col("label").alias("cluster_id"), "size")
+
+
+REPAIR_SUPPLIER_CONTACTS_SQL = f"""
+WITH delivered AS (
+    SELECT supplier_id, {norm_sql('mail_to')} AS address, sent_at FROM delivery_receipts
+    WHERE delivered
+    QUALIFY row_number() OVER (PARTITION BY supplier_id ORDER BY sent_at DESC, address) = 1
+),
+raw AS (
+    SELECT supplier_id, 1 AS place, email1 AS email FROM supplier_master
+    UNION ALL SELECT supplier_id, 2, email2 FROM supplier_master
+    UNION ALL SELECT supplier_id, 3, email3 FROM supplier_master
+),
+listed AS (
+    SELECT supplier_id, lower(clean_email) AS address
+    FROM (SELECT supplier_id, place, {clean_sql('email', 'email')} FROM raw)
+    WHERE {valid_sql('clean_email')}
+    QUALIFY row_number() OVER (PARTITION BY supplier_id ORDER BY place, lower(clean_email)) = 1
+)
+SELECT supplier_id, coalesce(d.address, l.address) AS email,
+       CASE WHEN d.address IS NOT NULL THEN 'delivered' WHEN l.address IS NOT NULL THEN 'master'
+            ELSE 'none' END AS source, d.sent_at AS last_delivered_at
+FROM (SELECT supplier_id FROM backorder_lines UNION SELECT supplier_id FROM supplier_master)
+LEFT JOIN delivered d USING (supplier_id) LEFT JOIN listed l USING (supplier_id)"""
+
+
+def repair_supplier_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """A clean contact table: one address per supplier, proven or listed."""
+    return sinks.write_table(
+        C.repair_supplier_contacts(scan_backorder_lines(spark, folder),
+                                   scan_supplier_master(spark, folder),
+                                   scan_mail_domains(spark, folder),
+                                   scan_delivery_receipts(spark, folder)),
+        sinks.workspace(spark, "contacts"))

@@ -7,12 +7,14 @@ written, under a fresh folder of the session's checkpoint directory.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardio.functions.text import report_file_name
 from tardio.operators import lines as L
-from tardio.operators.contacts import contactable_suppliers
+from tardio.operators.contacts import contactable_suppliers, override_recipients
 from tardio.operators.dispatch import clean_dispatch
 from tardio.operators.dispatch import dispatch_groups as _dispatch_groups
 from tardio.operators.dispatch import unreported_backlog as _unreported_backlog
@@ -30,6 +32,7 @@ from tardio.operators.reports import (
 from tardio.operators.reports import report_column_widths as _report_column_widths
 from tardio.plans.outbox import MailingPlan, plan_mailing
 from tardio.plans.sql_parts import (
+    CONTACTS_CTE,
     CURRENT_OVERDUE_CTE,
     DISPATCH_CTE,
     OUTBOX_CTE,
@@ -153,6 +156,33 @@ def build_outbox(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.write_table(outbox(spark, folder), sinks.workspace(spark, "outbox"))
 
 
+#: Suppliers of a trial run, the one that gets A as To, and the test recipients A and B.
+TRIAL_SUPPLIERS, TRIAL_SPECIAL = (7001, 7002), 7001
+TRIAL_A, TRIAL_B = "prueba.uno@aceros-delta.example", "prueba.dos@tornimex.example"
+
+TRIAL_RUN_OUTBOX_SQL = BUILD_OUTBOX_SQL.replace(CONTACTS_CTE, f"""
+contacts AS (
+    SELECT DISTINCT supplier_id,
+           CASE supplier_id WHEN {TRIAL_SPECIAL} THEN '{TRIAL_A}' ELSE '{TRIAL_B}' END AS email,
+           CASE supplier_id WHEN {TRIAL_SPECIAL} THEN '{TRIAL_B}' ELSE '{TRIAL_A}' END AS email_cc
+    FROM supplier_master WHERE supplier_id IN {TRIAL_SUPPLIERS}
+)""")
+
+
+def trial_run_outbox(spark: SparkSession, folder: str, ids: Iterable[int] = TRIAL_SUPPLIERS,
+                     special: int = TRIAL_SPECIAL, address_a: str = TRIAL_A,
+                     address_b: str = TRIAL_B) -> DataFrame:
+    """The whole mailing job for a few suppliers, addressed to fixed test recipients.
+
+    Everything but the recipients is as in the real run, so a trial shows what would be sent.
+    """
+    ids = list(ids)
+    master = scan_supplier_master(spark, folder)
+    contacts = override_recipients(master, ids, special, address_a, address_b, 0).select(
+        "supplier_id", "email", "email_cc").distinct()
+    return outbox(spark, folder, contacts=contacts, suppliers=ids)
+
+
 OUTBOX_CLEAN_ADDRESSES_SQL = f"""
 WITH {mailing_cte(keep_cc='valid')}
 SELECT dispatch_id, buyer_email AS mail_from, clean_email AS mail_to,

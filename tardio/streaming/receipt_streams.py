@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,8 @@ SELECT date_trunc('hour', sent_at) AS hour_start, count(*) AS attempts,
        count(*) FILTER (WHERE delivered IS NULL) AS deferred
 FROM delivery_receipts GROUP BY ALL"""
 
+EARLIEST_SEND = S.keep_extreme(["dispatch_id"], "sent_at", latest=False)
+
 STREAM_SEND_HISTORY_APPEND_SQL = RECORD_SEND_HISTORY_SQL
 
 
@@ -82,22 +86,26 @@ def stream_delivery_status(spark: SparkSession, folder: str, work: str | None =
         *STATUS_KEY, status.alias("status"), "attempts", "last_logged_at")
 
 
+LATEST_TOTALS = S.keep_extreme(["hour_start"], "_epoch")
+
+
 def hourly_outcomes(receipts: DataFrame, delay: str = RECEIPT_DELAY) -> DataFrame:
     """Streaming aggregate: attempts by outcome per hour of ``sent_at``.
 
-    Watermarks need an instant, so the event time is ``sent_at`` read in the session
-    time zone; the hour is turned back into a wall-clock time the same way, which keeps
-    hours aligned to the wall clock in any zone with a whole-hour offset.
+    Watermarks need an instant, so ``sent_at`` is read as UTC, and the hour is turned back
+    into a wall-clock time the same way. The session's time zone plays no part.
     """
     d = F.col("delivered")
-    return (receipts.withColumn("_event", F.col("sent_at").cast("timestamp"))
+    start = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' "
+                   "+ make_dt_interval(0, 0, 0, unix_seconds(w.start))")
+    return (receipts.withColumn("_event", F.concat(F.col("sent_at").cast("string"), F.lit("+00:00"))
+                                .cast("timestamp"))
             .withWatermark("_event", delay)
             .groupBy(F.window("_event", "1 hour").alias("w"))
             .agg(F.count("*").alias("attempts"), F.count(F.when(d, 1)).alias("delivered"),
                  F.count(F.when(~d, 1)).alias("bounced"),
                  F.count(F.when(d.isNull(), 1)).alias("deferred"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "attempts", "delivered", "bounced",
-                    "deferred"))
+            .select(start.alias("hour_start"), "attempts", "delivered", "bounced", "deferred"))
 
 
 def stream_delivery_outcomes_hourly(spark: SparkSession, folder: str,
@@ -115,46 +123,49 @@ def stream_delivery_outcomes_hourly(spark: SparkSession, folder: str,
 
     run_to_completion(hourly_outcomes(stream_table(spark, folder, "delivery_receipts")),
                       f"{work}/checkpoint", replace, output_mode="update")
+    S.compact(spark, root, HOURLY_SCHEMA + ", _epoch long", LATEST_TOTALS, S.MANY_PARTS)
     versions = S.read_parts(spark, root, HOURLY_SCHEMA + ", _epoch long")
-    return S.keep_extreme(["hour_start"], "_epoch")(versions).drop("_epoch")
+    return LATEST_TOTALS(versions).drop("_epoch")
 
 
 def _planned_once(spark: SparkSession, folder: str, work: str) -> tuple[DataFrame, DataFrame]:
     """Messages and report lines as planned on the first run. A restarted run reads them
     back, so every epoch of one stream sees the same messages."""
-    paths = f"{work}/messages", f"{work}/lines"
-    if not all(sinks.path_exists(spark, f"{p}/_SUCCESS") for p in paths):
-        plan = plan_from_folder(spark, folder)
-        sinks.write_table(plan.messages.select(
-            "dispatch_id", *plan.key, "warehouse_id", "buyer_name", "branch_name",
-            "supplier_name", "warehouse_name", F.col("email").alias("mail_to"),
-            F.col("buyer_email").alias("mail_from")), paths[0], mode="overwrite")
-        sinks.write_table(report_line_rows(plan.overdue, plan.key), paths[1], mode="overwrite")
-    return spark.read.parquet(paths[0]), spark.read.parquet(paths[1])
+    plan = cache(lambda: plan_from_folder(spark, folder))
+    messages = S.write_once(spark, f"{work}/messages", lambda: plan().messages.select(
+        "dispatch_id", *plan().key, "warehouse_id", "buyer_name", "branch_name", "supplier_name",
+        "warehouse_name", F.col("email").alias("mail_to"), F.col("buyer_email").alias("mail_from")))
+    return messages, S.write_once(spark, f"{work}/lines", lambda: report_line_rows(
+        plan().overdue, plan().key))
 
 
 def stream_send_history_append(spark: SparkSession, folder: str,
                                work: str | None = None) -> DataFrame:
     """Append each delivered message's report lines once, as receipts confirm it.
 
-    The outbox messages and their report lines are planned once from the batch tables
-    and written next to the checkpoint (a restart reuses them); each micro-batch of receipts finds the messages it delivers,
-    drops those already appended by earlier epochs, and appends the lines of the rest as
-    its own part of the history, which a replay does not repeat.
+    The outbox messages and their report lines are planned once from the batch tables and
+    written next to the checkpoint (a restart reuses them). Every micro-batch of receipts
+    appends the lines of messages delivered for the first time, and, in a small table of its
+    own, the send time of every message it delivers. A message was sent at the earliest of
+    these times, so receipts may arrive in any order.
     """
     work = work or sinks.workspace(spark, "stream-history")
     messages, lines = _planned_once(spark, folder, work)
-    sink = f"{work}/history"
+    sink, times_root = f"{work}/history", f"{work}/sent"
     schema = T.StructType([*SEND_HISTORY_SCHEMA.fields, T.StructField("dispatch_id", T.StringType())])
+    times_schema = "dispatch_id string, sent_at timestamp_ntz"
 
     def append(batch: DataFrame, epoch: int) -> None:
         delivered = delivered_messages(messages, batch)
-        earlier = S.read_parts(spark, sink, schema, before_epoch=epoch)
-        delivered = delivered.join(earlier.select("dispatch_id").distinct(), "dispatch_id",
-                                   "left_anti")
-        S.append_part(stamp_history(join_report_lines(delivered, lines, REPORT_KEY),
+        earlier = S.read_parts(spark, times_root, times_schema, before_epoch=epoch)
+        fresh = delivered.join(earlier.select("dispatch_id").distinct(), "dispatch_id", "left_anti")
+        S.append_part(stamp_history(join_report_lines(fresh, lines, REPORT_KEY),
                                     keep=("dispatch_id",)), sink, epoch)
+        S.append_part(delivered.select("dispatch_id", "sent_at"), times_root, epoch)
 
     run_to_completion(stream_table(spark, folder, "delivery_receipts"), f"{work}/checkpoint",
                       append)
-    return S.read_parts(spark, sink, schema).select(*HISTORY_COLUMNS)
+    S.compact(spark, times_root, times_schema, EARLIEST_SEND, S.MANY_PARTS)
+    sent = EARLIEST_SEND(S.read_parts(spark, times_root, times_schema))
+    return (S.read_parts(spark, sink, schema).drop("sent_at").join(sent, "dispatch_id")
+            .select(*HISTORY_COLUMNS))

@@ -6,10 +6,14 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from builders import T0, buyers_df, domains_df, line, lines_df, master_df, receipts_df
-from tardio.operators.contacts import contactable_suppliers, first_available_email
-from tardio.operators.lines import current_lines, filter_overdue
-from tardio.operators.reports import report_column_widths
+from builders import (T0, buyers_df, domains_df, line, lines_df, master_df, receipts_df,
+                      write_folder)
+from tardio.operators.contacts import (contactable_suppliers, first_available_email,
+                                       override_recipients)
+from tardio.operators.lines import current_lines, filter_overdue, filter_suppliers
+from tardio.operators.reports import (message_html_part, report_column_widths,
+                                      report_html_parts)
+from tardio.plans import mailing
 from tardio.plans.history_reports import delivered_history_rows
 from tardio.plans.outbox import plan_mailing
 from tardio.schemas import OUTBOX_COLUMNS, REPORT_KEY
@@ -129,6 +133,49 @@ def test_branch_heading_and_cells_are_escaped(spark):
     assert '<td>Codo 1/2" &lt;x&gt; &amp; y</td>' in html
 
 
+def test_parts_of_a_report_join_to_its_body(spark):
+    rows = [line(i, item=f"Pieza {i % 7}", supplier_id=1 + i % 3 // 2,
+                 created_date=dt.date(2025, 5, 1 + i % 5)) for i in range(40)]
+    rows += [line(99, supplier_id=2, branch_id=4, branch_name="Única", supplier_name=None)]
+    plan = _plan(spark, rows, _master(spark, extra=[(2, "c", GOOD, GOOD_CC, None, 7)]))
+    parts = (plan.messages.join(report_html_parts(plan.overdue, plan.key, 6), plan.key)
+             .select("dispatch_id", "part", message_html_part(F.col("branch_name")).alias("html"))
+             .orderBy("part").collect())
+    assert len(parts) > 8 and all(p.html.count("<tr>") <= 7 for p in parts)
+    bodies = {}
+    for p in parts:
+        bodies[p.dispatch_id] = bodies.get(p.dispatch_id, "") + p.html
+    assert bodies == {r.dispatch_id: r.html_body for r in plan.outbox().collect()}
+
+
+def test_trial_run_reaches_only_test_recipients(spark, scratch):
+    write_folder(spark, scratch, mail_domains=domains_df(spark), buyer_accounts=buyers_df(spark),
+                 backorder_lines=lines_df(spark, [line(i, supplier_id=i) for i in (1, 2, 3, 4)]),
+                 supplier_master=master_df(spark, [
+                     (1, "a", None, None, None, None), (1, "b", "x", "y", None, 7),
+                     (2, "c", GOOD, GOOD_CC, None, 7), (3, "d", GOOD, GOOD_CC, None, 7)]))
+    got = mailing.trial_run_outbox(spark, scratch, [1, 2, 4], 2, "a@example.com", "b@example.org")
+    assert sorted((r.supplier_id, r.mail_to, r.mail_cc) for r in got.collect()) == [
+        (1, "b@example.org", "compras7@example.com,a@example.com"),
+        (2, "a@example.com", "compras7@example.com,b@example.org")]
+    assert mailing.trial_run_outbox(spark, scratch, []).count() == 0
+
+
+def test_restriction_to_suppliers_and_their_test_contacts(spark):
+    rows = [line(1, supplier_id=95), line(2, supplier_id=21), line(3, supplier_id=95, days_late=0),
+            line(4, supplier_id=8), line(5, supplier_id=None)]
+    overdue = filter_overdue(lines_df(spark, rows))
+    kept = {n: sorted(r.po_number for r in filter_suppliers(overdue, ids).collect())
+            for n, ids in (("pair", (95, 21)), ("one", [21, 77]), ("none", []))}
+    assert kept == {"pair": [1, 2], "one": [2], "none": []}
+    master = master_df(spark, [(95, "a", GOOD, None, None, 3), (95, "a", None, None, None, 4),
+                               (95, "b", None, None, None, None), (21, "c", GOOD, None, None, 3),
+                               (8, "d", GOOD, None, None, 3)])
+    got = override_recipients(master, (95, 21), 95, "A", "B", 7).collect()
+    assert sorted(map(tuple, got)) == [(21, "c", "B", "A", 7), (95, "a", "A", "B", 7),
+                                       (95, "b", "A", "B", 7)]
+
+
 def test_report_rows_follow_line_order(spark):
     rows = [line(3, created_date=dt.date(2025, 5, 1), item="C"),
             line(1, created_date=dt.date(2025, 6, 1), item="A"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tardio.operators.lines import current_lines, is_overdue
 from tardio.schemas import LINE_COLUMNS
-from tardio.streaming import line_streams, receipt_streams
+from tardio.streaming import line_streams, receipt_streams, reply_streams
 
-from conftest import as_multiset, assert_same_rows, data_root, duckdb_rows
+from builders import T0, buyers_df, domains_df, line, lines_df, master_df, write_folder
+from conftest import as_multiset, assert_same_rows, data_root
 
 
 def _stage(src, folder, name, parts, in_order_of=None):
@@ -98,11 +100,62 @@ def test_receipt_streams_match_their_statements_after_restarts(spark, scratch):
     assert_same_rows(status, f"{scratch}/sql", receipt_streams.STREAM_DELIVERY_STATUS_SQL)
     assert_same_rows(hourly, f"{scratch}/sql",
                      receipt_streams.STREAM_DELIVERY_OUTCOMES_HOURLY_SQL)
-    # Appended once per message, with the send time of the first delivering epoch: the
-    # row count matches the batch job exactly.
-    cols, expected = duckdb_rows(f"{scratch}/sql",
-                                 receipt_streams.STREAM_SEND_HISTORY_APPEND_SQL)
-    assert history.columns == cols and history.count() == len(expected)
+    assert_same_rows(history, f"{scratch}/sql",
+                     receipt_streams.STREAM_SEND_HISTORY_APPEND_SQL)
+
+
+def test_history_does_not_depend_on_the_order_of_receipts(spark, scratch):
+    src = os.path.join(data_root(), "sf0.001")
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    for name in ("backorder_lines", "supplier_master", "buyer_accounts", "mail_domains"):
+        os.symlink(f"{src}/{name}.parquet", f"{inbox}/{name}.parquet")
+    hold = _stage(src, scratch, "delivery_receipts", 3)
+    for i in (2, 0, 1):
+        _arrive(hold, inbox, "delivery_receipts", i)
+        got = receipt_streams.stream_send_history_append(spark, inbox, f"{scratch}/work")
+    assert_same_rows(got, src, receipt_streams.STREAM_SEND_HISTORY_APPEND_SQL)
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark):
+    src = os.path.join(data_root(), "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Kolkata", "America/New_York"):  # half-hour offset; clock change in March
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert_same_rows(receipt_streams.stream_delivery_outcomes_hourly(spark, src), src,
+                             receipt_streams.STREAM_DELIVERY_OUTCOMES_HOURLY_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_promised_dates_stream_in_any_order(spark, scratch):
+    src = os.path.join(data_root(), "odd")
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    os.symlink(f"{src}/backorder_lines.parquet", f"{inbox}/backorder_lines.parquet")
+    hold = _stage(src, scratch, "supplier_replies", 4)
+    for i in (3, 0, 2, 1):
+        _arrive(hold, inbox, "supplier_replies", i)
+        got = reply_streams.stream_promised_dates(spark, inbox, f"{scratch}/work")
+    assert_same_rows(got, src, reply_streams.STREAM_PROMISED_DATES_SQL)
+
+
+def test_outbox_follows_a_line_that_moves_and_a_report_that_empties(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    write_folder(spark, inbox, buyer_accounts=buyers_df(spark), mail_domains=domains_df(spark),
+                 supplier_master=master_df(spark, [(1, "c", "ana@example.com", "cc@example.org",
+                                                    None, 7)]))
+    later = T0 + dt.timedelta(days=1)
+    batches = [[line(1), line(2), line(3, branch_id=3, branch_name="Sur")],
+               [line(2, branch_id=2, branch_name="Norte", extracted_at=later),
+                line(3, branch_id=3, branch_name="Sur", qty_open="0.00", extracted_at=later)]]
+    found = []
+    for i, rows in enumerate(batches):
+        lines_df(spark, rows).write.parquet(f"{inbox}/backorder_lines-{i}.parquet")
+        got = line_streams.stream_outbox_refresh(spark, inbox, f"{scratch}/work").collect()
+        found.append({r.branch_name: r.html_body.count("<tr>") - 1 for r in got})
+    assert found == [{"Centro": 2, "Sur": 1}, {"Centro": 1, "Norte": 1}]
 
 
 def test_outbox_refresh_stream_keeps_the_latest_version_of_each_message(spark, scratch):
@@ -118,14 +171,13 @@ def test_outbox_refresh_stream_keeps_the_latest_version_of_each_message(spark, s
     work = f"{scratch}/work"
     master, buyers, domains = (scan_supplier_master(spark, src), scan_buyer_accounts(spark, src),
                                scan_mail_domains(spark, src))
-    want = {}
     for i in range(3):
         _arrive(hold, inbox, "backorder_lines", i)
         got = line_streams.stream_outbox_refresh(spark, inbox, work)
         arrived = spark.read.parquet(*[f"{inbox}/backorder_lines-{j:02d}.parquet"
                                        for j in range(i + 1)])
-        for r in plan_mailing(current_lines(arrived), master, buyers, domains).outbox().collect():
-            want[r.dispatch_id] = tuple(r)
         rows = got.collect()
+        want = {r.dispatch_id: tuple(r) for r in plan_mailing(
+            current_lines(arrived), master, buyers, domains).outbox().collect()}
         assert len(rows) == len({r.dispatch_id for r in rows})
         assert {r.dispatch_id: tuple(r) for r in rows} == want
