@@ -156,14 +156,22 @@ def delivered_addresses(receipts: DataFrame) -> DataFrame:
     return sent.withColumn("_n", F.row_number().over(best)).where("_n = 1").drop("_n")
 
 
-def listed_addresses(master: DataFrame, domains: DataFrame) -> DataFrame:
-    """Each supplier's first valid address: any email1 before any email2, then email3."""
+def valid_addresses(master: DataFrame, domains: DataFrame) -> DataFrame:
+    """Deliverable addresses of each supplier, normalised, with the field they stand in.
+
+    ``place`` is 0 for email1, 1 for email2 and 2 for email3.
+    """
     stacked = master.select("supplier_id", F.posexplode(F.array(
         *[clean_email(F.col(c)) for c in ("email1", "email2", "email3")])).alias("place", "address"))
-    valid = validate_emails(stacked.where("address IS NOT NULL").distinct(), domains,
-                            {"address": "valid"}).where("valid")
-    first = F.min(F.struct("place", norm_text(F.col("address")).alias("address")))
-    return valid.groupBy("supplier_id").agg(first.alias("f")).select(
+    return (validate_emails(stacked.where("address IS NOT NULL").distinct(), domains,
+                            {"address": "valid"})
+            .where("valid").select("supplier_id", "place", norm_text(F.col("address")).alias("address")))
+
+
+def listed_addresses(master: DataFrame, domains: DataFrame) -> DataFrame:
+    """Each supplier's first valid address: any email1 before any email2, then email3."""
+    first = F.min(F.struct("place", "address")).alias("f")
+    return valid_addresses(master, domains).groupBy("supplier_id").agg(first).select(
         "supplier_id", F.col("f.address").alias("listed"))
 
 

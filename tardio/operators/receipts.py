@@ -93,3 +93,27 @@ def resume_unsent_messages(messages: DataFrame, receipts: DataFrame) -> DataFram
             .select("dispatch_id", "supplier_id", "branch_id", "buyer_id", "warehouse_id",
                     "mail_to", _last_status().alias("last_status"),
                     F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts")))
+
+
+def dead_addresses(receipts: DataFrame) -> DataFrame:
+    """Addresses whose last settled delivery attempt, to whatever supplier, bounced."""
+    last = F.max(F.struct("sent_at", (~F.col("delivered")).alias("bounced"))).alias("last")
+    return (receipts.where("delivered IS NOT NULL").groupBy(norm_text(F.col("mail_to")).alias("address"))
+            .agg(last).where("last.bounced").select("address"))
+
+
+def other_addresses(messages: DataFrame, receipts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Bounced ``messages`` with another address of their supplier (``new_to``, NULL if none).
+
+    ``addresses`` lists the usable ones by place; the message's own and dead ones are out.
+    """
+    bounced = (message_delivery_outcome(messages, receipts).where("status = 'bounced'")
+               .select("dispatch_id"))
+    usable = addresses.join(dead_addresses(receipts), "address", "left_anti").distinct()
+    own = norm_text(F.col("clean_email"))
+    choice = (messages.join(bounced, "dispatch_id", "left_semi")
+              .select("dispatch_id", "supplier_id", own.alias("own")).join(usable, "supplier_id")
+              .where("address <> own").groupBy("dispatch_id")
+              .agg(F.min(F.struct("place", "address")).alias("best"))
+              .select("dispatch_id", F.col("best.address").alias("new_to")))
+    return messages.join(bounced, "dispatch_id").join(choice, "dispatch_id", "left")
