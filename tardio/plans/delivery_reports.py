@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardio.operators import receipts as R
+from tardio.operators.contacts import valid_addresses
 from tardio.operators.risk import bounce_risk_scores as _bounce_risk_scores
-from tardio.plans.mailing import plan_from_folder
-from tardio.plans.sql_parts import OUTBOX_CTE, norm_sql
-from tardio.sources.tables import scan_delivery_receipts
+from tardio.plans.mailing import BUILD_OUTBOX_SQL, plan_from_folder
+from tardio.plans.sql_parts import OUTBOX_CTE, clean_sql, norm_sql, valid_sql
+from tardio.sources import sinks
+from tardio.sources.tables import (
+    scan_delivery_receipts,
+    scan_mail_domains,
+    scan_supplier_master,
+)
 
 _DOMAIN_SQL = "lower(regexp_replace(string_split(mail_to, '@')[-1], '^\\s+|\\s+$', '', 'g'))"
 
@@ -102,3 +110,53 @@ def resume_unsent_messages(spark: SparkSession, folder: str) -> DataFrame:
 def bounce_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Bounce probability of each recipient address, learned from earlier receipts."""
     return _bounce_risk_scores(scan_delivery_receipts(spark, folder))
+
+
+RESEND_BOUNCED_MESSAGES_SQL = f"""
+WITH outbox_rows AS ({BUILD_OUTBOX_SQL}),
+outcome AS ({MESSAGE_DELIVERY_OUTCOME_SQL}),
+bounced AS (
+    SELECT *, {clean_sql('mail_to', 'own')} FROM outbox_rows
+    WHERE dispatch_id IN (SELECT dispatch_id FROM outcome WHERE status = 'bounced')
+),
+dead AS (
+    SELECT {norm_sql('mail_to')} AS address FROM delivery_receipts WHERE delivered IS NOT NULL
+    GROUP BY address HAVING NOT arg_max(delivered, (sent_at, NOT delivered))
+),
+raw AS (
+    SELECT supplier_id, 1 AS place, email1 AS email FROM supplier_master
+    UNION ALL SELECT supplier_id, 2, email2 FROM supplier_master
+    UNION ALL SELECT supplier_id, 3, email3 FROM supplier_master
+),
+usable AS (
+    SELECT supplier_id, place, lower(clean_email) AS address
+    FROM (SELECT supplier_id, place, {clean_sql('email', 'email')} FROM raw)
+    WHERE {valid_sql('clean_email')} AND lower(clean_email) NOT IN (SELECT address FROM dead)
+)
+SELECT b.dispatch_id, b.supplier_id, b.branch_id, b.buyer_id, b.warehouse_id,
+       b.mail_to AS bounced_to, b.mail_from, u.address AS mail_to, b.mail_cc, b.subject, b.html_body,
+       b.file_name
+FROM bounced b JOIN usable u ON b.supplier_id = u.supplier_id AND u.address <> lower(b.clean_own)
+QUALIFY row_number() OVER (PARTITION BY b.dispatch_id ORDER BY u.place, u.address) = 1"""
+
+
+def resend_bounced_messages(spark: SparkSession, folder: str, unsent_path: str | None = None) -> DataFrame:
+    """Bounced messages again, each to another address of its supplier.
+
+    Those without another usable address are written to ``unsent_path`` (by default a fresh
+    folder), for staff to ask the supplier.
+    """
+    plan = plan_from_folder(spark, folder)
+    addresses = valid_addresses(scan_supplier_master(spark, folder), scan_mail_domains(spark, folder))
+    chosen = sinks.write_table(
+        R.other_addresses(plan.messages.withColumn("mail_to", F.col("email")),
+                          scan_delivery_receipts(spark, folder), addresses),
+        sinks.workspace(spark, "bounced"))
+    sinks.write_table(chosen.where("new_to IS NULL").select(
+        "dispatch_id", "supplier_id", "supplier_name", "buyer_id", F.col("mail_to").alias("bounced_to")),
+        unsent_path or sinks.workspace(spark, "without-address"))
+    again = replace(plan, messages=chosen.where("new_to IS NOT NULL").drop("mail_to", "new_to"))
+    return again.outbox().join(chosen.select("dispatch_id", "new_to"), "dispatch_id").select(
+        "dispatch_id", "supplier_id", "branch_id", "buyer_id", "warehouse_id",
+        F.col("mail_to").alias("bounced_to"), "mail_from", F.col("new_to").alias("mail_to"), "mail_cc",
+        "subject", "html_body", "file_name")

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardio.functions.text import report_file_name
 from tardio.operators import lines as L
 from tardio.operators.contacts import contactable_suppliers, override_recipients
-from tardio.operators.dispatch import clean_dispatch
 from tardio.operators.dispatch import dispatch_groups as _dispatch_groups
+from tardio.operators.dispatch import dispatch_stages
 from tardio.operators.dispatch import unreported_backlog as _unreported_backlog
 from tardio.operators.reports import (
     BODY_CLOSING,
@@ -442,37 +442,32 @@ UNION ALL SELECT 'report_lines', CAST(coalesce(sum(lines), 0) AS BIGINT) FROM co
 
 
 def mailing_run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows kept at each stage of a mailing run, from overdue lines to report lines."""
-    plan = plan_from_folder(spark, folder)
-
-    def count_of(df: DataFrame, stage: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(stage).alias("stage"), "rows")
-
-    def with_status(status: str) -> DataFrame:
-        return count_of(plan.statused.where(F.col("status") == status), status)
+    """Rows kept at each stage of a mailing run, from overdue lines to report lines.
 
+    Three aggregates count everything: over the lines, over the dispatch rows marked with the
+    stage they reach, and over the messages with the size of their reports.
+    """
+    plan = plan_from_folder(spark, folder)
+    contacts = contactable_suppliers(scan_supplier_master(spark, folder))
+    rows = dispatch_stages(plan.dispatch, contacts, scan_mail_domains(spark, folder))
     totals = report_totals(plan.overdue, plan.key).select(*plan.key, "lines")
-    report_lines = (plan.messages.select(*plan.key).join(totals, plan.key, "inner")
-                    .agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("rows"))
-                    .select(F.lit("report_lines").alias("stage"), "rows"))
-    parts = [
-        count_of(plan.overdue, "overdue_lines"),
-        count_of(_dispatch_groups(plan.overdue), "groups"),
-        count_of(plan.dispatch, "dispatch_rows"),
-        count_of(clean_dispatch(plan.dispatch), "parsed"),
-        count_of(plan.validated, "valid_to"),
-        with_status("no_sender"),
-        with_status("no_credential"),
-        with_status("ready"),
-        count_of(plan.messages, "messages"),
-        report_lines,
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+    def messages(status: str) -> Column:  # repeated rows are one message
+        return F.count_distinct(F.when((F.col("stage") >= 3) & (F.col("status") == status),
+                                       F.col("dispatch_id")))
+
+    def counted(df: DataFrame, **counts: Column) -> DataFrame:
+        return df.agg(*[c.alias(name) for name, c in counts.items()]).select(F.explode(F.array(
+            *[F.struct(F.lit(name).alias("stage"), F.coalesce(name, F.lit(0)).cast("bigint").alias("rows"))
+              for name in counts])).alias("s")).select("s.*")
+
+    return (counted(plan.overdue, overdue_lines=F.count("*"), groups=F.count_distinct(F.struct(*GROUP)))
+            .unionByName(counted(
+                rows, dispatch_rows=F.count("*"), parsed=F.count_if(F.col("stage") >= 2),
+                valid_to=F.count_if(F.col("stage") >= 3), no_sender=messages("no_sender"),
+                no_credential=messages("no_credential"), ready=messages("ready")))
+            .unionByName(counted(plan.messages.select(*plan.key).join(totals, plan.key),
+                                 messages=F.count("*"), report_lines=F.sum("lines"))))
 
 
 _KEY_NULL_SQL = "t.supplier_id IS NULL OR t.branch_id IS NULL OR t.buyer_id IS NULL"
