@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
-from tardio.llm.chat_formatting import conversation_digests, format_conversations
+from pyspark.sql import functions as F
+
+from tardio.llm.chat_formatting import conversation_digests, format_conversations, read_turns
 
 SCHEMA = "conv_id long, turn long, role string, text string, formatted int"
 TURNS = [
@@ -46,6 +48,19 @@ def test_adjacent_turns_of_one_role_share_a_block(spark):
     assert [row.formatted[s.start:s.start + s.length] for s in row.loss_spans] == ["b", "c"]
 
 
+def test_roles_with_line_breaks_are_read_back(spark):
+    rows = [(1, 0, "user\nx<|line|>", "hello", 0), (1, 1, "user", "x\nhello", 0), (1, 2, "\n", "", 0)]
+    formatted = format_conversations(spark.createDataFrame(rows, SCHEMA))
+    turns = formatted.select(read_turns(F.col("formatted"))).first()[0]
+    assert [tuple(t) for t in turns] == [r[2:4] for r in rows]
+
+
+def test_very_long_conversation(spark):
+    rows = [(1, i, "assistant" if i % 3 else "user", f"é{i}<|", 0) for i in range(100_000)]
+    got = conversation_digests(format_conversations(spark.createDataFrame(rows, SCHEMA)))
+    assert tuple(got.first())[1:5] == expected(rows)[1]
+
+
 def test_no_conversations(spark):
     assert conversation_digests(format_conversations(
         spark.createDataFrame([], SCHEMA))).count() == 0
