@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardio.llm.storage import corpus_table
+from tardio.llm.bloom import possible_keys
+from tardio.llm.storage import corpus_table, stored
 
 #: Each picks six words ("1") of a window; replaced words elsewhere in it do no harm.
 MASKS = ["111111", "1101100101", "110010100101"]
@@ -20,7 +21,6 @@ SHORT_MASK = "111"
 WHOLE_WORDS = 5  # items of up to so many words must occur unchanged
 OVERLAP_WORDS = 12  # aligned words to compare; a shorter item is compared whole
 AGREEING_SHARE = 0.8
-BROADCAST_SEEDS = 1_000_000  # at 24 bytes each
 
 
 def word_hashes(text: Column) -> Column:
@@ -67,7 +67,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     An overlap has ``AGREEING_SHARE`` of ``OVERLAP_WORDS`` aligned words equal (of all words
     of an item with fewer). Items of up to ``WHOLE_WORDS`` words overlap only as a whole. Null
     and empty texts overlap with nothing; repeated rows change nothing; other columns are
-    ignored. The benchmark's hashes are broadcast only if counted as few.
+    ignored, and texts that share an id are looked at one by one. Only hashes and positions
+    are joined; the words around a hit are read from its document afterwards.
     """
     items = (benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
              .where(F.size("words") > 0))
@@ -75,18 +76,20 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = [r[0] for r in items.select(size).distinct().collect()] or [OVERLAP_WORDS + 1]
     masks = {m: size.isin([n for n in sizes if m in masks_for(n)])
              for m in sorted({m for n in sizes for m in masks_for(n)})}
-    seeds = _seeds(items, ["item_id"], "item_at", masks).distinct()
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
-    docs = documents.select("doc_id", word_hashes(F.col("text")).alias("words"))
+    seeds = stored(_seeds(items, ["item_id"], "item_at", masks).distinct())
     longest = items.agg(F.max(F.size("words"))).first()[0] or 1
+    docs = documents.select("doc_id", F.xxhash64("text").alias("row"),
+                            word_hashes(F.col("text")).alias("words"))
+    placed = _seeds(docs, ["doc_id", "row"], "doc_at", dict.fromkeys(masks, F.lit(True)))
     start = F.col("doc_at") - F.col("item_at")
+    hits = (possible_keys(placed, "seed", seeds.select("seed").distinct()).where("possible")
+            .join(seeds, "seed").select("doc_id", "row", "item_id", start.alias("start")).distinct())
     # The document's words in line with the item's; null where the document begins later.
-    lead = F.array_repeat(F.lit(None).cast("long"), F.greatest(-start, F.lit(0)))
-    aligned = F.concat(lead, F.slice("words", F.greatest(start, F.lit(0)) + 1, F.lit(longest)))
-    hits = (_seeds(docs, ["doc_id", "words"], "doc_at", dict.fromkeys(masks, F.lit(True))).join(seeds, "seed")
-            .select("doc_id", "item_id", start.alias("start"), aligned.alias("aligned"))
-            .groupBy("doc_id", "item_id", "start").agg(F.first("aligned").alias("aligned")))
+    lead = F.array_repeat(F.lit(None).cast("long"), F.greatest(-F.col("start"), F.lit(0)))
+    aligned = F.concat(lead, F.slice("words", F.greatest("start", F.lit(0)) + 1, F.lit(longest)))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("row") == F.col("_row"))
+    hits = (docs.withColumnsRenamed({"doc_id": "_doc", "row": "_row"}).join(hits, same)
+            .select("doc_id", "item_id", aligned.alias("aligned")))
     need = F.when(F.size("words") <= WHOLE_WORDS, F.size("words")).otherwise(
         F.ceil(F.least(F.size("words"), F.lit(OVERLAP_WORDS)) * AGREEING_SHARE))
     return (hits.join(items, "item_id")

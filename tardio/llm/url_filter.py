@@ -1,10 +1,8 @@
 """Judging page addresses by host and path rules and by a list of unwanted addresses.
 
-The list may be far larger than memory. A blocked Bloom filter of its canonical
-addresses (one 64-bit word per block) has a fixed number of words, so it can always be
-broadcast; addresses that it lets through go to an exact join with the list, which
-removes its false positives. A list too large for the filter only sends more addresses
-to that join.
+The list may be far larger than memory. A blocked Bloom filter of its canonical addresses,
+sized by the list up to a limit, is broadcast; addresses that it lets through go to an exact
+join with the list, which removes its false positives.
 """
 
 from __future__ import annotations
@@ -12,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tardio.llm.bloom import MOST_WORDS, possible_keys
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Host and all its subdomains / start of the path, and the verdict.
 DEFAULT_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"),
                  ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"),
                  ("net", "/fr/", "block")]
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-FILTER_WORDS = 1 << 17  # 1 MB of filter words
-_BITS_PER_URL = 5
 
 
 def url_host(url: Column) -> Column:
@@ -57,25 +55,9 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return F.array_max(F.array(*fits))
 
 
-def _word_and_bits(url: Column, words: int) -> tuple[Column, Column]:
-    h = F.xxhash64(url)
-    bits = F.lit(0).cast("long")
-    for k in range(_BITS_PER_URL):
-        place = F.shiftrightunsigned(h, 6 * k + 30).bitwiseAND(F.lit(63)).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return F.pmod(h, F.lit(words)).cast("int"), bits
-
-
-def blocked_bloom_filter(urls: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
-    """Rows (``word``, ``bits``) of the filter over column ``canonical``; at most ``words``."""
-    word, bits = _word_and_bits(F.col("canonical"), words)
-    return urls.select(word.alias("word"), bits.alias("b")).groupBy("word").agg(
-        F.bit_or("b").alias("bits"))
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame,
                rules: list[tuple[str, str, str]] | None = None,
-               filter_words: int = FILTER_WORDS) -> DataFrame:
+               filter_words: int = MOST_WORDS) -> DataFrame:
     """Verdict on every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``listed``.
 
     ``pages`` has ``page_id`` and ``url``; ``listed`` has ``url``. The longest fitting rule
@@ -90,15 +72,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame,
         rule = matching_rule(F.col("host"), F.col("path"), rules)
     else:
         rule = F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
-    word, bits = _word_and_bits(F.col("canonical"), filter_words)
-    judged = (pages.select("page_id", url_host(F.col("url")).alias("host"),
-                           url_path(F.col("url")).alias("path"),
-                           canonical_url(F.col("url")).alias("canonical"))
-              .withColumn("fit", rule).withColumn("word", word).withColumn("want", bits)
-              .join(F.broadcast(blocked_bloom_filter(known, filter_words)), "word", "left")
-              .withColumn("possible", F.coalesce(
-                  F.col("bits").bitwiseAND(F.col("want")) == F.col("want"), F.lit(False))
-                  & F.col("canonical").isNotNull()))
+    judged = possible_keys(
+        pages.select("page_id", url_host(F.col("url")).alias("host"),
+                     url_path(F.col("url")).alias("path"),
+                     canonical_url(F.col("url")).alias("canonical")).withColumn("fit", rule),
+        "canonical", known, filter_words)
     columns = ["page_id", "host", "path", "fit"]
     hits = (judged.where("possible").select(*columns, "canonical")
             .join(known.withColumn("listed", F.lit(True)), "canonical", "left")

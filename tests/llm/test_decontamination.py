@@ -39,6 +39,24 @@ def test_overlaps(spark):
     assert benchmark_overlaps(docs.limit(0), bench).count() == 0
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    item = words(20)
+    texts = [" ".join(words(7) + item), *[" ".join(words(30)) for _ in range(20)]]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for order in (texts, texts[::-1]):
+        docs = spark.createDataFrame([(None, t) for t in order], "doc_id long, text string").coalesce(1)
+        assert [tuple(r) for r in benchmark_overlaps(docs, bench).collect()] == [(None, 1, 12)]
+
+
+def test_seeds_are_joined_without_words(spark):
+    docs = spark.createDataFrame([(1, " ".join(words(30)))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(words(30)))], "item_id long, text string")
+    plan = benchmark_overlaps(docs, bench)._jdf.queryExecution().optimizedPlan().toString()
+    join = next(x for x in plan.splitlines() if "Join Inner, (seed" in x)
+    below = plan[plan.index(join):].splitlines()[1]
+    assert "Project [doc_id" in below and "words" not in below
+
+
 def test_short_items_with_any_allowed_replacement(spark):
     items = {n: words(n) for n in range(1, 14)}
     docs, want = [], set()
