@@ -38,7 +38,32 @@ GOES_ON = [[0.45, 0.45, 0.04, 0.06], [0.04, 0.90, 0.02, 0.04], [0.06, 0.06, 0.75
            [0.20, 0.55, 0.20, 0.05], [0.25, 0.50, 0.20, 0.05]]
 UNLIKELY = 3.3  # standard deviations from a random string, for runs and serial correlation
 UNEVEN = 5.0  # for the chi-squared test, whose tail is longer
-_SPANS = "array<struct<start:bigint,end:bigint,found:string>>"
+BLOCK = 256  # matches of a text that are handled together
+_SPAN = "struct<start:bigint,end:bigint,found:string>"
+
+
+def _fold_in_blocks(items: Column, step, kind: str) -> Column:
+    """The values of type ``kind`` that ``step`` adds to ``out`` while it folds over ``items``.
+
+    ``step`` takes and returns a struct of ``at`` (a position) and ``out``. An array is copied
+    when it grows, so every block of items fills a short one of its own.
+    """
+    def state(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+
+    def over_block(acc: Column, block: Column) -> Column:
+        done = F.aggregate(block, state(acc["at"]), step)
+        return F.get(F.transform(F.array(done), lambda d: F.struct(
+            d["at"].alias("at"), F.concat(acc["out"], F.array(d["out"])).alias("out"))), 0)
+
+    def fold(all_items: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(BLOCK))
+        start = F.struct(F.lit(0).cast("long").alias("at"),
+                         F.array().cast(f"array<array<{kind}>>").alias("out"))
+        return F.aggregate(F.transform(firsts, lambda i: F.slice(all_items, i, F.lit(BLOCK))),
+                           start, over_block, lambda acc: F.flatten(acc["out"]))
+
+    return F.get(F.transform(F.array(items), fold), 0)
 
 
 def _spans(text: Column, pattern: str) -> Column:
@@ -51,14 +76,13 @@ def _spans(text: Column, pattern: str) -> Column:
         start = acc["at"] + F.length(pair["gap"])
         end = start + F.length(pair["found"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).alias("out"))
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern), F.lit(1), F.size(found))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("spans"))
     pairs = F.arrays_zip(gaps.alias("gap"), found.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda a: a["spans"])
-                  ).otherwise(F.array().cast(_SPANS))
+    return F.when(text.rlike(pattern), _fold_in_blocks(pairs, step, _SPAN)
+                  ).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _natural_chances() -> Column:
@@ -184,20 +208,32 @@ def secret_report(scanned: DataFrame) -> DataFrame:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with every span replaced by ``mark``; overlapping spans become one."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out"))
-
     def step(acc: Column, s: Column) -> Column:
         fresh = (s["start"] >= acc["at"]) & ((s["start"] > acc["at"]) | (acc["at"] == 0))
-        kept = F.substring(text, acc["at"].cast("int") + 1, (s["start"] - acc["at"]).cast("int"))
+        gap = F.struct(acc["at"].alias("start"), s["start"].alias("end"))
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(
-            fresh, F.concat(acc["out"], F.array(kept, F.lit(mark)))).otherwise(acc["out"])
-            .alias("out"))
-
-    def finish(acc: Column) -> Column:
-        return F.concat(F.array_join(acc["out"], ""),
-                        F.substring(text, acc["at"].cast("int") + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+            fresh, F.concat(acc["out"], F.array(gap))).otherwise(acc["out"]).alias("out"))
+
+    def cut(source: Column, start: Column, end: Column) -> Column:
+        return F.substring(source, start.cast("int") + 1, (end - start).cast("int"))
+
+    def kept(gaps: Column) -> Column:
+        """The parts between secrets, cut out of the stretch of text that holds a block of them."""
+        low, high = F.get(gaps, 0)["start"], F.element_at(gaps, -1)["end"]
+        return F.get(F.transform(F.array(cut(text, low, high)), lambda part: F.transform(
+            gaps, lambda g: cut(part, g["start"] - low, g["end"] - low))), 0)
+
+    def join(gaps: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(gaps), F.lit(BLOCK))
+        parts = F.flatten(F.transform(firsts, lambda i: F.get(F.transform(
+            F.array(F.slice(gaps, i, F.lit(BLOCK))), kept), 0)))
+        return F.concat(F.array_join(parts, mark), F.lit(mark))
+
+    gaps = _fold_in_blocks(spans, step, "struct<start:bigint,end:bigint>")
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])).cast("int") + 1,
+                       F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.get(F.transform(F.array(gaps), join), 0), rest)
+                  ).otherwise(text)
 
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
