@@ -43,6 +43,19 @@ def test_each_stage_takes_effect(spark, scratch, data_dir):
     assert docs.agg(F.sum("length")).first()[0] > 1000
 
 
+def test_columns_with_clashing_names(spark, scratch):
+    text = "password = hunter2hunter2 and the rest of a text"  # made up
+    rows = [(1, text, "en", "web", 1, 7, "s", 2, "x"), (2, "other words", "en", "web", 2, 7, "s", 2, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                       "id long, spans string, row long, language string")
+    spark.createDataFrame([(1, "some other exam")], "item_id long, text string").write.parquet(
+        os.path.join(scratch, "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, scratch))
+        assert docs.count() == 2
+    assert docs.where("doc_id = 1").first()[5:] == (7, "s", 2, "x")
+
+
 def test_rows_without_id_are_told_apart(spark):
     texts = ["plumless", "buckeroo"]  # their CRC-32 is the same
     docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
