@@ -21,17 +21,25 @@ from tardio.llm.storage import corpus_table, stored
 SIMILAR_PERCENT = 80
 
 
+ROW = "_row_hash"  # tells rows apart while a stage joins its findings to them
+
+
 def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def without(docs: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """``docs`` without the rows whose key is in ``column`` of ``found``."""
+    return (docs.withColumn(ROW, row_key())
+            .join(found.select(F.col(column).alias(ROW)).distinct(), ROW, "left_anti").drop(ROW))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no known language; empty ones are among them."""
     texts = docs.select(row_key().alias("id"), "text", F.col("lang").alias("declared"),
                         F.col("source").alias("host"))
     found = identify_languages(texts, train_trigrams(docs))
-    rejected = found.where(F.col("language") == UNKNOWN).select("id").distinct()
-    return docs.join(rejected, row_key() == F.col("id"), "left_anti")
+    return without(docs, found.where(F.col("language") == UNKNOWN), "id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,20 +56,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that hold a passage of the benchmark."""
     overlaps = benchmark_overlaps(docs.select(row_key().alias("doc_id"), "text"),
                                   corpus_table(spark, sf_dir, "benchmark"))
-    found = overlaps.select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(found, row_key() == F.col("id"), "left_anti")
+    return without(docs, overlaps, "doc_id")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of every secret; no document goes."""
     scanned = scan_secrets(docs.select(row_key().alias("doc_id"), "text"))
-    found = (scanned.where(F.size("spans") > 0).select(F.col("doc_id").alias("id"), "spans")
-             .dropDuplicates(["id"]))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
-        redact(F.col("text"), F.col("spans")))
-    changed = docs.join(found, row_key() == F.col("id"), "left").withColumn("text", text)
-    n_chars = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-    return changed.withColumn("n_chars", n_chars.cast("long")).select(*docs.columns)
+    found = (scanned.where(F.size("spans") > 0)
+             .select(F.col("doc_id").alias(ROW), F.col("spans").alias("_spans")).dropDuplicates([ROW]))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(
+        redact(F.col("text"), F.col("_spans")))
+    n_chars = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+    return (docs.withColumn(ROW, row_key()).join(found, ROW, "left").withColumn("text", text)
+            .withColumn("n_chars", n_chars.cast("long")).select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
