@@ -1,15 +1,14 @@
 """Link vectors of one label that point in nearly the same direction.
 
 Every vector is compared with every other of its label, so no link is missed however the
-vectors lie. Distinct vectors are sent to all tasks in rounds of bounded size; each task
-compares its own vectors with those of the round, block by block in double precision, and
-joins what it links at once, so pairs are counted but never listed.
+vectors lie. Distinct vectors are dealt over blocks of bounded size, and each pair of blocks
+is one task's: it compares them in double precision and joins what it links at once, so
+pairs are counted but never listed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +20,10 @@ from tardio.llm.links import components, connect, edge_table
 from tardio.llm.storage import corpus_table, stored
 
 LEAST_COSINE = 0.93
-ROUND_BYTES = 64 << 20  # of vectors that all tasks hold at a time
-FILE_VECTORS = 4096  # vectors that are read by one task at least
+BLOCK_BYTES = 16 << 20  # of vectors; a task holds two blocks at a time
 BLOCK = 2048  # vectors on each side of one comparison
 _NO_ID = -1 << 63
+_NO_LINKS = pa.table({c: pa.array([], pa.int64()) for c in ("u", "v", "links")})
 
 
 def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -88,30 +87,35 @@ def linked(node: np.ndarray, units: np.ndarray, others: np.ndarray, copies: np.n
                      "links": np.concatenate([np.zeros(len(edges), np.int64), links])})
 
 
-def _all_links(nodes: DataFrame, least: float) -> DataFrame:
-    """``u``, ``v`` and ``links``: the results of ``linked`` for all nodes, round by round."""
-    size = nodes.agg(F.sum(F.length("unit"))).first()[0] or 0
-    rounds = size // ROUND_BYTES + 1
+def _compare(rows: pa.Table, least: float) -> pa.Table:
+    """The results of ``linked`` between the two blocks in ``rows``, or within the only one."""
     found = []
-    for number in range(rounds):
-        sent = nodes.where(F.pmod("node", F.lit(rounds)) == number).select(
-            "label", "node", "unit", "copies").toArrow()
-        shared = nodes.sparkSession.sparkContext.broadcast({
-            kind: (sent["node"].to_numpy()[at], sent["copies"].to_numpy()[at],
-                   _matrix(sent["unit"].take(pa.array(at)))) for kind, at in _by_kind(sent)})
-
-        def compare(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for kind, at in _by_kind(batch):
-                    if kind in shared.value:
-                        others, copies, units = shared.value[kind]
-                        yield from linked(batch["node"].to_numpy()[at], _matrix(batch["unit"].take(
-                            pa.array(at))), others, copies, units, least).to_batches()
-
-        found.append(stored(nodes.select("label", "node", "unit").mapInArrow(
-            compare, "u long, v long, links long")))
-        shared.unpersist()
-    return reduce(DataFrame.union, found)
+    for _, at in _by_kind(rows):
+        kind = rows.take(pa.array(at))
+        own = pc.equal(kind["block"], kind["i"])
+        sides = [(part["node"].to_numpy(), _matrix(part["unit"]), part["copies"].to_numpy())
+                 for part in (kind.filter(own), kind.filter(pc.invert(own))) if len(part)]
+        pairs = [sides * 2] if rows["i"][0] == rows["j"][0] else [sides, sides[::-1]]
+        found += [linked(node, units, others, copies, other_units, least)
+                  for (node, units, _), (others, other_units, copies) in (
+                      pair for pair in pairs if len(pair) == 2)]
+    return pa.concat_tables(found) if found else _NO_LINKS
+
+
+def _all_links(nodes: DataFrame, least: float) -> DataFrame:
+    """``u``, ``v`` and ``links``: the results of ``linked`` for all nodes.
+
+    The vectors of a label are dealt over blocks of bounded size, and every two blocks of it
+    meet in one task.
+    """
+    blocks = F.ceil(F.sum(F.length("unit")) / BLOCK_BYTES).alias("blocks")
+    dealt = (nodes.join(nodes.groupBy("label").agg(blocks), "label")
+             .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
+    met = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
+    return stored(dealt.select("label", "node", "unit", "copies", "block", F.inline(met))
+                  .groupBy("label", "i", "j")
+                  .applyInArrow(lambda rows: _compare(rows, least), "u long, v long, links long"))
 
 
 def vector_groups(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
@@ -125,10 +129,9 @@ def vector_groups(rows: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """
     scaled = stored(unit_vectors(rows).withColumn("node", F.when(
         F.col("unit").isNotNull() & F.col("label").isNotNull(), F.xxhash64("label", "unit"))))
-    files = scaled.count() // FILE_VECTORS + 1
     nodes = stored(scaled.where("node IS NOT NULL").groupBy("node").agg(
         F.first("label").alias("label"), F.first("unit").alias("unit"),
-        F.count("*").alias("copies"), F.min("vec").alias("least")).repartition(files, "node"))
+        F.count("*").alias("copies"), F.min("vec").alias("least")))
     found = _all_links(nodes, least)
     links = found.where("u = v").groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
     labels = components(found.where("u != v").select("u", "v"))

@@ -52,8 +52,7 @@ def expected(rows, least):
 @pytest.mark.parametrize("parts", [False, True])
 def test_same_links_as_all_pairs(spark, monkeypatch, parts):
     if parts:
-        monkeypatch.setattr(vector_links, "ROUND_BYTES", 10_000)
-        monkeypatch.setattr(vector_links, "FILE_VECTORS", 40)
+        monkeypatch.setattr(vector_links, "BLOCK_BYTES", 5_000)
         monkeypatch.setattr(vector_links, "BLOCK", 30)
     rows = corpus()
     df = spark.createDataFrame([(*r, 1) for r in rows],
