@@ -156,3 +156,17 @@ def backfill_history_ids(history: DataFrame, lines: DataFrame) -> DataFrame:
             & (F.col("_from").isNull() | (F.col("sent_at") >= F.col("_from")))
             & (F.col("_to").isNull() | (F.col("sent_at") < F.col("_to"))))
     return history.join(held, same, "left").select(*HISTORY_COLUMNS, *LINE_IDS)
+
+
+def broken_promises(promised: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Promises in force at the end of their day without the goods having come.
+
+    ``arrivals`` has the line key and ``arrived_at``. A promise received after its own date
+    counts for nothing; a later one replaces it if it came by the end of that date.
+    """
+    by_receipt = Window.partitionBy(*LINE_KEY).orderBy("received_at", "reply_id")
+    return (promised.where("to_date(received_at) <= promised_date")
+            .withColumn("_next", F.to_date(F.lead("received_at").over(by_receipt)))
+            .where("_next IS NULL OR _next > promised_date").drop("_next")
+            .join(arrivals, LINE_KEY, "left")
+            .where("arrived_at IS NULL OR to_date(arrived_at) > promised_date").drop("arrived_at"))

@@ -10,7 +10,7 @@ from tardio.plans.sql_parts import CURRENT_OVERDUE_CTE
 from tardio.sources import sinks
 from tardio.sources.tables import scan_backorder_lines, scan_line_closings, scan_send_history
 
-_ARRIVALS_CTE = """
+ARRIVALS_CTE = """
 arrivals AS (
     SELECT po_number, po_line, min(extracted_at) AS arrived_at
     FROM (SELECT po_number, po_line, extracted_at FROM line_closings
@@ -59,7 +59,7 @@ def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SUPPLIER_SCORECARD_SQL = f"""
-WITH {CURRENT_OVERDUE_CTE}, {PROMISES_CTE}, {_ARRIVALS_CTE},
+WITH {CURRENT_OVERDUE_CTE}, {PROMISES_CTE}, {ARRIVALS_CTE},
 due AS (
     SELECT supplier_id, date_diff('day', ship_date, CAST(arrived_at AS DATE)) AS days
     FROM current_lines LEFT JOIN arrivals USING (po_number, po_line)
@@ -87,7 +87,7 @@ def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REMINDER_EFFECT_SQL = f"""
-WITH {_ARRIVALS_CTE},
+WITH {ARRIVALS_CTE},
 days AS (
     SELECT DISTINCT CAST(sent_at AS DATE) AS d FROM send_history
     WHERE CAST(sent_at AS DATE) + 14 <= (SELECT as_of FROM today)
@@ -118,7 +118,7 @@ def reminder_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ALTERNATIVE_SUPPLIERS_SQL = f"""
-WITH {CURRENT_OVERDUE_CTE}, {_ARRIVALS_CTE},
+WITH {CURRENT_OVERDUE_CTE}, {ARRIVALS_CTE},
 late AS (
     SELECT * FROM overdue
     WHERE (po_number, po_line) NOT IN (SELECT (po_number, po_line) FROM line_closings)

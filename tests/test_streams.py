@@ -141,6 +141,22 @@ def test_promised_dates_stream_in_any_order(spark, scratch):
     assert_same_rows(got, src, reply_streams.STREAM_PROMISED_DATES_SQL)
 
 
+def test_broken_promises_in_any_order(spark, scratch):
+    src = os.path.join(data_root(), "odd")
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    os.symlink(f"{src}/backorder_lines.parquet", f"{inbox}/backorder_lines.parquet")
+    os.makedirs(f"{scratch}/b")
+    replies = _stage(src, scratch, "supplier_replies", 2)
+    closings = _stage(src, f"{scratch}/b", "line_closings", 2)
+    for i in (1, 0):
+        _arrive(replies, inbox, "supplier_replies", i)
+        _arrive(closings, inbox, "line_closings", i)
+        got = reply_streams.stream_broken_promises(spark, inbox, f"{scratch}/work")
+    assert got.count() > 0
+    assert_same_rows(got, src, reply_streams.STREAM_BROKEN_PROMISES_SQL)
+
+
 def test_outbox_follows_a_line_that_moves_and_a_report_that_empties(spark, scratch):
     inbox = f"{scratch}/inbox"
     write_folder(spark, inbox, buyer_accounts=buyers_df(spark), mail_domains=domains_df(spark),
