@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tardio.operators import forecast
 from tardio.operators import replies as R
 from tardio.plans.sql_parts import CURRENT_OVERDUE_CTE
 from tardio.schemas import HISTORY_COLUMNS
@@ -16,6 +19,8 @@ from tardio.sources.tables import (
     scan_supplier_replies,
 )
 
+FORECAST_FROM = dt.datetime(2026, 4, 9)
+
 PROMISES_CTE = r"""
 typed AS (
     SELECT DISTINCT *, trim(new_commit_date, ' ') AS typed_text,
@@ -159,3 +164,10 @@ def backfill_history_ids(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.write_table(
         R.backfill_history_ids(scan_send_history(spark, folder), scan_backorder_lines(spark, folder)),
         sinks.workspace(spark, "history-with-ids"))
+
+
+def arrival_forecast(spark: SparkSession, folder: str, as_of: dt.datetime = FORECAST_FROM) -> DataFrame:
+    """Which open lines buyers can expect within two weeks."""
+    return forecast.arrival_forecast(
+        scan_backorder_lines(spark, folder), scan_line_closings(spark, folder),
+        promises_from_folder(spark, folder), as_of)
