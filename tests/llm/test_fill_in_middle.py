@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -58,7 +59,11 @@ def test_no_documents(spark):
     assert fim.fill_in_middle(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_whole_table_against_sql(spark, data_dir, assert_same_corpus_rows):
+def test_whole_table_against_sql(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    assert_same_corpus_rows(fim.rearranged_documents(spark, folder), folder,
-                            fim.REARRANGED_DOCUMENTS_SQL)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS FROM read_parquet('{folder}/documents.parquet')")
+    wanted = con.execute(fim.REARRANGED_DOCUMENTS_SQL)
+    got = fim.rearranged_documents(spark, folder)
+    assert got.columns == [d[0] for d in wanted.description]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(wanted.fetchall(), key=str)
