@@ -145,8 +145,9 @@ def subject_key(ids: np.ndarray, idf: np.ndarray, frequencies: np.ndarray) -> in
     """A number (40 bits) that is near for documents with the same leading terms.
 
     These are the terms with most weight, repeated use counted in full, that other documents
-    have too; terms far below the heaviest say little about the subject. The most common of them comes first, since related documents agree on it even
-    if they stress their terms differently; the next one divides large subjects.
+    have too; terms far below the heaviest say little about the subject. The most common of
+    them comes first, since related documents agree on it even if they stress their terms
+    differently; the next one divides large subjects.
     """
     term, tf = np.unique(ids, return_counts=True)
     weight = np.where(frequencies[term] > 1, idf[term] * tf, 0)
