@@ -32,7 +32,8 @@ def open_cases(lines: DataFrame, closings: DataFrame, promised: DataFrame, at: d
         return df.where(F.col(column) < F.lit(at).cast("timestamp_ntz"))
 
     today = F.lit(at.date())
-    return (current_lines(before(lines, "extracted_at").select(*LINE_KEY, "extracted_at", "qty_open"))
+    known = before(lines, "extracted_at").select(*LINE_KEY, "extracted_at", "qty_open")
+    return (current_lines(known)
             .where("qty_open > 0").join(before(closings, "extracted_at"), LINE_KEY, "left_anti")
             .join(latest_promises(before(promised, "received_at")).select(*LINE_KEY, "promised_date"), LINE_KEY, "left")
             .select(*LINE_KEY, _group(F.date_diff("promised_date", today), PROMISE_ENDS).alias("promise"),
@@ -50,9 +51,9 @@ def arrival_forecast(lines: DataFrame, closings: DataFrame, promised: DataFrame,
     past = []
     for k in range(1, PAST_HORIZONS + 1):
         at = as_of - k * HORIZON
-        closed = closings.where(F.col("extracted_at").between(
-            F.lit(at).cast("timestamp_ntz"), F.lit(at + HORIZON - dt.timedelta(microseconds=1)).cast("timestamp_ntz"))
-        ).select(*LINE_KEY, F.lit(1).alias("closed")).distinct()
+        start, end = (F.lit(t).cast("timestamp_ntz") for t in (at, at + HORIZON))
+        closed = (closings.where((F.col("extracted_at") >= start) & (F.col("extracted_at") < end))
+                  .select(*LINE_KEY, F.lit(1).alias("closed")).distinct())
         past.append(open_cases(lines, closings, promised, at).join(closed, LINE_KEY, "left"))
     counted = reduce(DataFrame.unionByName, past).groupBy("promise", "seen").agg(
         F.count("*").alias("n"), F.count("closed").alias("closed"))
