@@ -26,18 +26,22 @@ def _group(days: Column, ends: list[int]) -> Column:
         reduce(lambda a, b: a + b, [(days > end).cast("int") for end in ends]))
 
 
-def open_cases(lines: DataFrame, closings: DataFrame, promised: DataFrame, at: dt.datetime) -> DataFrame:
+def open_cases(lines: DataFrame, closings: DataFrame, promised: DataFrame,
+               at: dt.datetime) -> DataFrame:
     """Lines open at the time ``at``, as known then, grouped by promised date and last extraction."""
     def before(df: DataFrame, column: str) -> DataFrame:
         return df.where(F.col(column) < F.lit(at).cast("timestamp_ntz"))
 
     today = F.lit(at.date())
     known = before(lines, "extracted_at").select(*LINE_KEY, "extracted_at", "qty_open")
-    return (current_lines(known)
-            .where("qty_open > 0").join(before(closings, "extracted_at"), LINE_KEY, "left_anti")
-            .join(latest_promises(before(promised, "received_at")).select(*LINE_KEY, "promised_date"), LINE_KEY, "left")
-            .select(*LINE_KEY, _group(F.date_diff("promised_date", today), PROMISE_ENDS).alias("promise"),
-                    _group(F.date_diff(today, F.to_date("extracted_at")), SEEN_ENDS).alias("seen")))
+    latest = latest_promises(before(promised, "received_at")).select(*LINE_KEY, "promised_date")
+    until_promise = F.date_diff("promised_date", today)
+    since_seen = F.date_diff(today, F.to_date("extracted_at"))
+    return (current_lines(known).where("qty_open > 0")
+            .join(before(closings, "extracted_at"), LINE_KEY, "left_anti")
+            .join(latest, LINE_KEY, "left")
+            .select(*LINE_KEY, _group(until_promise, PROMISE_ENDS).alias("promise"),
+                    _group(since_seen, SEEN_ENDS).alias("seen")))
 
 
 def arrival_forecast(lines: DataFrame, closings: DataFrame, promised: DataFrame,
