@@ -49,8 +49,8 @@ def arrival_forecast(lines: DataFrame, closings: DataFrame, promised: DataFrame,
     """Chance that each line open at ``as_of`` is closed within ``HORIZON``.
 
     The chance is the share of lines with a like promise and last extraction that were closed
-    within as long after earlier days: a line the mart has not shown for long seldom comes. A group with few lines leans on all lines with a like promise.
-    Nothing from ``as_of`` on is used.
+    within as long after earlier days: a line the mart has not shown for long seldom comes. A
+    group with few lines leans on all lines with a like promise. Nothing from ``as_of`` on is used.
     """
     past = []
     for k in range(1, PAST_HORIZONS + 1):
