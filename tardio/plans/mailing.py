@@ -153,7 +153,7 @@ def outbox(spark: SparkSession, folder: str, **options) -> DataFrame:
 def build_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job: one ready-to-send message per contact and group, written as a
     table and read back."""
-    return sinks.write_table(outbox(spark, folder), sinks.workspace(spark, "outbox"))
+    return sinks.write_messages(outbox(spark, folder), sinks.workspace(spark, "outbox"))
 
 
 #: Suppliers of a trial run, the one that gets A as To, and the test recipients A and B.

@@ -47,12 +47,44 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{root}/tardio-{name}-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+# Parquet checks the size of what it holds back every 100 rows or more. Message bodies can have
+# 100 MB each, so tables of messages have it checked at every row, in row groups small enough for
+# readers to hold one at a time.
+LARGE_ROW_OPTIONS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "compression": "zstd",
+}
+MESSAGE_TASKS = 200
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
+                options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).options(**(options or {})).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def spread_messages(messages: DataFrame, *key: str) -> DataFrame:
+    """Deal messages over many tasks by ``key``, which is ``dispatch_id`` unless given.
+
+    All messages of a large report carry its whole table and would otherwise lie side by side,
+    so that whoever writes or sends them holds many large bodies at once. The number of tasks
+    is given, as Spark would merge tasks whose bodies are small only while compressed.
+    """
+    return messages.repartition(MESSAGE_TASKS, *(key or ["dispatch_id"]))
+
+
+def write_messages(messages: DataFrame, path: str) -> DataFrame:
+    """Write messages with their bodies at ``path`` and return the table read back.
+
+    They are spread again after reading, as Spark reads many small files in one task.
+    """
+    return spread_messages(write_table(spread_messages(messages), path,
+                                       options=LARGE_ROW_OPTIONS))
+
+
 # ---- report files -------------------------------------------------------------------
 
 REPORT_FILE_DDL = (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import (T0, buyers_df, domains_df, line, lines_df, master_df, receipts_df,
@@ -242,3 +243,13 @@ def test_unreported_backlog_names_where_each_report_stops(spark):
     assert {r.supplier_id: r.open_value for r in got}[3] == Decimal("20.0000")
     sent = {r.supplier_id for r in plan.messages.collect()}
     assert sent == {1}
+
+
+@pytest.mark.parametrize("job", [mailing.build_outbox], ids=["outbox"])
+def test_messages_of_one_large_report_lie_in_several_tasks(spark, scratch, job):
+    rows = [line(i, warehouse_id=i, warehouse_name=f"Almacén {i}") for i in range(12)]
+    write_folder(spark, scratch, backorder_lines=lines_df(spark, rows),
+                 supplier_master=_master(spark), buyer_accounts=buyers_df(spark),
+                 mail_domains=domains_df(spark))
+    tasks = [r[0] for r in job(spark, scratch).select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 12 and len(set(tasks)) > 6
