@@ -19,6 +19,7 @@ from tardio.plans.history_reports import delivered_history_rows
 from tardio.plans.outbox import plan_mailing
 from tardio.schemas import OUTBOX_COLUMNS, REPORT_KEY
 from tardio.sources import sinks
+from tardio.streaming.line_streams import stream_outbox_refresh
 
 GOOD = "ana@example.com"
 GOOD_CC = "cc@example.org"
@@ -245,7 +246,8 @@ def test_unreported_backlog_names_where_each_report_stops(spark):
     assert sent == {1}
 
 
-@pytest.mark.parametrize("job", [mailing.build_outbox], ids=["outbox"])
+@pytest.mark.parametrize("job", [mailing.build_outbox, stream_outbox_refresh],
+                         ids=["outbox", "stream"])
 def test_messages_of_one_large_report_lie_in_several_tasks(spark, scratch, job):
     rows = [line(i, warehouse_id=i, warehouse_name=f"Almacén {i}") for i in range(12)]
     write_folder(spark, scratch, backorder_lines=lines_df(spark, rows),
