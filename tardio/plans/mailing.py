@@ -180,7 +180,7 @@ def trial_run_outbox(spark: SparkSession, folder: str, ids: Iterable[int] = TRIA
     master = scan_supplier_master(spark, folder)
     contacts = override_recipients(master, ids, special, address_a, address_b, 0).select(
         "supplier_id", "email", "email_cc").distinct()
-    return outbox(spark, folder, contacts=contacts, suppliers=ids)
+    return sinks.spread_messages(outbox(spark, folder, contacts=contacts, suppliers=ids))
 
 
 OUTBOX_CLEAN_ADDRESSES_SQL = f"""

@@ -246,8 +246,10 @@ def test_unreported_backlog_names_where_each_report_stops(spark):
     assert sent == {1}
 
 
-@pytest.mark.parametrize("job", [mailing.build_outbox, stream_outbox_refresh],
-                         ids=["outbox", "stream"])
+@pytest.mark.parametrize("job", [mailing.build_outbox, stream_outbox_refresh,
+                                 lambda spark, folder: mailing.trial_run_outbox(
+                                     spark, folder, [1], 1, GOOD, GOOD_CC)],
+                         ids=["outbox", "stream", "trial"])
 def test_messages_of_one_large_report_lie_in_several_tasks(spark, scratch, job):
     rows = [line(i, warehouse_id=i, warehouse_name=f"Almacén {i}") for i in range(12)]
     write_folder(spark, scratch, backorder_lines=lines_df(spark, rows),
