@@ -7,6 +7,8 @@ is shuffled; only one small partial row per task and group crosses the network.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,9 +78,16 @@ def top_suppliers_by_open_value(overdue: DataFrame, n: int = 20) -> DataFrame:
 
 
 def approx_distinct_items_per_supplier(overdue: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct items per supplier (relative error ``rsd``)."""
+    """HyperLogLog estimate of distinct items per supplier (relative error ``rsd``).
+
+    The sketch of a supplier grows with its items up to a fixed size, so very many suppliers
+    with a few items each take little memory. Items are hashed first, as sketches skip ''.
+    """
+    registers = min(max(ceil(2 * log2(1.04 / rsd)), 4), 21)  # as a power of two
+    item = F.when(F.col("item").isNotNull(), F.xxhash64("item"))
     return overdue.groupBy("supplier_id").agg(
-        F.approx_count_distinct("item", rsd).cast("double").alias("items_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(item, registers)).cast("double")
+        .alias("items_estimate"),
         F.count("*").alias("lines"))
 
 

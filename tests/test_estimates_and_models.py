@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tardio.operators.analytics import approx_distinct_items_per_supplier
 from tardio.operators.clusters import connected_components
 from tardio.operators.lines import current_overdue_lines
 from tardio.operators.ordering import global_rank
@@ -157,3 +158,14 @@ def test_global_rank_matches_a_sorted_list(spark):
     want = sorted([(r.a, r.b, r.c) for r in df.collect()], key=lambda t: (t[0], -t[1], t[2]))
     assert got == want
     assert [r.r for r in ranked.orderBy("r").collect()] == list(range(1, 501))
+
+
+def test_suppliers_with_few_items_are_counted_all_but_exactly(spark):
+    items = spark.range(12_000).select((F.col("id") % 12).alias("supplier_id"),
+                                       F.concat(F.lit("A-"), "id").alias("item"))
+    odd = spark.createDataFrame([(99, ""), (99, None), (99, "B"), (98, None)], items.schema)
+    got = {r.supplier_id: (r.items_estimate, r.lines) for r in
+           approx_distinct_items_per_supplier(items.unionByName(odd)).collect()}
+    assert got.pop(99) == (2, 3) and got.pop(98) == (0, 1)
+    assert len(got) == 12
+    assert all(abs(estimate - 1000) <= 1 and n == 1000 for estimate, n in got.values())
