@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,16 +20,18 @@ def global_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     and a hot leading key is still split by the later keys), sorted inside each range,
     and numbered by ``monotonically_increasing_id``. The per-range row counts, one row
     per partition and so bounded by the partition count, give each range its offset
-    and are broadcast back. The numbered rows are checkpointed to the session's
-    checkpoint folder so that the counts and the rows come from the same partitioning.
+    and are broadcast back. The numbered rows are first written as a Parquet table, small as
+    they are sorted, under the session's checkpoint folder, so that the counts and the rows
+    come from the same partitioning.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tardio-ranked-{uuid.uuid4().hex}"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_pid", F.shiftright(F.col("_mid"), _PID_SHIFT))
-                .checkpoint(eager=True))
+    (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .withColumn("_pid", F.shiftright(F.col("_mid"), _PID_SHIFT))
+     .write.parquet(path))
+    numbered = spark.read.parquet(path)
     counts = numbered.groupBy("_pid").agg(F.count("*").alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))

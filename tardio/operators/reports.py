@@ -136,8 +136,10 @@ def report_html_parts(lines: DataFrame, key: list[str], part_lines: int = PART_L
     a part. So a report of any size is written by many tasks, each holding one part at a time.
     """
     order = [*key, *[c for c in LINE_ORDER if c not in key]]
-    ranked = global_rank(lines.select(*order, _row_html().alias("_tr")),
-                         [F.col(c).asc_nulls_first() for c in order], "_rank")
+    cells = [c for c in REPORT_FIELDS if c not in order]  # ranked as values, shorter than HTML
+    ranked = global_rank(lines.select(*order, *cells),
+                         [F.col(c).asc_nulls_first() for c in order], "_rank").select(
+        *key, "_rank", _row_html().alias("_tr"))
     run = F.floor((F.col("_rank") - 1) / part_lines).cast("bigint")
     parts = ranked.groupBy(*key, run.alias("_run")).agg(
         F.expr("listagg(_tr, '') WITHIN GROUP (ORDER BY _rank)").alias("rows_html"))

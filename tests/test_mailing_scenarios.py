@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from builders import (T0, buyers_df, domains_df, line, lines_df, master_df, rece
 from tardio.operators.contacts import (contactable_suppliers, first_available_email,
                                        override_recipients)
 from tardio.operators.lines import current_lines, filter_overdue, filter_suppliers
+from tardio.operators.ordering import ensure_checkpoint_dir
 from tardio.operators.reports import (message_html_part, report_column_widths,
                                       report_html_parts)
 from tardio.plans import mailing
@@ -257,3 +260,13 @@ def test_messages_of_one_large_report_lie_in_several_tasks(spark, scratch, job):
                  mail_domains=domains_df(spark))
     tasks = [r[0] for r in job(spark, scratch).select(F.spark_partition_id()).collect()]
     assert len(tasks) == 12 and len(set(tasks)) > 6
+
+
+def test_ranked_report_lines_are_stored_as_values_not_html(spark):
+    def stored():
+        root = urlparse(ensure_checkpoint_dir(spark)).path
+        return sum(p.stat().st_size for p in Path(root).rglob("*") if p.is_file())
+
+    rows, before = lines_df(spark, [line(i) for i in range(5000)]), stored()
+    assert report_html_parts(rows, REPORT_KEY).count() == 5
+    assert 0 < stored() - before < 500_000
