@@ -163,7 +163,8 @@ def test_global_rank_matches_a_sorted_list(spark):
 def test_suppliers_with_few_items_are_counted_all_but_exactly(spark):
     items = spark.range(12_000).select((F.col("id") % 12).alias("supplier_id"),
                                        F.concat(F.lit("A-"), "id").alias("item"))
-    odd = spark.createDataFrame([(99, ""), (99, None), (99, "B"), (98, None)], items.schema)
+    odd = spark.createDataFrame([(99, ""), (99, None), (99, "B"), (98, None)],
+                                "supplier_id long, item string")
     got = {r.supplier_id: (r.items_estimate, r.lines) for r in
            approx_distinct_items_per_supplier(items.unionByName(odd)).collect()}
     assert got.pop(99) == (2, 3) and got.pop(98) == (0, 1)
