@@ -403,8 +403,7 @@ def export_report_files(spark: SparkSession, folder: str) -> DataFrame:
         sinks.workspace(spark, "messages"))
     path = sinks.workspace(spark, "reports")
     sinks.export_reports(plan.report_lines(named.drop("file_name")), path)
-    back = sinks.read_reports(spark, path)
-    return back.join(named.select("dispatch_id", "file_name"), "dispatch_id").select(
+    return sinks.read_message_reports(named.select("dispatch_id", "file_name"), path).select(
         "dispatch_id", "file_name", *REPORT_FIELDS, "new_commit_date")
 
 

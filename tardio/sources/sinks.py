@@ -7,8 +7,12 @@ fresh folder under the session's checkpoint directory (shared storage on a clust
 
 from __future__ import annotations
 
+import itertools
+import os
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,26 +99,120 @@ REPORT_FILE_DDL = (
 )
 
 
+REPORT_FILE = "report.csv"
+RECORDS_PER_BATCH = 1000
+
+
+def mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """``path`` as tasks can open it themselves, or None if its store is no mounted one."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getUri().getScheme() != "file":
+        return None
+    return store.makeQualified(p).toUri().getPath()
+
+
 def export_reports(report_lines: DataFrame, path: str) -> None:
     """Write one CSV file per ``dispatch_id`` under ``path/dispatch_id=<id>/``.
 
     Each file has a header row, the 13 report columns in report order and the blank
     reply column last, rows ordered by supplier name, creation date, order, line and
     item (NULLs first). Rows are hash-partitioned by message so each message's file is
-    written by exactly one task, and sorted inside the partition; the writer streams
+    written by exactly one task, and sorted inside the partition; the task streams
     the sorted rows, so a large report costs time in its task but no memory.
     ``report_lines`` must hold ``dispatch_id``, ``line_supplier_name`` and the 13
-    report columns.
+    report columns; ids are hashes, which can name folders as they are.
+
+    On a mounted store the tasks write the files themselves: Spark's writer starts several
+    processes for every file there, to set its permissions, which takes far longer than
+    writing a report.
     """
+    spark = report_lines.sparkSession
     order = ["dispatch_id", "line_supplier_name", "created_date", "po_number", "po_line",
              "item"]
-    parts = int(report_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (report_lines
-     .repartition(parts, "dispatch_id")
-     .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
-     .select(*REPORT_FIELDS, F.lit("").alias(REPLY_COLUMN[0]), "dispatch_id")
-     .write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
-     .partitionBy("dispatch_id").csv(path))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = [*REPORT_FIELDS, REPLY_COLUMN[0]]
+    rows = (report_lines
+            .repartition(parts, "dispatch_id")
+            .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+            .withColumn(REPLY_COLUMN[0], F.lit("")).select(*columns, "dispatch_id"))
+    folder = mounted_folder(spark, path)
+    if folder is None:
+        rows.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS) \
+            .partitionBy("dispatch_id").csv(path)
+        return
+    os.makedirs(folder)
+    record = F.to_csv(F.struct(*columns), CSV_WRITE_OPTIONS).cast("binary")
+    (rows.select("dispatch_id", record.alias("record"))
+     .mapInArrow(_report_writer(folder, ",".join(columns).encode()), "dispatch_id string")
+     .write.format("noop").mode("overwrite").save())
+    with open(f"{folder}/_SUCCESS", "wb"):
+        pass
+
+
+def _report_writer(folder: str, header: bytes) -> Callable:
+    """A task's function that writes the records of each message, which come together."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (pair for b in batches for pair in zip(*[c.to_pylist() for c in b.columns]))
+        for dispatch_id, report in itertools.groupby(records, key=lambda pair: pair[0]):
+            target = f"{folder}/dispatch_id={dispatch_id}"
+            os.makedirs(target, exist_ok=True)
+            # A task that is stopped or runs twice never leaves a part of a report.
+            unfinished = f"{target}/.{uuid.uuid4().hex}"
+            with open(unfinished, "wb") as f:
+                f.write(header + b"\n")
+                f.writelines(record + b"\n" for _, record in report)
+            os.replace(unfinished, f"{target}/{REPORT_FILE}")
+        return iter(())
+    return write
+
+
+def read_message_reports(messages: DataFrame, path: str) -> DataFrame:
+    """Each row of ``messages`` with every line that the report file of its message holds.
+
+    The files are found by ``dispatch_id``, so that nobody has to list all of them.
+    """
+    spark = messages.sparkSession
+    folder = mounted_folder(spark, path)
+    if folder is None:
+        return messages.join(read_reports(spark, path), "dispatch_id")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kinds = ", ".join(f"`{name}` {kind}" for name, kind in messages.dtypes)
+    cells = F.from_csv(F.col("_record").cast("string"),
+                       REPORT_FILE_DDL.removesuffix(", dispatch_id string"), CSV_READ_OPTIONS)
+    return (messages.repartition(parts, "dispatch_id")
+            .mapInArrow(_report_reader(folder), f"{kinds}, _record binary")
+            .select(*messages.columns, cells.alias("_cells"))
+            .select(*messages.columns, "_cells.*"))
+
+
+def _report_reader(folder: str) -> Callable:
+    """A task's function that adds the records of its report file to each message."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(batch.schema.get_field_index("dispatch_id")).to_pylist()
+            files = [f"{folder}/dispatch_id={i}/{REPORT_FILE}" for i in ids]
+            found = ((row, record) for row, file in enumerate(files)
+                     for record in _csv_records(file))
+            while some := list(itertools.islice(found, RECORDS_PER_BATCH)):
+                rows, records = zip(*some)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.take(pa.array(rows)).columns, pa.array(records, pa.binary())],
+                    names=[*batch.schema.names, "_record"])
+    return read
+
+
+def _csv_records(path: str) -> Iterator[bytes]:
+    """The records of a CSV file after its header; a quoted cell can hold line breaks."""
+    with open(path, "rb") as f:
+        next(f)
+        record, quoted = [], False
+        for text in f:
+            record.append(text)
+            quoted ^= text.count(b'"') % 2 == 1
+            if not quoted:
+                yield b"".join(record)[:-1]
+                record = []
 
 
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

@@ -53,6 +53,28 @@ def test_report_files_read_back_exactly_one_file_each(spark, scratch):
     assert order == [3, 1, 2]
 
 
+def test_many_reports_are_single_files_found_by_message(spark, scratch):
+    # Cells made up for the test, to hold whatever could end a cell or a record too early.
+    cells = ["a\rb", "a\r\nb\n", "\n", '"', '",\n"', "\\", " ", "", None, "ñ€"]
+    rows = (lines_df(spark, [line(i, description=cells[i % 10]) for i in range(1, 201)])
+            .withColumn("dispatch_id", F.concat(F.lit("m"), F.col("po_number") % 40))
+            .withColumnRenamed("supplier_name", "line_supplier_name"))
+    path = f"{scratch}/reports"
+    sinks.export_reports(rows, path)
+    folders = glob.glob(f"{path}/dispatch_id=*")
+    assert len(folders) == 40
+    assert all(os.listdir(f) == [sinks.REPORT_FILE] for f in folders)
+    with pytest.raises(FileExistsError):
+        sinks.export_reports(rows, path)
+    messages = rows.select("dispatch_id", F.upper("dispatch_id").alias("file_name")).distinct()
+    back = sinks.read_message_reports(messages, path)
+    want = rows.select("dispatch_id", F.upper("dispatch_id"), *REPORT_FIELDS, F.lit(""))
+    assert as_multiset(back.collect()) == as_multiset(want.collect())
+    listed = sinks.read_reports(spark, path).select("dispatch_id", *REPORT_FIELDS)
+    assert as_multiset(listed.collect()) == as_multiset(
+        back.select("dispatch_id", *REPORT_FIELDS).collect())
+
+
 def test_replace_table_publishes_new_versions(spark, scratch):
     root = f"{scratch}/table"
     first = sinks.replace_table(spark.range(3), root)
