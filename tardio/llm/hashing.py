@@ -7,7 +7,7 @@ control characters 9 to 13.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -56,6 +56,24 @@ class RunHashes:
         return mix(runs * self.back[:len(runs)])
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 21
+               ) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches`` in turn, in batches of about ``size`` bytes or one longer row.
+
+    At the end freed memory goes back to the system, since Spark keeps the process for later
+    tasks, which may need none of it.
+    """
+    for batch in batches:
+        rows, at = max(1, len(batch) * size // max(batch.nbytes, 1)), 0
+        while at < len(batch):
+            part = batch.slice(at, rows)
+            while len(part) > 1 and part.nbytes > 2 * size:  # long texts stand together here
+                part = part.slice(0, len(part) // 2)
+            yield part
+            at += len(part)
+    pa.default_memory_pool().release_unused()
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the offsets where each starts and ends."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")

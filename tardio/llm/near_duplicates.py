@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardio.llm.hashing import mix, word_hashes
+from tardio.llm.hashing import mix, row_slices, word_hashes
 from tardio.llm.links import components, connect, edge_table
 from tardio.llm.repeats import keyed
 from tardio.llm.storage import corpus_table, stored
@@ -64,7 +64,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def sign(texts: DataFrame) -> DataFrame:
     """``doc``, ``row``, ``n`` shingles, ``node`` (a hash of the set) and its ``signature``."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             shingles, ends = shingle_sets(batch["text"])
             some = np.flatnonzero(np.diff(ends))
             symbols = np.zeros((len(batch), SYMBOLS), np.uint16)
@@ -192,7 +192,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT)
     shingles = members.agg(F.sum(F.col("n") * F.size("parts"))).first()[0] or 0
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             found, ends = shingle_sets(batch["text"])
             yield pa.RecordBatch.from_pydict({
                 "node": batch["node"], "parts": batch["parts"], "shingles": pa.array(

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardio.llm.hashing import Words, split_bytes, text_bytes, word_slices
+from tardio.llm.hashing import Words, row_slices, split_bytes, text_bytes, word_slices
 from tardio.llm.storage import corpus_table, stored
 
 WINDOW = 4096
@@ -113,7 +113,7 @@ def tokenize(documents: DataFrame, tokenizer_json: str, end_id: int = END_ID) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(model.value)
         end = np.array([end_id], encoder.dtype).tobytes()
-        for batch in batches:
+        for batch in row_slices(batches, _SLICE_BYTES):
             ids, ends = encoder.encode(batch["text"])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_tokens": np.diff(ends) + 1,

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from tardio.llm import near_duplicates
+from tardio.llm.hashing import row_slices
 from tardio.llm.near_duplicates import SYMBOLS, allowed_distance, near_duplicate_groups
 
 RNG = random.Random(11)
@@ -79,3 +82,31 @@ def test_no_documents(spark):
 
 def test_distance_leaves_room_for_chance():
     assert SYMBOLS * 0.15 < allowed_distance(85) < allowed_distance(80) < SYMBOLS / 2
+
+
+def test_slices_hold_all_rows_in_order():
+    texts = ["ab " * RNG.randrange(9) for _ in range(500)] + [None, "long " * 900] + ["cd " * 90] * 40
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(t, pa.string())})
+               for t in (texts, [], texts[::-1])]
+    slices = list(row_slices(batches, 2000))
+    assert [t for s in slices for t in s["text"].to_pylist()] == texts + texts[::-1]
+    assert all(len(s) == 1 or s.nbytes <= 4000 for s in slices)
+
+
+def test_signing_holds_few_texts_at_once():
+    class Rows:  # gives back the function that Spark would run on each partition
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    text = " ".join(f"w{i}" for i in range(400))
+    batch = pa.RecordBatch.from_pydict({
+        "doc": range(10_000), "row": range(10_000), "text": [text] * 10_000})
+    tracemalloc.start()
+    signed = sum(len(b) for b in near_duplicates.sign(Rows())(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert signed == 10_000
+    assert peak < 2 * batch.nbytes
