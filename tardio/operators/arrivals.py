order_line_history: bring extractions and closings together in one shuffle

Symptom: building the line history shuffled every extraction twice with all its columns, several times the size of the table.
Evidence: one shuffle by line and time removed copies and joined the closings, a second one by line ordered the states; at sf0.1 they wrote 69 MB, on 2.1 million extractions 712 MB.
Fix: extractions and closings are put in one table, shuffled once by line and sorted once; copies and extractions at the time of a closing are dropped while the rows pass in order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1024 -> 641 s, shuffle 7.13 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 705 -> 151 MB; at 6 GB of input CPU 4412 -> 2557 s, shuffle 43.34 -> 20.33 GB, spill 0.00 -> 0.00 GB, read 14.10 -> 14.10 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 872 -> 302 MB; with hot keys, at 1 GB of input CPU 936 -> 607 s, shuffle 7.06 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 705 -> 151 MB.

@@ -23,16 +23,23 @@ def order_line_history(lines: DataFrame, closings: DataFrame) -> DataFrame:
 
     Extractions that differ only in their time and ``days_late`` are one state. It holds until
     the next state or closing; a closing ends a state and starts none.
+
+    All events of a line meet in one shuffle, ordered by time. The first event of a moment
+    counts: copies of it are dropped, and so is an extraction at the time of a closing.
     """
     time = [*LINE_KEY, "extracted_at"]
-    closed = closings.select(*time, F.lit(True).alias("closed")).distinct()
-    events = (lines.dropDuplicates(time).select(*time, F.struct(*STATE_COLUMNS).alias("state"))
-              .join(closed, time, "full"))
-    state = F.when(F.col("closed").isNull(), F.col("state"))
+    events = (lines.select(*time, F.lit(False).alias("closing"), F.struct(*STATE_COLUMNS).alias("state"))
+              .unionByName(closings.select(*time, F.lit(True).alias("closing")), allowMissingColumns=True))
     by_time = Window.partitionBy(*LINE_KEY).orderBy("extracted_at")
-    changed = F.col("state").isNull() | ~F.col("state").eqNullSafe(F.lag("state").over(by_time))
-    return (events.withColumn("state", state).withColumn("changed", changed).where("changed")
-            .withColumn("valid_to", F.lead("extracted_at").over(by_time)).where("state IS NOT NULL")
+    closings_first = by_time.orderBy("extracted_at", F.desc("closing"))
+    # Where a part of the key or the time is NULL, a closing matches no extraction.
+    known = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in time))
+    same_time, same_kind = [F.col(c).eqNullSafe(F.lag(c).over(closings_first))
+                            for c in ("extracted_at", "closing")]
+    changed = F.col("closing") | ~F.col("state").eqNullSafe(F.lag("state").over(by_time))
+    return (events.withColumn("repeated", same_time & (same_kind | known)).where("NOT repeated")
+            .withColumn("changed", changed).where("changed")
+            .withColumn("valid_to", F.lead("extracted_at").over(by_time)).where("NOT closing")
             .select(*LINE_KEY, F.col("extracted_at").alias("valid_from"), "valid_to", "state.*"))
 
 

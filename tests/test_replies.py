@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from builders import T0, line, lines_df
+from tardio.operators import arrivals as A
 from tardio.operators import replies as R
 from tardio.schemas import (DELIVERY_RECEIPTS_SCHEMA, LINE_CLOSINGS_SCHEMA, SEND_HISTORY_SCHEMA,
                             SUPPLIER_REPLIES_SCHEMA)
@@ -80,3 +81,27 @@ def test_outlook_of_an_order(spark):
     got = R.order_delivery_outlook(lines, closed, promised).orderBy("order_ref").collect()
     assert [tuple(r) for r in got] == [
         ("PED-1", 2, 0, dt.date(2026, 1, 10), dt.date(2026, 2, 1)), ("PED-2", 1, 1, None, None)]
+
+
+def test_line_history_drops_copies_and_extractions_at_a_closing(spark):
+    def day(n):
+        return None if n is None else T0 + n * DAY
+
+    seen = [(1, 0, "5"), (1, 0, "5"), (1, 1, "5"), (1, 2, "3"), (1, 3, "3"), (1, 4, "3"), (2, 0, "5"),
+            (2, None, "4"), (2, None, "4"), (None, 0, "5"), (None, 0, "5")]
+    lines = [line(7, n, extracted_at=day(d), qty_open=q, days_late=i) for i, (n, d, q) in enumerate(seen)]
+    closed = [(7, n, None, day(d)) for n, d in ((1, 3), (1, 3), (1, 6), (3, 0), (None, 0), (2, None))]
+    history = A.order_line_history(lines_df(spark, lines), closings_df(spark, closed))
+    got = {(r.po_line, r.valid_from, int(r.qty_open)): r.valid_to for r in history.collect()}
+    assert history.count() == len(got)
+    assert got.pop((2, None, 4)) in (None, day(0))  # a closing and an extraction without a time: any order
+    assert got.pop((None, day(0), 5)) in (None, day(0))
+    assert got == {(1, day(0), 5): day(2), (1, day(2), 3): day(3), (1, day(4), 3): day(6),
+                   (2, day(0), 5): None}
+
+
+def test_line_history_shuffles_each_extraction_once(spark):
+    history = A.order_line_history(lines_df(spark, [line(1)]), closings_df(spark))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [") == 1
