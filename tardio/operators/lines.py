export_report_files: shuffle only the keys of lines that are not overdue

Symptom: finding the current overdue lines, the first step of export_report_files and of every mailing job, shuffled all extractions with all columns, several times the size of the table.
Evidence: on 2.1 million extractions this shuffle wrote 311 of the 576 MB that export_report_files shuffles, though only half of the rows are overdue.
Fix: a row that is not overdue can only replace older ones of its line, so its other columns are emptied before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1084 -> 984 s, shuffle 5.66 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.69 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 7372 -> 5138 s, shuffle 40.04 -> 24.55 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 10.41 GB, longest task 71 -> 115 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 1496 -> 1420 s, shuffle 5.82 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.70 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -49,8 +49,14 @@ def current_lines(lines: DataFrame) -> DataFrame:
 
 
 def current_overdue_lines(lines: DataFrame) -> DataFrame:
-    """Current lines that are open and late (the latest extraction decides)."""
-    return filter_overdue(current_lines(lines))
+    """Current lines that are open and late (the latest extraction decides).
+
+    A row that is not overdue only shows that older extractions of its line are out of date,
+    so nothing but its key and time goes through the shuffle.
+    """
+    others = [c for c in lines.columns if c not in (*LINE_KEY, "extracted_at")]
+    slim = lines.withColumns({c: F.when(overdue_predicate(), F.col(c)) for c in others})
+    return filter_overdue(current_lines(slim))
 
 
 def filter_suppliers(lines: DataFrame, ids: Iterable[int]) -> DataFrame:

@@ -13,7 +13,8 @@ from builders import (T0, buyers_df, domains_df, line, lines_df, master_df, rece
                       write_folder)
 from tardio.operators.contacts import (contactable_suppliers, first_available_email,
                                        override_recipients)
-from tardio.operators.lines import current_lines, filter_overdue, filter_suppliers
+from tardio.operators.lines import (current_lines, current_overdue_lines, filter_overdue,
+                                    filter_suppliers)
 from tardio.operators.ordering import ensure_checkpoint_dir
 from tardio.operators.reports import (message_html_part, report_column_widths,
                                       report_html_parts)
@@ -52,6 +53,15 @@ def test_latest_extraction_wins_even_when_it_arrives_first(spark):
     assert len(got) == 1 and got[0].extracted_at == later["extracted_at"]
 
 
+def test_extraction_with_missing_values_hides_an_older_overdue_one(spark):
+    later = T0 + dt.timedelta(days=1)
+    rows = [line(1), line(1, qty_open=None, extracted_at=later),
+            line(2), line(2, days_late=None, extracted_at=later),
+            line(3, qty_open="0.00"), line(3, description=None, cost=None, extracted_at=later), line(4)]
+    got = current_overdue_lines(lines_df(spark, rows)).orderBy("po_number").collect()
+    assert got == lines_df(spark, [rows[5], rows[6]]).collect()
+
+
 def test_two_warehouses_get_the_whole_report_each(spark):
     rows = [line(1, warehouse_id=1), line(2, warehouse_id=2, warehouse_name="Almacén 2")]
     plan = _plan(spark, rows)

@@ -35,6 +35,13 @@ def test_current_line_selection_reads_only_needed_columns(spark):
     assert "description" not in scan and "edp" not in scan
 
 
+def test_lines_that_are_not_overdue_are_shuffled_without_their_texts(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    before_shuffle = _plan(mailing.L.current_overdue_lines(
+        mailing.scan_backorder_lines(spark, folder))).split("Exchange")[-1]
+    assert "THEN description" in before_shuffle
+
+
 def test_top_k_per_supplier_limits_before_the_shuffle(spark):
     folder = os.path.join(data_root(), "sf0.001")
     plan = _plan(line_reports.oldest_open_lines_per_supplier(spark, folder))
