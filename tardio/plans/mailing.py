export_report_files: write the lines of a report once for all its messages

Symptom: every message of a report, one per warehouse and contact, had the same lines joined, shuffled, sorted and formatted again.
Evidence: on 2.1 million extractions 208,235 report lines became 979,105 rows, which the shuffle by message wrote as 89 MB.
Fix: the lines are written for the first message of each report, and the other messages get copies of that file. Stores that tasks cannot reach themselves are written as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1084 -> 984 s, shuffle 5.66 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.69 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 7372 -> 5138 s, shuffle 40.04 -> 24.55 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 10.41 GB, longest task 71 -> 115 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 1496 -> 1420 s, shuffle 5.82 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.70 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -395,14 +395,24 @@ FROM outbox m JOIN overdue o ON m.supplier_id = o.supplier_id
 
 
 def export_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write one CSV report per message and return the rows the files read back."""
+    """Write one CSV report per message and return the rows the files read back.
+
+    The messages of a report carry the same lines. These are written for the first message
+    only, and the others get copies of its file, if tasks can reach the store themselves.
+    """
     plan = plan_from_folder(spark, folder)
     named = sinks.write_table(plan.messages.select(
         "dispatch_id", *plan.key,
         report_file_name(F.col("supplier_name"), F.col("branch_name")).alias("file_name")),
         sinks.workspace(spark, "messages"))
     path = sinks.workspace(spark, "reports")
-    sinks.export_reports(plan.report_lines(named.drop("file_name")), path)
+    written, copies = named, None
+    if sinks.mounted_folder(spark, path):
+        first = F.min("dispatch_id").over(Window.partitionBy(*plan.key))
+        shared = sinks.write_table(named.select("dispatch_id", *plan.key, first.alias("copy_of")),
+                                   sinks.workspace(spark, "shared-reports"))
+        written, copies = shared.where("dispatch_id = copy_of"), shared.where("dispatch_id <> copy_of")
+    sinks.export_reports(plan.report_lines(written.select("dispatch_id", *plan.key)), path, copies)
     return sinks.read_message_reports(named.select("dispatch_id", "file_name"), path).select(
         "dispatch_id", "file_name", *REPORT_FIELDS, "new_commit_date")
 

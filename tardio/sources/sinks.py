@@ -7,10 +7,13 @@ fresh folder under the session's checkpoint directory (shared storage on a clust
 
 from __future__ import annotations
 
+import contextlib
 import itertools
 import os
+import shutil
 import uuid
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -112,7 +115,7 @@ def mounted_folder(spark: SparkSession, path: str) -> str | None:
     return store.makeQualified(p).toUri().getPath()
 
 
-def export_reports(report_lines: DataFrame, path: str) -> None:
+def export_reports(report_lines: DataFrame, path: str, copies: DataFrame | None = None) -> None:
     """Write one CSV file per ``dispatch_id`` under ``path/dispatch_id=<id>/``.
 
     Each file has a header row, the 13 report columns in report order and the blank
@@ -125,7 +128,8 @@ def export_reports(report_lines: DataFrame, path: str) -> None:
 
     On a mounted store the tasks write the files themselves: Spark's writer starts several
     processes for every file there, to set its permissions, which takes far longer than
-    writing a report.
+    writing a report. Only there can further messages get a copy of a file: ``copies`` names
+    them by ``dispatch_id`` and the message whose file they share by ``copy_of``.
     """
     spark = report_lines.sparkSession
     order = ["dispatch_id", "line_supplier_name", "created_date", "po_number", "po_line",
@@ -138,6 +142,8 @@ def export_reports(report_lines: DataFrame, path: str) -> None:
             .withColumn(REPLY_COLUMN[0], F.lit("")).select(*columns, "dispatch_id"))
     folder = mounted_folder(spark, path)
     if folder is None:
+        if copies is not None:
+            raise ValueError(f"tasks cannot copy files under {path}")
         rows.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS) \
             .partitionBy("dispatch_id").csv(path)
         return
@@ -146,6 +152,10 @@ def export_reports(report_lines: DataFrame, path: str) -> None:
     (rows.select("dispatch_id", record.alias("record"))
      .mapInArrow(_report_writer(folder, ",".join(columns).encode()), "dispatch_id string")
      .write.format("noop").mode("overwrite").save())
+    if copies is not None:
+        (copies.select("dispatch_id", "copy_of").repartition(parts, "dispatch_id")
+         .mapInArrow(_report_copier(folder), "dispatch_id string")
+         .write.format("noop").mode("overwrite").save())
     with open(f"{folder}/_SUCCESS", "wb"):
         pass
 
@@ -155,18 +165,39 @@ def _report_writer(folder: str, header: bytes) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (pair for b in batches for pair in zip(*[c.to_pylist() for c in b.columns]))
         for dispatch_id, report in itertools.groupby(records, key=lambda pair: pair[0]):
-            target = f"{folder}/dispatch_id={dispatch_id}"
-            os.makedirs(target, exist_ok=True)
-            # A task that is stopped or runs twice never leaves a part of a report.
-            unfinished = f"{target}/.{uuid.uuid4().hex}"
-            with open(unfinished, "wb") as f:
+            with _whole_report(folder, dispatch_id) as f:
                 f.write(header + b"\n")
                 f.writelines(record + b"\n" for _, record in report)
-            os.replace(unfinished, f"{target}/{REPORT_FILE}")
         return iter(())
     return write
 
 
+def _report_copier(folder: str) -> Callable:
+    """A task's function that gives each message a copy of another one's report file."""
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dispatch_id, copy_of in (pair for b in batches
+                                     for pair in zip(*[c.to_pylist() for c in b.columns])):
+            with (open(f"{folder}/dispatch_id={copy_of}/{REPORT_FILE}", "rb") as report,
+                  _whole_report(folder, dispatch_id) as f):
+                shutil.copyfileobj(report, f)
+        return iter(())
+    return copy
+
+
+@contextlib.contextmanager
+def _whole_report(folder: str, dispatch_id: str) -> Iterator[BinaryIO]:
+    """The report file of a message, which appears once it is complete.
+
+    So a task that is stopped or runs twice never leaves a part of a report.
+    """
+    target = f"{folder}/dispatch_id={dispatch_id}"
+    os.makedirs(target, exist_ok=True)
+    unfinished = f"{target}/.{uuid.uuid4().hex}"
+    with open(unfinished, "wb") as f:
+        yield f
+    os.replace(unfinished, f"{target}/{REPORT_FILE}")
+
+
 def read_message_reports(messages: DataFrame, path: str) -> DataFrame:
     """Each row of ``messages`` with every line that the report file of its message holds.
 

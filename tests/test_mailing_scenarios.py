@@ -280,3 +280,22 @@ def test_ranked_report_lines_are_stored_as_values_not_html(spark):
     rows, before = lines_df(spark, [line(i) for i in range(5000)]), stored()
     assert report_html_parts(rows, REPORT_KEY).count() == 5
     assert 0 < stored() - before < 500_000
+
+
+def test_lines_of_a_report_are_written_once_for_all_its_messages(spark, scratch, monkeypatch):
+    rows = [line(1, warehouse_id=1), line(2, warehouse_id=2), line(2, warehouse_id=2),
+            line(3, branch_id=2), line(4, buyer_id=None)]
+    master = _master(spark, extra=[(1, "Otro", "eva@example.com", GOOD_CC, None, 7)])
+    write_folder(spark, scratch, backorder_lines=lines_df(spark, rows), supplier_master=master,
+                 buyer_accounts=buyers_df(spark), mail_domains=domains_df(spark))
+    written, export = [], sinks.export_reports
+
+    def counted(report_lines, path, copies=None):
+        written.append(report_lines.count())
+        export(report_lines, path, copies)
+
+    monkeypatch.setattr(sinks, "export_reports", counted)
+    got = mailing.export_report_files(spark, scratch).groupBy("dispatch_id").agg(
+        F.sort_array(F.collect_list("po_number")).alias("lines")).collect()
+    assert sorted(r.lines for r in got) == [[1, 2]] * 4 + [[3]] * 2
+    assert written == [3]

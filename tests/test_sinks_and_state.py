@@ -75,6 +75,19 @@ def test_many_reports_are_single_files_found_by_message(spark, scratch):
         back.select("dispatch_id", *REPORT_FIELDS).collect())
 
 
+def test_messages_can_share_a_report_file(spark, scratch):
+    path = f"{scratch}/reports"
+    copies = spark.createDataFrame([("m3", "m1"), ("m4", "m1"), ("m5", "m2")],
+                                   "dispatch_id string, copy_of string")
+    sinks.export_reports(_report_rows(spark), path, copies)
+    found = {}
+    for m in ("m1", "m2", "m3", "m4", "m5"):
+        assert os.listdir(f"{path}/dispatch_id={m}") == [sinks.REPORT_FILE]
+        with open(f"{path}/dispatch_id={m}/{sinks.REPORT_FILE}", "rb") as f:
+            found[m] = f.read()
+    assert found["m1"] == found["m3"] == found["m4"] != found["m2"] == found["m5"]
+
+
 def test_replace_table_publishes_new_versions(spark, scratch):
     root = f"{scratch}/table"
     first = sinks.replace_table(spark.range(3), root)
