resend_bounced_messages: render only the reports that are sent again

Symptom: sending a few bounced messages again shuffled several times the size of the tables.
Evidence: the HTML tables of all reports were built, which wrote 228 MB of shuffle on 2.1 million extractions for 326 messages, and the outbox was planned three times to find the bounced ones.
Fix: the outbox rows are written once and read where they are needed, and only lines of reports that are sent again are rendered. The new address is carried along with the message, so finished bodies are not joined again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1204 -> 797 s, shuffle 6.66 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.73 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 4597 -> 2666 s, shuffle 43.45 -> 17.39 GB, spill 0.00 -> 0.00 GB, read 11.45 -> 10.56 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 1197 -> 772 s, shuffle 6.85 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.74 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -144,19 +144,22 @@ def resend_bounced_messages(spark: SparkSession, folder: str, unsent_path: str |
     """Bounced messages again, each to another address of its supplier.
 
     Those without another usable address are written to ``unsent_path`` (by default a fresh
-    folder), for staff to ask the supplier.
+    folder), for staff to ask the supplier. Only the reports that are sent again are rendered.
     """
     plan = plan_from_folder(spark, folder)
+    messages = sinks.write_table(
+        plan.messages.drop("credential_ref").withColumn("mail_to", F.col("email")),
+        sinks.workspace(spark, "messages"))
     addresses = valid_addresses(scan_supplier_master(spark, folder), scan_mail_domains(spark, folder))
     chosen = sinks.write_table(
-        R.other_addresses(plan.messages.withColumn("mail_to", F.col("email")),
-                          scan_delivery_receipts(spark, folder), addresses),
+        R.other_addresses(messages, scan_delivery_receipts(spark, folder), addresses),
         sinks.workspace(spark, "bounced"))
     sinks.write_table(chosen.where("new_to IS NULL").select(
         "dispatch_id", "supplier_id", "supplier_name", "buyer_id", F.col("mail_to").alias("bounced_to")),
         unsent_path or sinks.workspace(spark, "without-address"))
-    again = replace(plan, messages=chosen.where("new_to IS NOT NULL").drop("mail_to", "new_to"))
-    return again.outbox().join(chosen.select("dispatch_id", "new_to"), "dispatch_id").select(
+    again = chosen.where("new_to IS NOT NULL").drop("mail_to")
+    lines = plan.overdue.join(again.select(*plan.key), plan.key, "left_semi")
+    return replace(plan, overdue=lines, messages=again).outbox("new_to").select(
         "dispatch_id", "supplier_id", "branch_id", "buyer_id", "warehouse_id",
         F.col("mail_to").alias("bounced_to"), "mail_from", F.col("new_to").alias("mail_to"), "mail_cc",
         "subject", "html_body", "file_name")

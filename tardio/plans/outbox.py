@@ -51,8 +51,11 @@ class MailingPlan:
     key: list[str]
     addresses: str
 
-    def outbox(self) -> DataFrame:
-        """One row per message with envelope, file name and HTML body."""
+    def outbox(self, *keep: str) -> DataFrame:
+        """One row per message with envelope, file name and HTML body.
+
+        ``keep`` names further columns of the messages that are carried along.
+        """
         tables = report_table_html(self.overdue, self.key)
         return (message_envelopes(self.messages, self.addresses)
                 .join(tables, self.key, "inner")
@@ -60,8 +63,8 @@ class MailingPlan:
                         message_html(F.col("branch_name"), F.col("report_table"))
                         .alias("html_body"),
                         report_file_name(F.col("supplier_name"), F.col("branch_name"))
-                        .alias("file_name"))
-                .select(*OUTBOX_COLUMNS))
+                        .alias("file_name"), *keep)
+                .select(*OUTBOX_COLUMNS, *keep))
 
     def report_lines(self, messages: DataFrame | None = None) -> DataFrame:
         """Every (message, line) of the run: message columns plus the 13 report columns."""

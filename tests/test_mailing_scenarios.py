@@ -18,7 +18,8 @@ from tardio.operators.lines import (current_lines, current_overdue_lines, filter
 from tardio.operators.ordering import ensure_checkpoint_dir
 from tardio.operators.reports import (message_html_part, report_column_widths,
                                       report_html_parts)
-from tardio.plans import mailing
+from tardio.plans import mailing, outbox
+from tardio.plans.delivery_reports import resend_bounced_messages
 from tardio.plans.history_reports import delivered_history_rows
 from tardio.plans.outbox import plan_mailing
 from tardio.schemas import OUTBOX_COLUMNS, REPORT_KEY
@@ -299,3 +300,31 @@ def test_lines_of_a_report_are_written_once_for_all_its_messages(spark, scratch,
         F.sort_array(F.collect_list("po_number")).alias("lines")).collect()
     assert sorted(r.lines for r in got) == [[1, 2]] * 4 + [[3]] * 2
     assert written == [3]
+
+
+def test_only_reports_sent_again_are_rendered_again(spark, scratch, monkeypatch):
+    rows = [line(1), line(2, warehouse_id=2), line(2, warehouse_id=2), line(3, supplier_id=2),
+            line(4, supplier_id=3), line(5, supplier_id=None), line(6, branch_id=2)]
+    write_folder(
+        spark, scratch, backorder_lines=lines_df(spark, rows), buyer_accounts=buyers_df(spark),
+        mail_domains=domains_df(spark), supplier_master=master_df(spark, [
+            (i, "c", f"s{i}@example.com", GOOD_CC, other, 7)
+            for i, other in ((1, "x1@example.com"), (2, None), (3, "x3@example.com"))]),
+        delivery_receipts=receipts_df(spark, [
+            ("r1", 1, 1, 7, 1, "s1@example.com", "b", T0, T0, False, "full"),
+            ("r2", 2, 1, 7, 1, "s2@example.com", "b", T0, T0, False, "full"),
+            ("r3", 2, 1, 7, 1, GOOD_CC, "b", T0, T0, False, "full"),
+            ("r4", 3, 1, 7, 1, "s3@example.com", "b", T0, T0, True, None)]))
+    rendered, render = [], outbox.report_table_html
+
+    def counted(lines, key):
+        rendered.append(lines.count())
+        return render(lines, key)
+
+    monkeypatch.setattr(outbox, "report_table_html", counted)
+    got = resend_bounced_messages(spark, scratch, f"{scratch}/unsent").collect()
+    assert [(r.supplier_id, r.bounced_to, r.mail_to) for r in got] == [
+        (1, "s1@example.com", "x1@example.com")]
+    assert got[0].html_body.count("<tr>") == 3  # the heading and both lines of the report
+    assert [r.supplier_id for r in spark.read.parquet(f"{scratch}/unsent").collect()] == [2]
+    assert rendered == [2]
